@@ -227,3 +227,10 @@ FIRST_LAST_ACTIVE_DAY_SQL = compose(SPEND_FACT, select="""
 SELECT euid, min(dt) AS first_dt, max(dt) AS last_dt, count(DISTINCT dt) AS days,
        count(DISTINCT ad_account_id) AS accounts, sum(spend) AS spend
 FROM f WHERE spend > 0 AND euid IS NOT NULL GROUP BY 1""")
+
+# Exact counterpart of the approximate monthly active counts (for tolerance checks).
+APPROX_ACTIVE_ACCOUNTS_EXACT_SQL = compose(SPEND_FACT, select="""
+SELECT CAST(date_trunc('month', dt) AS DATE) AS month,
+       count(DISTINCT ad_account_id) FILTER (WHERE spend > 0) AS accounts,
+       count(DISTINCT euid) FILTER (WHERE spend > 0) AS owners
+FROM f GROUP BY 1""")

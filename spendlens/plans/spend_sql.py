@@ -125,3 +125,9 @@ FROM f WHERE currency_code IS NOT NULL AND currency_code <> 'USD'
 GROUP BY currency_code""")
 
 RAW_SPEND_DUMP_SQL = compose(SPEND_FACT, select="SELECT * FROM f")
+
+SPEND_STREAM_MERGE_SQL = """
+SELECT ad_account_id, CAST(date_start AS DATE) AS dt, max(spend) AS spend,
+       count(*) AS rows_seen, max(synced_at) AS last_synced_at
+FROM spend_daily GROUP BY 1, 2 HAVING max(spend) IS NOT NULL
+"""

@@ -67,11 +67,16 @@ def classify_transitions(state: DataFrame) -> DataFrame:
     non-active previous event: 'Reactivated', disabled at the previous and
     reactivated at the newest event. Anything else has no row.
     """
+    return transition_columns(state).filter(F.col("flag").isNotNull())
+
+
+def transition_columns(state: DataFrame) -> DataFrame:
+    """Flag, dates and reason for every account of ``state`` (flag null when
+    the newest events make no transition)."""
     n_active = F.col("n_status") == ACTIVE_STATUS
     reactivated = n_active & (F.col("p_count") > 0) & (F.col("p_status") != ACTIVE_STATUS)
     flag = F.when(~n_active, F.lit(DISABLED)).when(reactivated, F.lit(REACTIVATED))
     return (state.withColumn("flag", flag)
-            .filter(F.col("flag").isNotNull())
             .select(
                 "ad_account_id", "flag",
                 F.when(F.col("flag") == DISABLED, local_time(F.col("n_created_at")))

@@ -8,7 +8,8 @@ the same rows (idempotent).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
@@ -41,3 +42,32 @@ def write_table(df: DataFrame, path: str) -> str:
     """Write ``df`` as a Parquet table, replacing what was there."""
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+class UpsertTable:
+    """A keyed table maintained by upserts, without a transactional table format.
+
+    Every batch of upserted rows is written to its own folder named by the
+    batch id (rewriting a batch after a failure replaces exactly that folder,
+    so a retried batch is idempotent). The current table is the newest row per
+    key across batches; rows whose ``tombstone`` column is true delete the key.
+    Readers therefore see whole batches only.
+    """
+
+    def __init__(self, path: str, keys: list[str], tombstone: str | None = None):
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.tombstone = tombstone
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id):012d}")
+
+    def read(self, spark) -> DataFrame:
+        rows = spark.read.parquet(self.path)
+        newest = Window.partitionBy(*self.keys).orderBy(F.col("batch").desc())
+        current = (rows.withColumn("_rank", F.row_number().over(newest))
+                   .filter(F.col("_rank") == 1))
+        if self.tombstone:
+            current = current.filter(~F.coalesce(F.col(self.tombstone), F.lit(False)))
+        drop = ["_rank", "batch"] + ([self.tombstone] if self.tombstone else [])
+        return current.drop(*drop)
