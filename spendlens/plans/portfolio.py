@@ -10,7 +10,8 @@ Design notes for large facts:
 * Calendar roll-ups first reduce the fact to one row per day (bounded by the
   number of days, not by the data volume) and only then fan out to grains.
 * Top-n lists use take-ordered plans; the n winners (a bounded set) are the
-  only side ever broadcast to attach attributes.
+  only side ever broadcast: they filter the status table down to at most n
+  rows, which is then broadcast back to attach the status.
 """
 
 from __future__ import annotations
@@ -163,8 +164,9 @@ def top_accounts(fact_usd: DataFrame, transitions: DataFrame, frame: str, n: int
     per_account = rows.groupBy("ad_account_id").agg(
         F.sum("usd").alias("usd_spend"), F.max_by(attrs, F.col("dt")).alias("a"))
     best = top_n(per_account, n, [F.col("usd_spend").desc(), F.col("ad_account_id").asc()])
-    status = transitions.select("ad_account_id", F.col("flag").alias("t_flag"))
-    return (status.join(F.broadcast(best), "ad_account_id", "right")
+    status = (transitions.select("ad_account_id", F.col("flag").alias("t_flag"))
+              .join(F.broadcast(best.select("ad_account_id")), "ad_account_id", "left_semi"))
+    return (best.join(F.broadcast(status), "ad_account_id", "left")
             .select("rank", "ad_account_id", F.col("a.ad_account_name").alias("ad_account_name"),
                     F.col("a.euid").alias("euid"), F.col("a.business_name").alias("business_name"),
                     F.col("a.currency_code").alias("currency_code"), "usd_spend",

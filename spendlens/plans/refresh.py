@@ -8,12 +8,14 @@ from the stored tables instead of recomputing the fact, and a lost executor
 late in the run costs one report, not the whole chain.
 
 Reports are written under ``<out>/<report>/``; the run returns one row per
-report with its path and row count (read from the written files).
+report with its path and row count (read from the written files). A rerun
+for the same day overwrites the same folders with the same rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +42,8 @@ def report_builders(cat: Catalog, fact: DataFrame, transitions: DataFrame,
     owners = review.global_owner(cat.ad_accounts, cat.business_profiles, cat.business_users)
     campaigns = campaign.platform_campaigns(cat.ad_objects, cat.business_profiles,
                                             cat.business_users, as_of)
-    report = campaign.campaign_spend_rows(cat.ad_metrics, campaigns, as_of)
+    report = campaign.campaign_spend_rows(cat.ad_metrics, campaigns, as_of,
+                                          campaign.platform_campaign_ids(cat.ad_objects))
     return {
         "usd_convert": lambda: fu.select("ad_account_id", "dt", "currency_code", "spend",
                                          "factor", "usd"),
@@ -88,9 +91,16 @@ def report_builders(cat: Catalog, fact: DataFrame, transitions: DataFrame,
     }
 
 
-def refresh(spark: SparkSession, data_dir: str, out: str, as_of=None) -> DataFrame:
+def refresh(spark: SparkSession, data_dir: str, out: str, as_of=None,
+            parallel_reports: int = 4) -> DataFrame:
     """Rebuild the fact and transitions for ``as_of`` and write all reports
-    under ``out``; returns (report, path, rows)."""
+    under ``out``; returns (report, path, rows).
+
+    Reports are independent once the fact and transitions are stored, so up
+    to ``parallel_reports`` of them are submitted as concurrent Spark jobs;
+    small reports then share the cluster instead of queueing behind each
+    other.
+    """
     a = AsOf.of(as_of)
     cat = Catalog(spark, data_dir)
     built = build_spend_fact(cat.spend_daily, cat.ad_accounts, cat.business_profiles,
@@ -105,9 +115,14 @@ def refresh(spark: SparkSession, data_dir: str, out: str, as_of=None) -> DataFra
     written = [("spend_fact", f"{out}/spend_fact"),
                ("rejected_spend_rows", f"{out}/rejected_spend_rows"),
                ("account_status_transitions", f"{out}/account_status_transitions")]
-    for name, build in report_builders(cat, fact, transitions, a.today).items():
-        sinks.write_table(build(), f"{out}/{name}")
-        written.append((name, f"{out}/{name}"))
+    builders = report_builders(cat, fact, transitions, a.today)
+
+    def write(name: str) -> tuple[str, str]:
+        sinks.write_table(builders[name](), f"{out}/{name}")
+        return name, f"{out}/{name}"
+
+    with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
+        written += list(pool.map(write, builders))
     ledger.export_amounts_due(cat.ad_accounts, f"{out}/amount_due_export")
     written.append(("amount_due_export", f"{out}/amount_due_export"))
     summaries = []

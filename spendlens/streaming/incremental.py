@@ -35,8 +35,9 @@ from spendlens.session import work_folder
 from spendlens.sources.catalog import Catalog
 
 _ATTRS = [c for c in FACT_COLUMNS if c not in ("ad_account_id", "dt", "spend")]
+# Commit records keep the covered sync time as ISO text (exact to the microsecond).
 _COMMIT_SCHEMA = T.StructType([T.StructField("run", T.LongType()),
-                               T.StructField("synced_through", T.TimestampNTZType())])
+                               T.StructField("synced_through", T.StringType())])
 
 
 def _month(dt_col):
@@ -65,14 +66,15 @@ class IncrementalSpendFact:
         commits = self._commits()
         if commits is None:
             return None
-        return commits.agg(F.max("synced_through").alias("m")).first()["m"]
+        last = commits.orderBy(F.col("run").desc()).first()
+        return _dt.datetime.fromisoformat(last["synced_through"]) if last else None
 
     def _commit(self, synced_through: _dt.datetime) -> int:
         """Append one commit record (a new file; readers see it whole)."""
         commits = self._commits()
         last = commits.agg(F.max("run").alias("r")).first()["r"] if commits is not None else None
         n = 0 if last is None else last + 1
-        (self.spark.createDataFrame([(n, synced_through)], _COMMIT_SCHEMA)
+        (self.spark.createDataFrame([(n, synced_through.isoformat())], _COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").json(self.commit_dir))
         return n
 
