@@ -63,7 +63,8 @@ def best_store_rows(ad_accounts: DataFrame) -> DataFrame:
 
 
 def account_attributes(ad_accounts: DataFrame, business_profiles: DataFrame,
-                       business_users: DataFrame) -> DataFrame:
+                       business_users: DataFrame,
+                       currency_overrides: DataFrame | None = None) -> DataFrame:
     """One row of resolved attributes per ad account.
 
     Per store the best row is chosen; each attribute takes the legacy value
@@ -71,6 +72,9 @@ def account_attributes(ad_accounts: DataFrame, business_profiles: DataFrame,
     owner of the global row's business profile, else the legacy row's
     business user; business and company names come from that legacy user,
     else from the profile. Currency codes are trimmed and upper-cased.
+
+    ``currency_overrides`` (ad_account_id, currency), when given, replaces the
+    resolved currency of the listed accounts (known wrong store values).
     """
     best = best_store_rows(ad_accounts.select("ad_account_id", "source", *_ATTRS,
                                               "created_at"))
@@ -90,6 +94,12 @@ def account_attributes(ad_accounts: DataFrame, business_profiles: DataFrame,
     def pick(a: str) -> Column:
         return F.coalesce(F.col("l_" + a), F.col("g_" + a))
 
+    currency = normalise_code(pick("currency"))
+    if currency_overrides is not None:
+        fixes = currency_overrides.select(
+            "ad_account_id", normalise_code(F.col("currency")).alias("override_currency"))
+        joined = joined.join(fixes, "ad_account_id", "left")
+        currency = F.coalesce(F.col("override_currency"), currency)
     return joined.select(
         "ad_account_id",
         F.coalesce(F.col("profile_owner"), F.col("l_app_business_id")).alias("euid"),
@@ -98,7 +108,7 @@ def account_attributes(ad_accounts: DataFrame, business_profiles: DataFrame,
         pick("name").alias("ad_account_name"),
         pick("business_manager_name").alias("business_manager_name"),
         pick("business_manager_id").alias("business_manager_id"),
-        normalise_code(pick("currency")).alias("currency_code"),
+        currency.alias("currency_code"),
         F.col("g_app_business_id").alias("global_profile_id"),
     )
 

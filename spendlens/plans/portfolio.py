@@ -25,7 +25,8 @@ from spendlens.functions.buckets import GRAINS, bucket_label, bucket_start
 from spendlens.functions.clock import AsOf, TIME_FRAMES, add_months, frame_bounds
 from spendlens.functions.money import INR, truncate_to_long
 from spendlens.functions.text import remove_phrases
-from spendlens.operators.measures import count_if, distinct_if, pct_change, sum_if
+from spendlens.operators.matrix import pivot_buckets
+from spendlens.operators.measures import distinct_if, pct_change, sum_if
 from spendlens.operators.ranking import keep_first, top_n, top_n_per_group
 from spendlens.plans.accounts import account_attributes
 from spendlens.plans.spend import in_range, spend_fact_from, usd_fact
@@ -110,6 +111,18 @@ def key_account_matrix(fact: DataFrame, transitions: DataFrame, grain: str,
                     "spend", "spend_yesterday", "spend_current_month", "spend_total"))
 
 
+def key_account_pivot(matrix: DataFrame, grain: str = "Month", months: int = 12,
+                      as_of=None) -> DataFrame:
+    """Wide form of :func:`key_account_matrix`: one row per owner and account
+    with its status and totals, one column per bucket of the last ``months``
+    calendar months up to yesterday, newest first, and a row total."""
+    a = AsOf.of(as_of)
+    lo = add_months(a.yesterday.replace(day=1), -(months - 1))
+    keys = ["euid", "ad_account_id", "ad_account_name", "status", "spend_yesterday",
+            "spend_current_month", "spend_total"]
+    return pivot_buckets(matrix, keys, "spend", grain, lo, a.yesterday, total="range_total")
+
+
 # --- time frames -----------------------------------------------------------------
 
 def frame_row_counts(fact: DataFrame, as_of=None) -> DataFrame:
@@ -419,6 +432,16 @@ def key_account_spend_matrix(spark: SparkSession, data_dir: str, grain: str = "M
     return key_account_matrix(fact, _transitions(cat), grain, euids, as_of)
 
 
+def key_account_spend_pivot(spark: SparkSession, data_dir: str, grain: str = "Month",
+                            months: int = 12, euids: Iterable[int] | None = None,
+                            as_of=None) -> DataFrame:
+    """Key accounts' spend as a matrix: buckets of the last months as columns,
+    newest first (all owners when ``euids`` is not given)."""
+    cat, fact = _fact(spark, data_dir, as_of)
+    matrix = key_account_matrix(fact, _transitions(cat), grain, euids, as_of)
+    return key_account_pivot(matrix, grain, months, as_of)
+
+
 def time_frame_bounds(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Every named time frame's first and last day and fact rows inside."""
     return frame_row_counts(_fact(spark, data_dir, as_of)[1], as_of)

@@ -234,3 +234,28 @@ SELECT CAST(date_trunc('month', dt) AS DATE) AS month,
        count(DISTINCT ad_account_id) FILTER (WHERE spend > 0) AS accounts,
        count(DISTINCT euid) FILTER (WHERE spend > 0) AS owners
 FROM f GROUP BY 1""")
+
+# Month columns of the pivot at as_of 2025-06-20: Jun-25 back to Jul-24.
+_PIVOT_MONTHS = ("2025-06-01", "2025-05-01", "2025-04-01", "2025-03-01", "2025-02-01",
+                 "2025-01-01", "2024-12-01", "2024-11-01", "2024-10-01", "2024-09-01",
+                 "2024-08-01", "2024-07-01")
+_PIVOT_LABELS = ("Jun-25", "May-25", "Apr-25", "Mar-25", "Feb-25", "Jan-25", "Dec-24", "Nov-24",
+                 "Oct-24", "Sep-24", "Aug-24", "Jul-24")
+
+KEY_ACCOUNT_SPEND_PIVOT_SQL = compose(SPEND_FACT, TRANSITIONS, [
+    """km AS (
+  SELECT f.euid, f.ad_account_id, max(f.ad_account_name) AS ad_account_name,
+         coalesce(sum(spend) FILTER (WHERE dt = DATE '2025-06-19'), 0) AS spend_yesterday,
+         coalesce(sum(spend) FILTER (WHERE date_trunc('month', dt) = DATE '2025-06-01'), 0)
+           AS spend_current_month,
+         sum(spend) AS spend_total,
+""" + ",\n".join(f"         sum(spend) FILTER (WHERE date_trunc('month', dt) = DATE '{m}') AS \"{lb}\""
+                 for m, lb in zip(_PIVOT_MONTHS, _PIVOT_LABELS)) + """
+  FROM f WHERE euid IS NOT NULL GROUP BY 1, 2
+)"""], select="""
+SELECT km.euid, km.ad_account_id, km.ad_account_name, coalesce(t.flag, 'Active') AS status,
+       spend_yesterday, spend_current_month, spend_total, """ + ", ".join(
+    f'"{lb}"' for lb in _PIVOT_LABELS) + ",\n       " + " + ".join(
+    f'coalesce("{lb}", 0)' for lb in _PIVOT_LABELS) + """ AS range_total
+FROM km LEFT JOIN t ON t.ad_account_id = km.ad_account_id
+WHERE """ + " OR ".join(f'"{lb}" IS NOT NULL' for lb in _PIVOT_LABELS))

@@ -14,9 +14,9 @@ for the same day overwrites the same folders with the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,21 +30,29 @@ from spendlens.sources import sinks
 from spendlens.sources.catalog import Catalog
 
 
+class Reports(dict):
+    """Report name -> builder; ``shared`` lists persisted intermediates that
+    several reports read (campaign rows, latest reviews), to release after."""
+
+    shared: list[DataFrame]
+
+
 def report_builders(cat: Catalog, fact: DataFrame, transitions: DataFrame,
-                    as_of) -> dict[str, Callable[[], DataFrame]]:
+                    as_of) -> Reports:
     """Every daily report as a function of the stored fact and transitions."""
     fx = cat.fx_rates
     fu = usd_fact(fact, fx)
     directory = build_account_directory(cat.ad_accounts, cat.business_profiles,
                                         cat.business_users)
     analysis = status.account_status_directory(directory, transitions)
-    latest = review.latest_reviews(cat.ad_reviews)
+    latest = review.latest_reviews(cat.ad_reviews).persist(StorageLevel.MEMORY_AND_DISK)
     owners = review.global_owner(cat.ad_accounts, cat.business_profiles, cat.business_users)
     campaigns = campaign.platform_campaigns(cat.ad_objects, cat.business_profiles,
                                             cat.business_users, as_of)
     report = campaign.campaign_spend_rows(cat.ad_metrics, campaigns, as_of,
-                                          campaign.platform_campaign_ids(cat.ad_objects))
-    return {
+                                          campaign.platform_campaign_ids(cat.ad_objects)
+                                          ).persist(StorageLevel.MEMORY_AND_DISK)
+    reports = Reports({
         "usd_convert": lambda: fu.select("ad_account_id", "dt", "currency_code", "spend",
                                          "factor", "usd"),
         "distinct_currencies": lambda: currencies_needing_rate(fact, fx),
@@ -88,7 +96,9 @@ def report_builders(cat: Catalog, fact: DataFrame, transitions: DataFrame,
             cat.subscriptions, cat.wallet_orders, cat.business_users, cat.ad_accounts,
             stripe_only=False, with_contacts=True),
         "ad_account_daily_from_metrics": lambda: metrics.account_daily(cat.ad_metrics),
-    }
+    })
+    reports.shared = [latest, report]
+    return reports
 
 
 def refresh(spark: SparkSession, data_dir: str, out: str, as_of=None,
@@ -123,6 +133,8 @@ def refresh(spark: SparkSession, data_dir: str, out: str, as_of=None,
 
     with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
         written += list(pool.map(write, builders))
+    for shared in builders.shared:
+        shared.unpersist()
     ledger.export_amounts_due(cat.ad_accounts, f"{out}/amount_due_export")
     written.append(("amount_due_export", f"{out}/amount_due_export"))
     summaries = []

@@ -58,12 +58,14 @@ class SpendFact:
 
 def build_spend_fact(spend_daily: DataFrame, ad_accounts: DataFrame,
                      business_profiles: DataFrame, business_users: DataFrame,
-                     as_of: _dt.date | str | None = None) -> SpendFact:
+                     as_of: _dt.date | str | None = None,
+                     currency_overrides: DataFrame | None = None) -> SpendFact:
     """Build the spend fact for days before ``as_of``.
 
     Rows whose account id is not 'act_' + digits are set aside in
     ``rejected`` (count them with ``rejected.count()``) and do not enter the
     fact. Accounts missing from ``ad_accounts`` keep null attributes.
+    ``currency_overrides`` is passed to :func:`account_attributes`.
     """
     today = AsOf.of(as_of).today
     valid = F.col("ad_account_id").rlike(ACCOUNT_ID_PATTERN)
@@ -71,7 +73,8 @@ def build_spend_fact(spend_daily: DataFrame, ad_accounts: DataFrame,
     rows = spend_daily.filter(F.to_date("date_start") < F.lit(today))
     merged = (merge_daily_spend(rows.filter(valid))
               .select("ad_account_id", "dt", "spend"))
-    attrs = account_attributes(ad_accounts, business_profiles, business_users)
+    attrs = account_attributes(ad_accounts, business_profiles, business_users,
+                               currency_overrides)
     fact = merged.join(attrs, "ad_account_id", "left").select(*FACT_COLUMNS)
     return SpendFact(fact=fact, rejected=spend_daily.filter(~valid))
 

@@ -293,3 +293,15 @@ def test_fact_is_one_row_per_pair_and_order_free(spark, sf_dir):
     merged = spend.daily_spend_merge(spark, sf_dir)
     dedup = spend.spend_fact_dedupe(spark, sf_dir)
     assert dedup.count() == merged.count()
+
+
+def test_currency_override_replaces_store_value(spark):
+    accounts = frame(spark, schemas.AD_ACCOUNTS, [
+        {"ad_account_id": "act_1", "source": "legacy", "currency": "inr"},
+        {"ad_account_id": "act_2", "source": "global", "currency": " usd "}])
+    fixes = spark.createDataFrame([("act_1", "usd")], "ad_account_id string, currency string")
+    from spendlens.plans.accounts import account_attributes
+    got = {r.ad_account_id: r.currency_code for r in account_attributes(
+        accounts, frame(spark, schemas.BUSINESS_PROFILES, []),
+        frame(spark, schemas.BUSINESS_USERS, []), fixes).collect()}
+    assert got == {"act_1": "USD", "act_2": "USD"}

@@ -19,6 +19,7 @@ CASES = [
     (portfolio.period_spend_summary, portfolio_sql.PERIOD_SPEND_SUMMARY_SQL),
     (portfolio.tail_mean_spend, portfolio_sql.TAIL_MEAN_SPEND_SQL),
     (portfolio.first_last_active_day, portfolio_sql.FIRST_LAST_ACTIVE_DAY_SQL),
+    (portfolio.key_account_spend_pivot, portfolio_sql.KEY_ACCOUNT_SPEND_PIVOT_SQL),
 ]
 
 
@@ -28,3 +29,22 @@ def test_matches_sql(spark, request, folder, job, sql):
     path = request.getfixturevalue(folder)
     n = assert_same(job(spark, path), sql, duck(path))
     assert n > 0
+
+
+def test_pivot_cells_sum_to_long_form(spark, sf_dir):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from spendlens.plans.spend import spend_fact_from
+    from spendlens.sources.catalog import Catalog
+
+    wide = portfolio.key_account_spend_pivot(spark, sf_dir, grain="Week", months=3)
+    cols = [c for c in wide.columns if " - week " in c]
+    assert len(cols) == len(set(cols)) > 10
+    fact = spend_fact_from(Catalog(spark, sf_dir))
+    # buckets start at the Monday of the week holding 2025-04-01 and end yesterday
+    in_range = F.col("dt").between(F.lit(dt.date(2025, 3, 31)), F.lit(dt.date(2025, 6, 19)))
+    long_total = fact.filter(F.col("euid").isNotNull() & in_range).agg(F.sum("spend")).first()[0]
+    cells = wide.select(*[F.coalesce(F.col(f"`{c}`"), F.lit(0)) for c in cols]).collect()
+    assert wide.agg(F.sum("range_total")).first()[0] == long_total == sum(sum(r) for r in cells)
