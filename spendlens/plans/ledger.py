@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.plans.accounts import GLOBAL, LEGACY
+from spendlens.session import work_folder
 from spendlens.sources import sinks
 from spendlens.sources.catalog import Catalog
 
@@ -217,20 +218,22 @@ def payment_ledger_us(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_ledger_all(spark: SparkSession, data_dir: str, table_path: str | None = None,
                        csv_path: str | None = None) -> DataFrame:
-    """All subscription and ad-spend payments with payer contacts; stored as a
-    table (and CSV) when paths are given."""
+    """All subscription and ad-spend payments with payer contacts, stored as a
+    Parquet table and exported as header CSV (by default in a new folder
+    under the session's checkpoint folder); returns the stored table."""
     cat = Catalog(spark, data_dir)
     ledger = build_ledger(cat.subscriptions, cat.wallet_orders, cat.business_users,
                           cat.ad_accounts, stripe_only=False, with_contacts=True)
-    if table_path:
-        return write_ledger(ledger, table_path, csv_path)
-    return ledger
+    if table_path is None:
+        base = work_folder(spark, "payment_ledger")
+        table_path, csv_path = f"{base}/table", csv_path or f"{base}/csv"
+    return write_ledger(ledger, table_path, csv_path)
 
 
 def amount_due_export(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
-    """Global-store accounts with an amount due, largest first; written as one
-    header CSV file when ``csv_path`` is given."""
+    """Global-store accounts with an amount due, largest first, written as one
+    header CSV file (by default in a new folder under the session's checkpoint
+    folder) and returned."""
     cat = Catalog(spark, data_dir)
-    if csv_path:
-        export_amounts_due(cat.ad_accounts, csv_path)
+    export_amounts_due(cat.ad_accounts, csv_path or work_folder(spark, "amount_due_export"))
     return amounts_due(cat.ad_accounts)

@@ -24,6 +24,7 @@ from spendlens.functions.clock import AsOf, to_date
 from spendlens.functions.money import USD, fx_factors, with_usd
 from spendlens.operators.ranking import keep_first
 from spendlens.plans.accounts import LEGACY, account_attributes
+from spendlens.session import work_folder
 from spendlens.sources import sinks
 from spendlens.sources.catalog import Catalog
 
@@ -162,9 +163,31 @@ def daily_spend_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_daily_spend(Catalog(spark, data_dir).spend_daily)
 
 
-def spend_fact_build(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The enriched daily spend fact for days before ``as_of``."""
-    return spend_fact_from(Catalog(spark, data_dir), as_of)
+def store_spend_fact(spark: SparkSession, data_dir: str, out: str, as_of=None,
+                     months: list[str] | None = None) -> DataFrame:
+    """Build the fact and store it under ``out``: the fact partitioned by month
+    of dt (only the months built are replaced; ``months`` limits the rebuild
+    to those 'yyyy-MM' months) and the rejected input rows beside it. Returns
+    the stored fact."""
+    cat = Catalog(spark, data_dir)
+    built = build_spend_fact(cat.spend_daily, cat.ad_accounts, cat.business_profiles,
+                             cat.business_users, as_of)
+    fact = built.fact
+    if months:
+        fact = fact.filter(F.date_format("dt", "yyyy-MM").isin(list(months)))
+    write_fact(fact, f"{out}/fact")
+    sinks.write_table(built.rejected, f"{out}/rejected")
+    return read_fact(spark, f"{out}/fact")
+
+
+def spend_fact_build(spark: SparkSession, data_dir: str, as_of=None,
+                     out: str | None = None) -> DataFrame:
+    """The enriched daily spend fact for days before ``as_of``, stored by month
+    under ``out`` (by default a new folder under the session's checkpoint
+    folder) and returned from the stored table. Rerunning into the same
+    ``out`` replaces only the months it rebuilds."""
+    path = out or work_folder(spark, "spend_fact")
+    return store_spend_fact(spark, data_dir, path, as_of)
 
 
 def spend_fact_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,9 +216,9 @@ def distinct_currencies(spark: SparkSession, data_dir: str, as_of=None) -> DataF
 
 def raw_spend_dump(spark: SparkSession, data_dir: str, lo=None, hi=None,
                    as_of=None, out_dir: str | None = None) -> DataFrame:
-    """Fact rows of an inclusive date range (whole history by default);
-    written as header CSV files under ``out_dir`` when given."""
+    """Fact rows of an inclusive date range (whole history by default),
+    written as header CSV files under ``out_dir`` (by default a new folder
+    under the session's checkpoint folder) and returned."""
     rows = fact_range(spend_fact_from(Catalog(spark, data_dir), as_of), lo, hi)
-    if out_dir:
-        sinks.write_csv(rows, out_dir)
+    sinks.write_csv(rows, out_dir or work_folder(spark, "raw_spend_dump"))
     return rows

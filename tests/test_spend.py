@@ -20,3 +20,20 @@ def test_matches_sql(spark, request, folder, job, sql):
     path = request.getfixturevalue(folder)
     n = assert_same(job(spark, path), sql, duck(path))
     assert n > 0
+
+
+def test_rebuild_replaces_only_the_months_rebuilt(spark, sf_dir, scratch):
+    from pyspark.sql import functions as F
+
+    out = f"{scratch}/fact"
+    full = spend.store_spend_fact(spark, sf_dir, out, "2025-06-20")
+    before = full.groupBy(F.date_format("dt", "yyyy-MM").alias("m")).count().collect()
+    # a second build for an earlier day rewrites only May 2025
+    spend.store_spend_fact(spark, sf_dir, out, "2025-05-10", months=["2025-05"])
+    after = {r.m: r["count"] for r in spend.read_fact(spark, f"{out}/fact")
+             .groupBy(F.date_format("dt", "yyyy-MM").alias("m")).count().collect()}
+    for r in before:
+        if r.m != "2025-05":
+            assert after[r.m] == r["count"]
+    assert after["2025-05"] < dict((r.m, r["count"]) for r in before)["2025-05"]
+    assert spark.read.parquet(f"{out}/rejected").count() == 0
