@@ -28,9 +28,13 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> str:
     """Write a Parquet table partitioned by ``partition_cols``.
 
-    Only the partitions present in ``df`` are replaced.
+    Only the partitions present in ``df`` are replaced. Rows are rebalanced
+    on the partition columns first: adaptive execution then groups each
+    partition value into as few write tasks as its size needs, splitting a
+    large value (a busy month) over several tasks and files instead of one,
+    and packing small ones together.
     """
-    (df.repartition(*partition_cols).write
+    (df.hint("rebalance", *partition_cols).write
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)

@@ -32,6 +32,7 @@ from spendlens.functions.clock import AsOf
 from spendlens.plans.accounts import account_attributes
 from spendlens.plans.spend import ACCOUNT_ID_PATTERN, FACT_COLUMNS, merge_daily_spend
 from spendlens.session import work_folder
+from spendlens.sources import sinks
 from spendlens.sources.catalog import Catalog
 
 _ATTRS = [c for c in FACT_COLUMNS if c not in ("ad_account_id", "dt", "spend")]
@@ -125,9 +126,7 @@ class IncrementalSpendFact:
                   for c in _ATTRS])
         out = (merged.select(*FACT_COLUMNS).withColumn("month", _month(F.col("dt")))
                .checkpoint(eager=True))
-        (out.repartition("month").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("month")
-         .parquet(self.fact_path))
+        sinks.write_partitioned(out, self.fact_path, ["month"])
         run = self._commit(covered) if commit else None
         return {"run": run, "synced_through": covered}
 

@@ -2,8 +2,9 @@
 read as a stream.
 
 Only the two newest events of an account (by event time, then id) decide
-its transition, so the per-account state is just those two events. A
-grouped stateful operator (``applyInPandasWithState``) merges each
+its transition, so the per-account state is just those two events. Each
+input partition is first reduced to every account's two newest events (a
+map-side combiner), then a grouped stateful operator (``applyInPandasWithState``) merges each
 micro-batch's events of an account into its state; an event that arrives
 late but is older than both kept events changes nothing, and one that is
 newer takes its place, so arrival order never matters and no event is
@@ -72,6 +73,25 @@ def keep_newest_two(key: tuple, batches: Iterator[pd.DataFrame],
         "p_us": p[0], "p_status": p[2], "p_count": len(events) - 1}])
 
 
+EVENT_SCHEMA = ("ad_account_id string, ts_us long, id long, account_status int, "
+                "disable_reason int")
+
+
+def newest_two_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Map-side combiner: each account's two newest events of one input
+    partition. Only these cross the shuffle to the stateful step, so an
+    account that floods the webhook does not flood one task."""
+    kept = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        rows = pdf if kept is None else pd.concat([kept, pdf], ignore_index=True)
+        kept = (rows.sort_values(["ts_us", "id"], ascending=False)
+                .groupby("ad_account_id", sort=False).head(2))
+    if kept is not None:
+        yield kept
+
+
 def _from_micros(c: str):
     return F.timestamp_add("MICROSECOND", F.col(c), F.lit(_EPOCH).cast("timestamp_ntz"))
 
@@ -82,7 +102,8 @@ def newest_two_state(stream: DataFrame) -> DataFrame:
                              F.col("created_at"))
     events = stream.select("ad_account_id", micros.alias("ts_us"), "id", "account_status",
                            "disable_reason")
-    return events.groupBy("ad_account_id").applyInPandasWithState(
+    reduced = events.mapInPandas(newest_two_in_partition, EVENT_SCHEMA)
+    return reduced.groupBy("ad_account_id").applyInPandasWithState(
         keep_newest_two, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 

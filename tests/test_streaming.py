@@ -100,3 +100,23 @@ def test_late_rows_only_raise_the_stored_spend(spark, scratch):
     assert [r.spend for r in fact.read().collect()] == [Decimal("10.00")]
     fact.run(rows("10.00", "5.00", "12.00"), *empty)
     assert [r.spend for r in fact.read().collect()] == [Decimal("12.00")]
+
+
+def test_combiner_keeps_each_accounts_two_newest_events():
+    import random
+
+    import pandas as pd
+
+    rng = random.Random(7)
+    # one account holds most of the events, in random order, with tied times
+    rows = [("hot" if rng.random() < 0.8 else f"a{rng.randrange(20)}", rng.randrange(50), i,
+             rng.choice([1, 2]), rng.choice([None, 3])) for i in range(5000)]
+    pdf = pd.DataFrame(rows, columns=["ad_account_id", "ts_us", "id", "account_status",
+                                      "disable_reason"])
+    chunks = [pdf.iloc[i:i + 700] for i in range(0, len(pdf), 700)]
+    got = pd.concat(list(status_stream.newest_two_in_partition(iter(chunks))))
+    want = (pdf.sort_values(["ts_us", "id"], ascending=False)
+            .groupby("ad_account_id", sort=False).head(2))
+    key = ["ad_account_id", "ts_us", "id"]
+    assert sorted(map(tuple, got[key].values.tolist())) == \
+        sorted(map(tuple, want[key].values.tolist()))
