@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the account-dimension queries, over
+"""Cross-check SQL (DuckDB dialect) for the account-dimension queries, over
 views named like the input tables."""
 
 from spendlens.plans.spend_sql import PROFILE_OWNER, compose

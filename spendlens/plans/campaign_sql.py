@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the platform-campaign reports at the
+"""Cross-check SQL (DuckDB dialect) for the platform-campaign reports at the
 default as-of date 2025-06-20, over views named like the input tables."""
 
 from spendlens.plans.spend_sql import FX, PROFILE_OWNER, compose

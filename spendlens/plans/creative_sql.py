@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the creative queries, over views named
+"""Cross-check SQL (DuckDB dialect) for the creative queries, over views named
 like the input tables."""
 
 from spendlens.plans.spend_sql import compose

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ad-delivery queries with exact
+"""Cross-check SQL (DuckDB dialect) for the ad-delivery queries with exact
 answers, over views named like the input tables."""
 
 AD_METRICS_INGEST_SQL = """

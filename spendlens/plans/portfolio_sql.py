@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the portfolio reports at the default
+"""Cross-check SQL (DuckDB dialect) for the portfolio reports at the default
 as-of date 2025-06-20 (yesterday 2025-06-19), over views named like the input
 tables."""
 

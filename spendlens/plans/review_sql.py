@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the review queries at the default as-of
+"""Cross-check SQL (DuckDB dialect) for the review queries at the default as-of
 date 2025-06-20, over views named like the input tables."""
 
 from spendlens.plans.spend_sql import ACCOUNT_ATTRS, compose

@@ -15,6 +15,7 @@ size allows and falls back to a sort-merge join otherwise.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ from spendlens.session import work_folder
 from spendlens.sources import sinks
 from spendlens.sources.catalog import Catalog
 
+log = logging.getLogger(__name__)
+
 # Valid ad account ids: 'act_' followed by digits.
 ACCOUNT_ID_PATTERN = r"^act_[0-9]+$"
 
@@ -177,6 +180,9 @@ def store_spend_fact(spark: SparkSession, data_dir: str, out: str, as_of=None,
         fact = fact.filter(F.date_format("dt", "yyyy-MM").isin(list(months)))
     write_fact(fact, f"{out}/fact")
     sinks.write_table(built.rejected, f"{out}/rejected")
+    rejected = spark.read.parquet(f"{out}/rejected").count()
+    log.info("spend fact stored under %s; %d input rows rejected for a malformed account id",
+             out, rejected)
     return read_fact(spark, f"{out}/fact")
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the spend-fact queries at the default
+"""Cross-check SQL (DuckDB dialect) for the spend-fact queries at the default
 as-of date 2025-06-20, over views named like the input tables. The tests run
 these against the same tables and compare them with the Spark plans.
 

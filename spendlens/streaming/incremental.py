@@ -41,6 +41,11 @@ _COMMIT_SCHEMA = T.StructType([T.StructField("run", T.LongType()),
                                T.StructField("synced_through", T.StringType())])
 
 
+def _ntz(value: _dt.datetime):
+    """A zone-less timestamp literal (independent of the session time zone)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _month(dt_col):
     return F.date_format(dt_col, "yyyy-MM")
 
@@ -96,9 +101,9 @@ class IncrementalSpendFact:
         since = self.last_commit()
         rows = spend_daily
         if since is not None:
-            rows = rows.filter(F.col("synced_at") > F.lit(since))
+            rows = rows.filter(F.col("synced_at") > _ntz(since))
         if upto is not None:
-            rows = rows.filter(F.col("synced_at") <= F.lit(upto))
+            rows = rows.filter(F.col("synced_at") <= _ntz(upto))
         covered = rows.agg(F.max("synced_at").alias("m")).first()["m"]
         if covered is None:
             return {"run": None, "pairs": 0, "synced_through": since}
