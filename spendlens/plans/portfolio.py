@@ -111,13 +111,19 @@ def key_account_matrix(fact: DataFrame, transitions: DataFrame, grain: str,
                     "spend", "spend_yesterday", "spend_current_month", "spend_total"))
 
 
-def key_account_pivot(matrix: DataFrame, grain: str = "Month", months: int = 12,
+def key_account_pivot(matrix: DataFrame, grain: str = "Month", months: int | None = None,
                       as_of=None) -> DataFrame:
     """Wide form of :func:`key_account_matrix`: one row per owner and account
-    with its status and totals, one column per bucket of the last ``months``
-    calendar months up to yesterday, newest first, and a row total."""
+    with its status and totals, one column per bucket up to yesterday, newest
+    first, and a row total. ``months`` limits the columns to the last
+    calendar months; by default they cover the whole history (its first day
+    is one scalar aggregate, so the column list is known before pivoting)."""
     a = AsOf.of(as_of)
-    lo = add_months(a.yesterday.replace(day=1), -(months - 1))
+    if months is None:
+        first = matrix.agg(F.min("bucket_start").alias("lo")).first()["lo"]
+        lo = first or a.yesterday
+    else:
+        lo = add_months(a.yesterday.replace(day=1), -(months - 1))
     keys = ["euid", "ad_account_id", "ad_account_name", "status", "spend_yesterday",
             "spend_current_month", "spend_total"]
     return pivot_buckets(matrix, keys, "spend", grain, lo, a.yesterday, total="range_total")
@@ -433,10 +439,11 @@ def key_account_spend_matrix(spark: SparkSession, data_dir: str, grain: str = "M
 
 
 def key_account_spend_pivot(spark: SparkSession, data_dir: str, grain: str = "Month",
-                            months: int = 12, euids: Iterable[int] | None = None,
+                            months: int | None = None, euids: Iterable[int] | None = None,
                             as_of=None) -> DataFrame:
-    """Key accounts' spend as a matrix: buckets of the last months as columns,
-    newest first (all owners when ``euids`` is not given)."""
+    """Key accounts' spend as a matrix: buckets as columns, newest first, over
+    the whole history or the last ``months`` (all owners when ``euids`` is not
+    given)."""
     cat, fact = _fact(spark, data_dir, as_of)
     matrix = key_account_matrix(fact, _transitions(cat), grain, euids, as_of)
     return key_account_pivot(matrix, grain, months, as_of)

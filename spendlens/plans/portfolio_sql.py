@@ -235,12 +235,15 @@ SELECT CAST(date_trunc('month', dt) AS DATE) AS month,
        count(DISTINCT euid) FILTER (WHERE spend > 0) AS owners
 FROM f GROUP BY 1""")
 
-# Month columns of the pivot at as_of 2025-06-20: Jun-25 back to Jul-24.
+# Month columns of the pivot at as_of 2025-06-20 over the whole history:
+# Jun-25 back to Jan-24 (the first month with spend).
 _PIVOT_MONTHS = ("2025-06-01", "2025-05-01", "2025-04-01", "2025-03-01", "2025-02-01",
                  "2025-01-01", "2024-12-01", "2024-11-01", "2024-10-01", "2024-09-01",
-                 "2024-08-01", "2024-07-01")
+                 "2024-08-01", "2024-07-01", "2024-06-01", "2024-05-01", "2024-04-01",
+                 "2024-03-01", "2024-02-01", "2024-01-01")
 _PIVOT_LABELS = ("Jun-25", "May-25", "Apr-25", "Mar-25", "Feb-25", "Jan-25", "Dec-24", "Nov-24",
-                 "Oct-24", "Sep-24", "Aug-24", "Jul-24")
+                 "Oct-24", "Sep-24", "Aug-24", "Jul-24", "Jun-24", "May-24", "Apr-24", "Mar-24",
+                 "Feb-24", "Jan-24")
 
 KEY_ACCOUNT_SPEND_PIVOT_SQL = compose(SPEND_FACT, TRANSITIONS, [
     """km AS (
