@@ -120,3 +120,17 @@ def test_combiner_keeps_each_accounts_two_newest_events():
     key = ["ad_account_id", "ts_us", "id"]
     assert sorted(map(tuple, got[key].values.tolist())) == \
         sorted(map(tuple, want[key].values.tolist()))
+
+
+def test_upsert_table_newest_row_wins_and_tombstones_delete(spark, scratch):
+    from spendlens.sources.sinks import UpsertTable
+
+    table = UpsertTable(f"{scratch}/upserts", ["k"], tombstone="gone")
+    schema = "k string, v int, gone boolean"
+    table.write_batch(spark.createDataFrame([("a", 1, False), ("b", 1, False)], schema), 0)
+    table.write_batch(spark.createDataFrame([("a", 2, False), ("c", 1, False)], schema), 1)
+    table.write_batch(spark.createDataFrame([("b", 9, True)], schema), 2)
+    # a retried batch replaces its own folder only
+    table.write_batch(spark.createDataFrame([("b", 9, True)], schema), 2)
+    got = sorted((r.k, r.v) for r in table.read(spark).collect())
+    assert got == [("a", 2), ("c", 1)]
