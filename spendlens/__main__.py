@@ -25,13 +25,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", default=None, help="report day, yyyy-mm-dd")
     parser.add_argument("--months", default=None, help="fact: comma-separated yyyy-MM to rebuild")
     parser.add_argument("--continuous", action="store_true", help="streams: keep running")
+    parser.add_argument("--fact-root", default=None,
+                        help="refresh: spend fact table kept across days")
+    parser.add_argument("--rebuild-months", type=int, default=None,
+                        help="refresh: rebuild only this many recent months of the fact")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = get_session(args.master)
 
     if args.job == "refresh":
         from spendlens.plans.refresh import refresh
-        refresh(spark, args.data, args.out, args.as_of).show(100, truncate=False)
+        refresh(spark, args.data, args.out, args.as_of, fact_root=args.fact_root,
+                rebuild_months=args.rebuild_months).show(100, truncate=False)
     elif args.job == "fact":
         from spendlens.plans.spend import store_spend_fact
         months = args.months.split(",") if args.months else None

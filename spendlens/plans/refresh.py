@@ -20,11 +20,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.functions.clock import AsOf
+from spendlens.functions.clock import AsOf, add_months
 from spendlens.plans import campaign, creative, ledger, metrics, portfolio, review, status
 from spendlens.plans.accounts import account_attributes, build_account_directory
-from spendlens.plans.spend import (build_spend_fact, currencies_needing_rate, read_fact,
-                                   usd_fact, write_fact)
+from spendlens.plans.spend import currencies_needing_rate, store_spend_fact, usd_fact
 from spendlens.session import work_folder
 from spendlens.sources import sinks
 from spendlens.sources.catalog import Catalog
@@ -102,10 +101,16 @@ def report_builders(cat: Catalog, fact: DataFrame, transitions: DataFrame,
 
 
 def refresh(spark: SparkSession, data_dir: str, out: str, as_of=None,
-            parallel_reports: int = 4) -> DataFrame:
+            parallel_reports: int = 4, fact_root: str | None = None,
+            rebuild_months: int | None = None) -> DataFrame:
     """Rebuild the fact and transitions for ``as_of`` and write all reports
     under ``out``; returns (report, path, rows).
 
+    The fact is stored under ``fact_root`` (default ``<out>/spend_fact``).
+    Point it at a table kept across days and pass ``rebuild_months`` to
+    rebuild only the last months (late spend lands within them): older
+    months are neither read from the spend feed nor rewritten.
+
     Reports are independent once the fact and transitions are stored, so up
     to ``parallel_reports`` of them are submitted as concurrent Spark jobs;
     small reports then share the cluster instead of queueing behind each
@@ -113,17 +118,15 @@ def refresh(spark: SparkSession, data_dir: str, out: str, as_of=None,
     """
     a = AsOf.of(as_of)
     cat = Catalog(spark, data_dir)
-    built = build_spend_fact(cat.spend_daily, cat.ad_accounts, cat.business_profiles,
-                             cat.business_users, a.today)
-    write_fact(built.fact, f"{out}/spend_fact")
-    sinks.write_table(built.rejected, f"{out}/rejected_spend_rows")
-    fact = read_fact(spark, f"{out}/spend_fact")
+    fact_root = fact_root or f"{out}/spend_fact"
+    since = add_months(a.month_start, -(rebuild_months - 1)) if rebuild_months else None
+    fact = store_spend_fact(spark, data_dir, fact_root, a.today, since=since)
     attrs = account_attributes(cat.ad_accounts, cat.business_profiles, cat.business_users)
     sinks.write_table(status.build_transitions(cat.account_status_log, attrs),
                       f"{out}/account_status_transitions")
     transitions = spark.read.parquet(f"{out}/account_status_transitions")
-    written = [("spend_fact", f"{out}/spend_fact"),
-               ("rejected_spend_rows", f"{out}/rejected_spend_rows"),
+    written = [("spend_fact", f"{fact_root}/fact"),
+               ("rejected_spend_rows", f"{fact_root}/rejected"),
                ("account_status_transitions", f"{out}/account_status_transitions")]
     builders = report_builders(cat, fact, transitions, a.today)
 

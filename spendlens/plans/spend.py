@@ -167,13 +167,25 @@ def daily_spend_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_spend_fact(spark: SparkSession, data_dir: str, out: str, as_of=None,
-                     months: list[str] | None = None) -> DataFrame:
+                     months: list[str] | None = None,
+                     since: _dt.date | str | None = None) -> DataFrame:
     """Build the fact and store it under ``out``: the fact partitioned by month
-    of dt (only the months built are replaced; ``months`` limits the rebuild
-    to those 'yyyy-MM' months) and the rejected input rows beside it. Returns
-    the stored fact."""
+    of dt (only the months built are replaced) and the rejected input rows
+    beside it. Returns the stored fact (all months).
+
+    ``months`` limits the rebuild to those 'yyyy-MM' months; ``since`` to days
+    from that date on (whole months are rebuilt: it is moved back to the
+    first of its month). With ``since`` the spend scan itself is filtered on
+    ``date_start``, so a daily run that rebuilds the last few months (late
+    rows arrive within them) reads only those rows, not the whole history.
+    """
     cat = Catalog(spark, data_dir)
-    built = build_spend_fact(cat.spend_daily, cat.ad_accounts, cat.business_profiles,
+    spend_rows = cat.spend_daily
+    if since is not None:
+        start = to_date(since).replace(day=1)
+        spend_rows = spend_rows.filter(
+            F.col("date_start") >= F.lit(start.isoformat()).cast("timestamp_ntz"))
+    built = build_spend_fact(spend_rows, cat.ad_accounts, cat.business_profiles,
                              cat.business_users, as_of)
     fact = built.fact
     if months:

@@ -88,3 +88,18 @@ def test_key_account_pivot_defaults_to_whole_history(spark, sf_dir):
     assert months[0] == "Jun-25" and months[-1] == "Jan-24"
     assert wide.agg(F.sum("range_total")).first()[0] == \
         wide.agg(F.sum("spend_total")).first()[0]
+
+
+def test_refresh_rebuilding_recent_months_keeps_older_ones(spark, sf_dir, scratch):
+    from spendlens.plans.spend import read_fact, store_spend_fact
+
+    root = f"{scratch}/fact"
+    old = F.col("dt") < F.lit("2025-05-01").cast("date")
+    full = store_spend_fact(spark, sf_dir, root, "2025-06-20")
+    total_before, old_before = full.count(), _rows(full.filter(old))
+    # a later day rebuilding only its last two months (May and June 2025)
+    store_spend_fact(spark, sf_dir, root, "2025-06-21", since="2025-05-15")
+    after = read_fact(spark, f"{root}/fact")
+    assert _rows(after.filter(old)) == old_before
+    assert after.filter(F.col("dt") == F.lit("2025-06-20").cast("date")).count() > 0
+    assert total_before < after.count()
