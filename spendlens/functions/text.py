@@ -22,11 +22,13 @@ def netloc(url: Column) -> Column:
 
 
 def remove_phrases(text: Column, phrases: Iterable[str]) -> Column:
-    """Remove every occurrence of each phrase (case-sensitive); null stays null."""
-    parts = [re.escape(p) for p in phrases if p]
-    if not parts:
-        return text
-    return F.regexp_replace(text, "|".join(parts), "")
+    """Remove every occurrence of each phrase, one phrase after the other in
+    the given order (case-sensitive, literal text); null stays null."""
+    out = text
+    for phrase in phrases:
+        if phrase:
+            out = F.regexp_replace(out, re.escape(phrase), "")
+    return out
 
 
 def normalise_code(code: Column) -> Column:
