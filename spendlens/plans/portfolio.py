@@ -29,7 +29,7 @@ from spendlens.operators.matrix import pivot_buckets
 from spendlens.operators.measures import distinct_if, pct_change, sum_if
 from spendlens.operators.ranking import keep_first, top_n, top_n_per_group
 from spendlens.plans.accounts import account_attributes
-from spendlens.plans.spend import in_range, spend_fact_from, usd_fact
+from spendlens.plans.spend import fact_core, in_range, spend_fact_from, usd_fact
 from spendlens.plans.status import ACTIVE, build_transitions
 from spendlens.sources.catalog import Catalog
 
@@ -414,6 +414,11 @@ def _fact(spark, data_dir, as_of):
     return cat, spend_fact_from(cat, as_of)
 
 
+def _core(spark, data_dir, as_of) -> DataFrame:
+    """Fact rows without attributes, for reports that use none."""
+    return fact_core(Catalog(spark, data_dir).spend_daily, as_of)
+
+
 def _transitions(cat: Catalog) -> DataFrame:
     attrs = account_attributes(cat.ad_accounts, cat.business_profiles, cat.business_users)
     return build_transitions(cat.account_status_log, attrs)
@@ -421,7 +426,7 @@ def _transitions(cat: Catalog) -> DataFrame:
 
 def spend_bucket_labels(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Fact spend per bucket at every grain, with label and start date."""
-    return spend_by_bucket_all_grains(_fact(spark, data_dir, as_of)[1])
+    return spend_by_bucket_all_grains(_core(spark, data_dir, as_of))
 
 
 def euid_bucket_spend(spark: SparkSession, data_dir: str, grain: str = "Month",
@@ -451,7 +456,7 @@ def key_account_spend_pivot(spark: SparkSession, data_dir: str, grain: str = "Mo
 
 def time_frame_bounds(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Every named time frame's first and last day and fact rows inside."""
-    return frame_row_counts(_fact(spark, data_dir, as_of)[1], as_of)
+    return frame_row_counts(_core(spark, data_dir, as_of), as_of)
 
 
 def top_accounts_in_time_frame(spark: SparkSession, data_dir: str, frame: str = "last_30_days",
@@ -487,7 +492,7 @@ def yesterday_top_accounts_by_region(spark: SparkSession, data_dir: str, as_of=N
 
 def top10_accounts_last_month(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The ten accounts with the most spend last calendar month."""
-    return last_month_top10(_fact(spark, data_dir, as_of)[1], as_of)
+    return last_month_top10(_core(spark, data_dir, as_of), as_of)
 
 
 def avg_spend_per_active_account(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -510,7 +515,7 @@ def period_spend_summary(spark: SparkSession, data_dir: str, side: str = "INR",
 
 def tail_mean_spend(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Per account, mean spend over its 30 most recent spending days."""
-    return tail_mean(_fact(spark, data_dir, as_of)[1])
+    return tail_mean(_core(spark, data_dir, as_of))
 
 
 def first_last_active_day(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

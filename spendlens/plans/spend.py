@@ -71,16 +71,27 @@ def build_spend_fact(spend_daily: DataFrame, ad_accounts: DataFrame,
     fact. Accounts missing from ``ad_accounts`` keep null attributes.
     ``currency_overrides`` is passed to :func:`account_attributes`.
     """
-    today = AsOf.of(as_of).today
-    valid = F.col("ad_account_id").rlike(ACCOUNT_ID_PATTERN)
-    valid = F.coalesce(valid, F.lit(False))
-    rows = spend_daily.filter(F.to_date("date_start") < F.lit(today))
-    merged = (merge_daily_spend(rows.filter(valid))
-              .select("ad_account_id", "dt", "spend"))
     attrs = account_attributes(ad_accounts, business_profiles, business_users,
                                currency_overrides)
-    fact = merged.join(attrs, "ad_account_id", "left").select(*FACT_COLUMNS)
-    return SpendFact(fact=fact, rejected=spend_daily.filter(~valid))
+    fact = fact_core(spend_daily, as_of).join(attrs, "ad_account_id", "left") \
+        .select(*FACT_COLUMNS)
+    return SpendFact(fact=fact, rejected=spend_daily.filter(~_valid_id()))
+
+
+def _valid_id():
+    return F.coalesce(F.col("ad_account_id").rlike(ACCOUNT_ID_PATTERN), F.lit(False))
+
+
+def fact_core(spend_daily: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
+    """(ad_account_id, dt, spend) of the fact, without attributes.
+
+    The fact has exactly these rows (attributes are a left join on a key
+    unique per account), so reports that use no attribute read this and skip
+    the dimension work entirely.
+    """
+    today = AsOf.of(as_of).today
+    rows = spend_daily.filter((F.to_date("date_start") < F.lit(today)) & _valid_id())
+    return merge_daily_spend(rows).select("ad_account_id", "dt", "spend")
 
 
 def spend_fact_from(cat: Catalog, as_of: _dt.date | str | None = None) -> DataFrame:
