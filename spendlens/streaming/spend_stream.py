@@ -35,7 +35,8 @@ def spend_state(stream: DataFrame) -> DataFrame:
 
 def start_spend_stream(spark: SparkSession, source_root: str, output_path: str,
                        checkpoint: str, available_now: bool = True,
-                       max_files_per_trigger: int | None = None):
+                       max_files_per_trigger: int | None = None,
+                       compact_every: int | None = 100):
     """Start the stream; returns the running query.
 
     ``available_now`` processes everything present and stops (a scheduled
@@ -46,6 +47,8 @@ def start_spend_stream(spark: SparkSession, source_root: str, output_path: str,
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            table.compact(batch.sparkSession, batch_id)
 
     writer = (spend_state(stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)

@@ -117,12 +117,15 @@ def transitions_of(state_rows: DataFrame) -> DataFrame:
 
 def start_status_stream(spark: SparkSession, source_root: str, output_path: str,
                         checkpoint: str, available_now: bool = True,
-                        max_files_per_trigger: int | None = None):
+                        max_files_per_trigger: int | None = None,
+                       compact_every: int | None = 100):
     table = UpsertTable(output_path, ["ad_account_id"], tombstone="deleted")
     stream = read_stream(spark, source_root, "account_status_log", max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(transitions_of(batch), batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            table.compact(batch.sparkSession, batch_id)
 
     writer = (newest_two_state(stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(upsert))

@@ -37,8 +37,8 @@ def test_spend_stream_restart_gives_batch_result(spark, request, folder, scratch
                                     max_files_per_trigger=1).awaitTermination()
     for i, part in enumerate(parts[2:], start=2):
         _write(part, landing, i)
-    spend_stream.start_spend_stream(spark, f"{scratch}/in", out, ckpt,
-                                    max_files_per_trigger=1).awaitTermination()
+    spend_stream.start_spend_stream(spark, f"{scratch}/in", out, ckpt, max_files_per_trigger=1,
+                                    compact_every=1).awaitTermination()
     result = spend_stream.read_spend_state(spark, out)
     assert assert_same(result, spend_sql.SPEND_STREAM_MERGE_SQL, duck(path)) > 0
 
@@ -134,3 +134,19 @@ def test_upsert_table_newest_row_wins_and_tombstones_delete(spark, scratch):
     table.write_batch(spark.createDataFrame([("b", 9, True)], schema), 2)
     got = sorted((r.k, r.v) for r in table.read(spark).collect())
     assert got == [("a", 2), ("c", 1)]
+
+
+def test_upsert_table_compaction_keeps_the_same_view(spark, scratch):
+    from spendlens.sources.sinks import UpsertTable
+
+    table = UpsertTable(f"{scratch}/compacted", ["k"], tombstone="gone")
+    schema = "k string, v int, gone boolean"
+    table.write_batch(spark.createDataFrame([("a", 1, False), ("b", 1, False)], schema), 0)
+    table.write_batch(spark.createDataFrame([("b", 2, True), ("c", 3, False)], schema), 1)
+    table.compact(spark, 1)
+    table.write_batch(spark.createDataFrame([("a", 5, False), ("b", 6, False)], schema), 2)
+    assert sorted((r.k, r.v) for r in table.read(spark).collect()) == \
+        [("a", 5), ("b", 6), ("c", 3)]
+    table.compact(spark, 2)
+    table.write_batch(spark.createDataFrame([("c", 0, True)], schema), 3)
+    assert sorted((r.k, r.v) for r in table.read(spark).collect()) == [("a", 5), ("b", 6)]
