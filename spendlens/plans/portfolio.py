@@ -372,6 +372,18 @@ def period_summary(fact: DataFrame, side: str = "INR", as_of=None) -> DataFrame:
     return out.select(*SUMMARY_KEYS, "latest_dt", *periods.keys(), *shares)
 
 
+def owner_statement(fact_usd: DataFrame) -> DataFrame:
+    """Per business owner, month and book: the amount (rupees for the INR
+    book, US dollars for the other), spending accounts and spending days."""
+    rows = book_amount(fact_usd.filter(F.col("euid").isNotNull()))
+    amount = F.when(F.col("book") == "INR", F.col("spend").cast("double")) \
+        .otherwise(F.col("usd"))
+    return (rows.groupBy("euid", F.trunc("dt", "month").alias("month"), "book")
+            .agg(F.sum(amount).alias("amount"),
+                 F.count_distinct("ad_account_id").alias("accounts"),
+                 F.count_distinct("dt").alias("days")))
+
+
 def tail_mean(fact: DataFrame, days: int = 30) -> DataFrame:
     """Mean daily spend over each account's ``days`` most recent days."""
     recent = keep_first(fact, ["ad_account_id"], [F.col("dt").desc()], k=days)
@@ -526,3 +538,10 @@ def first_last_active_day(spark: SparkSession, data_dir: str, as_of=None) -> Dat
 def approx_active_accounts_monthly(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Approximate distinct spending accounts and owners per month."""
     return monthly_active_estimate(_fact(spark, data_dir, as_of)[1])
+
+
+def owner_monthly_statement(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Monthly spend per business owner in each book, the basis of owner
+    statements."""
+    cat, fact = _fact(spark, data_dir, as_of)
+    return owner_statement(usd_fact(fact, cat.fx_rates))

@@ -262,3 +262,10 @@ SELECT km.euid, km.ad_account_id, km.ad_account_name, coalesce(t.flag, 'Active')
     f'coalesce("{lb}", 0)' for lb in _PIVOT_LABELS) + """ AS range_total
 FROM km LEFT JOIN t ON t.ad_account_id = km.ad_account_id
 WHERE """ + " OR ".join(f'"{lb}" IS NOT NULL' for lb in _PIVOT_LABELS))
+
+OWNER_MONTHLY_STATEMENT_SQL = compose(SPEND_FACT, select="""
+SELECT euid, CAST(date_trunc('month', dt) AS DATE) AS month,
+       CASE WHEN currency_code = 'INR' THEN 'INR' ELSE 'other' END AS book,
+       sum(CASE WHEN currency_code = 'INR' THEN CAST(spend AS DOUBLE) ELSE usd END) AS amount,
+       count(DISTINCT ad_account_id) AS accounts, count(DISTINCT dt) AS days
+FROM fu WHERE euid IS NOT NULL GROUP BY 1, 2, 3""")

@@ -69,3 +69,8 @@ SELECT buid, ad_account_id,
        p_all, r_all,
        CASE WHEN p_all > 0 THEN round_even(100.0::DOUBLE * r_all / p_all, 0) ELSE 0.0 END AS pct_all
 FROM both_rows""")
+
+REJECTION_REASONS_MONTHLY_SQL = compose(LATEST, select="""
+SELECT CAST(date_trunc('month', status_change_date) AS DATE) AS month, error_type,
+       count(*) AS ads, count(DISTINCT ad_account_id) AS accounts
+FROM lr WHERE ad_status = 'DISAPPROVED' GROUP BY 1, 2""")

@@ -20,6 +20,7 @@ CASES = [
     (portfolio.tail_mean_spend, portfolio_sql.TAIL_MEAN_SPEND_SQL),
     (portfolio.first_last_active_day, portfolio_sql.FIRST_LAST_ACTIVE_DAY_SQL),
     (portfolio.key_account_spend_pivot, portfolio_sql.KEY_ACCOUNT_SPEND_PIVOT_SQL),
+    (portfolio.owner_monthly_statement, portfolio_sql.OWNER_MONTHLY_STATEMENT_SQL),
 ]
 
 
