@@ -78,6 +78,8 @@ def report_builders(cat: Catalog, fact: DataFrame, transitions: DataFrame,
         "tail_mean_spend": lambda: portfolio.tail_mean(fact),
         "first_last_active_day": lambda: portfolio.owner_activity(fact),
         "approx_active_accounts_monthly": lambda: portfolio.monthly_active_estimate(fact),
+        "owner_monthly_statement": lambda: portfolio.owner_statement(fu),
+        "rejection_reasons_monthly": lambda: review.rejection_reasons_by_month(latest),
         "yesterday_rejected_accounts": lambda: review.accounts_rejected_yesterday(latest, as_of),
         "ad_rejection_stats": lambda: review.rejection_stats(latest, cat.ad_accounts, owners,
                                                             as_of),
