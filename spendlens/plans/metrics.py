@@ -21,6 +21,11 @@ INGEST_COLUMNS = ("ad_id", "adset_id", "campaign_id", "ad_account_id", "account_
                   "currency", "dt", "age", "gender", "spend", "impressions")
 
 
+def distinct_delivery(ad_metrics: DataFrame) -> DataFrame:
+    """Delivery rows with exact copies removed, all columns as stored."""
+    return ad_metrics.distinct()
+
+
 def clean_delivery(ad_metrics: DataFrame) -> DataFrame:
     """Distinct delivery rows with a calendar day and a normalised currency."""
     return (ad_metrics.distinct()
@@ -41,13 +46,15 @@ def ingest_delivery(spark: SparkSession, source_path: str, table_path: str) -> D
     return spark.read.parquet(table_path).select(*INGEST_COLUMNS)
 
 
-def account_daily(ad_metrics: DataFrame) -> DataFrame:
+def account_daily(ad_metrics: DataFrame, rows_distinct: bool = False) -> DataFrame:
     """Spend, impressions and delivering ads per account, currency and day.
 
     Rows are first summed per ad, so counting ads is a plain count of the
-    per-ad rows (no distinct aggregate).
+    per-ad rows (no distinct aggregate). ``rows_distinct`` says copies were
+    already removed (a stored distinct delivery table), skipping that shuffle.
     """
-    rows = (ad_metrics.distinct()
+    unique_rows = ad_metrics if rows_distinct else ad_metrics.distinct()
+    rows = (unique_rows
             .select("ad_account_id", normalise_code(F.col("currency")).alias("currency"),
                     F.to_date("date_start").alias("dt"), "ad_id", "spend", "impressions"))
     per_ad = rows.groupBy("ad_account_id", "currency", "dt", "ad_id").agg(

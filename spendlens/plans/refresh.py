@@ -37,8 +37,9 @@ class Reports(dict):
 
 
 def report_builders(cat: Catalog, fact: DataFrame, transitions: DataFrame,
-                    as_of) -> Reports:
-    """Every daily report as a function of the stored fact and transitions."""
+                    as_of, delivery: DataFrame) -> Reports:
+    """Every daily report as a function of the stored fact, transitions and
+    distinct delivery rows."""
     fx = cat.fx_rates
     fu = usd_fact(fact, fx)
     directory = build_account_directory(cat.ad_accounts, cat.business_profiles,
@@ -48,8 +49,9 @@ def report_builders(cat: Catalog, fact: DataFrame, transitions: DataFrame,
     owners = review.global_owner(cat.ad_accounts, cat.business_profiles, cat.business_users)
     campaigns = campaign.platform_campaigns(cat.ad_objects, cat.business_profiles,
                                             cat.business_users, as_of)
-    report = campaign.campaign_spend_rows(cat.ad_metrics, campaigns, as_of,
-                                          campaign.platform_campaign_ids(cat.ad_objects)
+    report = campaign.campaign_spend_rows(delivery, campaigns, as_of,
+                                          campaign.platform_campaign_ids(cat.ad_objects),
+                                          rows_distinct=True
                                           ).persist(StorageLevel.MEMORY_AND_DISK)
     reports = Reports({
         "usd_convert": lambda: fu.select("ad_account_id", "dt", "currency_code", "spend",
@@ -96,7 +98,8 @@ def report_builders(cat: Catalog, fact: DataFrame, transitions: DataFrame,
         "payment_ledger_all": lambda: ledger.build_ledger(
             cat.subscriptions, cat.wallet_orders, cat.business_users, cat.ad_accounts,
             stripe_only=False, with_contacts=True),
-        "ad_account_daily_from_metrics": lambda: metrics.account_daily(cat.ad_metrics),
+        "ad_account_daily_from_metrics": lambda: metrics.account_daily(delivery,
+                                                                       rows_distinct=True),
     })
     reports.shared = [latest, report]
     return reports
@@ -130,7 +133,12 @@ def refresh(spark: SparkSession, data_dir: str, out: str, as_of=None,
     written = [("spend_fact", f"{fact_root}/fact"),
                ("rejected_spend_rows", f"{fact_root}/rejected"),
                ("account_status_transitions", f"{out}/account_status_transitions")]
-    builders = report_builders(cat, fact, transitions, a.today)
+    # ad delivery is the largest input: copies are removed once, stored, and
+    # both delivery reports read the stored rows
+    sinks.write_partitioned(metrics.distinct_delivery(cat.ad_metrics).withColumn(
+        "dt", F.to_date("date_start")), f"{out}/delivery_distinct", ["dt"])
+    delivery = spark.read.parquet(f"{out}/delivery_distinct").drop("dt")
+    builders = report_builders(cat, fact, transitions, a.today, delivery)
 
     def write(name: str) -> tuple[str, str]:
         sinks.write_table(builders[name](), f"{out}/{name}")
