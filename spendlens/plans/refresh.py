@@ -135,9 +135,8 @@ def refresh(spark: SparkSession, data_dir: str, out: str, as_of=None,
                ("account_status_transitions", f"{out}/account_status_transitions")]
     # ad delivery is the largest input: copies are removed once, stored, and
     # both delivery reports read the stored rows
-    sinks.write_partitioned(metrics.distinct_delivery(cat.ad_metrics).withColumn(
-        "dt", F.to_date("date_start")), f"{out}/delivery_distinct", ["dt"])
-    delivery = spark.read.parquet(f"{out}/delivery_distinct").drop("dt")
+    sinks.write_table(metrics.distinct_delivery(cat.ad_metrics), f"{out}/delivery_distinct")
+    delivery = spark.read.parquet(f"{out}/delivery_distinct")
     builders = report_builders(cat, fact, transitions, a.today, delivery)
 
     def write(name: str) -> tuple[str, str]:
