@@ -333,8 +333,8 @@ SHARE_PERIODS = ("total", "year", "quarter", "month", "last_month", "yesterday")
 
 def period_summary(fact: DataFrame, side: str = "INR", as_of=None) -> DataFrame:
     """Per account group: spend over nine periods and share of each period's
-    portfolio total. Grand totals are a one-row aggregate joined to every
-    group (a broadcast of one row)."""
+    portfolio total. Grand totals are a one-row aggregate of the groups,
+    broadcast to every group."""
     a = AsOf.of(as_of)
     inr = is_inr(F.col("currency_code"))
     if side == "INR":
@@ -360,8 +360,11 @@ def period_summary(fact: DataFrame, side: str = "INR", as_of=None) -> DataFrame:
     groups = rows.groupBy(*SUMMARY_KEYS).agg(
         F.max("dt").alias("latest_dt"),
         *[sum_if(cond, s).cast(dec).alias(p) for p, cond in periods.items()])
-    grand = groups.agg(*[F.sum(p).alias(f"grand_{p}") for p in SHARE_PERIODS])
-    out = groups.crossJoin(F.broadcast(grand))
+    # the portfolio totals are one row: attach it to every group with a
+    # broadcast join on a constant key
+    grand = groups.agg(*[F.sum(p).alias(f"grand_{p}") for p in SHARE_PERIODS]) \
+        .withColumn("_one", F.lit(1))
+    out = groups.withColumn("_one", F.lit(1)).join(F.broadcast(grand), "_one").drop("_one")
     shares = []
     for p in SHARE_PERIODS:
         g = F.col(f"grand_{p}").cast("double")
