@@ -37,3 +37,15 @@ def test_rebuild_replaces_only_the_months_rebuilt(spark, sf_dir, scratch):
             assert after[r.m] == r["count"]
     assert after["2025-05"] < dict((r.m, r["count"]) for r in before)["2025-05"]
     assert spark.read.parquet(f"{out}/rejected").count() == 0
+
+
+def test_command_line_fact_job(spark, sf_dir, scratch, capsys):
+    from spendlens.__main__ import main
+
+    main(["fact", "--data", sf_dir, "--out", f"{scratch}/cli", "--as-of", "2025-06-20",
+          "--months", "2025-05,2025-06"])
+    printed = int(capsys.readouterr().out.strip().splitlines()[-1])
+    stored = spend.read_fact(spark, f"{scratch}/cli/fact")
+    assert printed == stored.count() > 0
+    assert {r.m for r in stored.selectExpr("date_format(dt, 'yyyy-MM') AS m").distinct()
+            .collect()} == {"2025-05", "2025-06"}
