@@ -5,6 +5,8 @@ Jobs:
 * ``refresh``  – all daily report tables for an as-of date under ``--out``;
 * ``fact``     – build and store the spend fact (optionally only some months);
 * ``incremental`` – apply newly synced spend rows to a stored fact under ``--out``;
+* ``ingest``   – load a delivery export (``--data`` is the export) into the clean
+  daily table ``--out`` (``--merge`` adds to the stored days);
 * ``spend-stream`` / ``status-stream`` – run the streams over ``--data`` once
   (``--continuous`` keeps them running), state and output under ``--out``.
 """
@@ -18,8 +20,8 @@ from spendlens.session import get_session
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="spendlens")
-    parser.add_argument("job", choices=["refresh", "fact", "incremental", "spend-stream",
-                                        "status-stream"])
+    parser.add_argument("job", choices=["refresh", "fact", "incremental", "ingest",
+                                        "spend-stream", "status-stream"])
     parser.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
     parser.add_argument("--out", required=True, help="output (and state) folder")
     parser.add_argument("--as-of", default=None, help="report day, yyyy-mm-dd")
@@ -29,6 +31,10 @@ def main(argv: list[str] | None = None) -> None:
                         help="refresh: spend fact table kept across days")
     parser.add_argument("--rebuild-months", type=int, default=None,
                         help="refresh: rebuild only this many recent months of the fact")
+    parser.add_argument("--delivery-table", default=None,
+                        help="refresh: clean delivery table kept by 'ingest --merge' loads")
+    parser.add_argument("--merge", action="store_true",
+                        help="ingest: add the export's rows to the stored days")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = get_session(args.master)
@@ -36,7 +42,11 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "refresh":
         from spendlens.plans.refresh import refresh
         refresh(spark, args.data, args.out, args.as_of, fact_root=args.fact_root,
-                rebuild_months=args.rebuild_months).show(100, truncate=False)
+                rebuild_months=args.rebuild_months,
+                delivery_table=args.delivery_table).show(100, truncate=False)
+    elif args.job == "ingest":
+        from spendlens.plans.metrics import ingest_delivery
+        print(ingest_delivery(spark, args.data, args.out, merge=args.merge).count())
     elif args.job == "fact":
         from spendlens.plans.spend import store_spend_fact
         months = args.months.split(",") if args.months else None

@@ -8,6 +8,7 @@ the rows). Roll-ups after that use map-side partial aggregation.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,26 +27,63 @@ def distinct_delivery(ad_metrics: DataFrame) -> DataFrame:
     return ad_metrics.distinct()
 
 
+STORED_CURRENCY = "currency_as_stored"
+
+
 def clean_delivery(ad_metrics: DataFrame) -> DataFrame:
-    """Distinct delivery rows with a calendar day and a normalised currency."""
+    """Distinct delivery rows with a calendar day and a normalised currency.
+
+    The stored table also keeps the currency and start time exactly as
+    delivered, so the distinct input rows can be read back unchanged
+    (:func:`stored_delivery`) by reports that need the raw values.
+    """
     return (ad_metrics.distinct()
             .withColumn("dt", F.to_date("date_start"))
+            .withColumn(STORED_CURRENCY, F.col("currency"))
             .withColumn("currency", normalise_code(F.col("currency")))
-            .select(*INGEST_COLUMNS))
+            .select(*INGEST_COLUMNS, STORED_CURRENCY, "date_start"))
 
 
-def ingest_delivery(spark: SparkSession, source_path: str, table_path: str) -> DataFrame:
+def ingest_delivery(spark: SparkSession, source_path: str, table_path: str,
+                    merge: bool = False) -> DataFrame:
     """Read an export with the declared schema, drop re-delivered copies and
-    store it partitioned by day.
-
-    Only the days present in the export are replaced, so rerunning the same
-    export leaves the table as it was.
+    store it partitioned by day; returns the clean table.
+
+    By default the export is the full delivery of the days it holds: those
+    days are replaced, the others kept, so rerunning the same export leaves
+    the table as it was. With ``merge`` the export adds rows to what is
+    stored: the stored rows of the days it touches are read, combined with
+    the new rows, copies removed, and only those days rewritten (copies of a
+    row always fall on the row's day, so per-day removal is exact). Either
+    way a load costs in proportion to the days it touches, not to the
+    history.
     """
     raw = spark.read.schema(AD_METRICS).parquet(source_path)
-    sinks.write_partitioned(clean_delivery(raw), table_path, ["dt"])
+    rows = clean_delivery(raw)
+    if merge:
+        try:
+            stored = spark.read.parquet(table_path)
+        except AnalysisException:
+            stored = None
+        if stored is not None:
+            days = rows.select("dt").distinct()
+            old = stored.join(days, "dt", "left_semi").select(*rows.columns)
+            rows = rows.unionByName(old).distinct().checkpoint(eager=True)
+    sinks.write_partitioned(rows, table_path, ["dt"])
+    return read_clean_delivery(spark, table_path)
+
+
+def read_clean_delivery(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*INGEST_COLUMNS)
 
 
+def stored_delivery(spark: SparkSession, table_path: str) -> DataFrame:
+    """The distinct delivery rows of a clean table, columns as delivered."""
+    rows = spark.read.parquet(table_path)
+    return rows.select(*[F.col(STORED_CURRENCY).alias("currency") if c == "currency"
+                         else F.col(c) for c in AD_METRICS.fieldNames()])
+
+
 def account_daily(ad_metrics: DataFrame, rows_distinct: bool = False) -> DataFrame:
     """Spend, impressions and delivering ads per account, currency and day.
 

@@ -107,7 +107,8 @@ def report_builders(cat: Catalog, fact: DataFrame, transitions: DataFrame,
 
 def refresh(spark: SparkSession, data_dir: str, out: str, as_of=None,
             parallel_reports: int = 4, fact_root: str | None = None,
-            rebuild_months: int | None = None) -> DataFrame:
+            rebuild_months: int | None = None,
+            delivery_table: str | None = None) -> DataFrame:
     """Rebuild the fact and transitions for ``as_of`` and write all reports
     under ``out``; returns (report, path, rows).
 
@@ -116,6 +117,11 @@ def refresh(spark: SparkSession, data_dir: str, out: str, as_of=None,
     rebuild only the last months (late spend lands within them): older
     months are neither read from the spend feed nor rewritten.
 
+    ``delivery_table`` names a clean delivery table kept up to date by
+    per-export loads (:func:`spendlens.plans.metrics.ingest_delivery` with
+    ``merge``); the delivery reports then read it instead of removing copies
+    from the whole delivery history again.
+
     Reports are independent once the fact and transitions are stored, so up
     to ``parallel_reports`` of them are submitted as concurrent Spark jobs;
     small reports then share the cluster instead of queueing behind each
@@ -135,8 +141,11 @@ def refresh(spark: SparkSession, data_dir: str, out: str, as_of=None,
                ("account_status_transitions", f"{out}/account_status_transitions")]
     # ad delivery is the largest input: copies are removed once, stored, and
     # both delivery reports read the stored rows
-    sinks.write_table(metrics.distinct_delivery(cat.ad_metrics), f"{out}/delivery_distinct")
-    delivery = spark.read.parquet(f"{out}/delivery_distinct")
+    if delivery_table:
+        delivery = metrics.stored_delivery(spark, delivery_table)
+    else:
+        sinks.write_table(metrics.distinct_delivery(cat.ad_metrics), f"{out}/delivery_distinct")
+        delivery = spark.read.parquet(f"{out}/delivery_distinct")
     builders = report_builders(cat, fact, transitions, a.today, delivery)
 
     def write(name: str) -> tuple[str, str]:

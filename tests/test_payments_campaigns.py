@@ -55,3 +55,49 @@ def test_approx_distinct_ads_within_five_percent(spark, request, folder):
         r = got[(account, month)]
         assert abs(r.ads - ads) <= 0.05 * ads
         assert float(r.spend) == pytest.approx(float(spend))
+
+
+def test_merge_loads_equal_one_full_load(spark, sf_dir, scratch):
+    import os
+    from collections import Counter
+
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{sf_dir}/ad_metrics.parquet")
+    half = table.num_rows // 2
+    # two exports that overlap (the middle rows are delivered twice)
+    os.makedirs(f"{scratch}/e1"), os.makedirs(f"{scratch}/e2")
+    pq.write_table(table.slice(0, half + 500), f"{scratch}/e1/part.parquet")
+    pq.write_table(table.slice(half - 500), f"{scratch}/e2/part.parquet")
+    merged = f"{scratch}/merged"
+    metrics.ingest_delivery(spark, f"{scratch}/e1", merged, merge=True)
+    metrics.ingest_delivery(spark, f"{scratch}/e2", merged, merge=True)
+    again = metrics.ingest_delivery(spark, f"{scratch}/e2", merged, merge=True)
+    full = metrics.ingest_delivery(spark, f"{sf_dir}/ad_metrics.parquet", f"{scratch}/full")
+    assert Counter(map(tuple, again.collect())) == Counter(map(tuple, full.collect()))
+    raw = metrics.stored_delivery(spark, merged)
+    assert raw.columns == cat_columns()
+    assert raw.count() == spark.read.parquet(f"{sf_dir}/ad_metrics.parquet").distinct().count()
+
+
+def cat_columns():
+    from spendlens.sources.schemas import AD_METRICS
+    return AD_METRICS.fieldNames()
+
+
+def test_reports_from_the_stored_delivery_table(spark, sf_dir, scratch):
+    from collections import Counter
+
+    from spendlens.sources.catalog import Catalog
+
+    path = f"{scratch}/delivery"
+    metrics.ingest_delivery(spark, f"{sf_dir}/ad_metrics.parquet", path)
+    rows = metrics.stored_delivery(spark, path)
+    cat = Catalog(spark, sf_dir)
+    camps = campaign.platform_campaigns(cat.ad_objects, cat.business_profiles, cat.business_users)
+    from_table = campaign.campaign_spend_rows(rows, camps, rows_distinct=True)
+    assert Counter(map(tuple, from_table.collect())) == \
+        Counter(map(tuple, campaign.campaign_spend_report(spark, sf_dir).collect()))
+    daily = metrics.account_daily(rows, rows_distinct=True)
+    assert Counter(map(tuple, daily.collect())) == \
+        Counter(map(tuple, metrics.ad_account_daily_from_metrics(spark, sf_dir).collect()))
