@@ -305,3 +305,23 @@ def test_currency_override_replaces_store_value(spark):
         accounts, frame(spark, schemas.BUSINESS_PROFILES, []),
         frame(spark, schemas.BUSINESS_USERS, []), fixes).collect()}
     assert got == {"act_1": "USD", "act_2": "USD"}
+
+
+def test_rejection_total_row_is_the_sum_of_accounts(spark, sf_dir):
+    rows = review.ad_rejection_stats(spark, sf_dir).collect()
+    total = [r for r in rows if r.ad_account_id == "Total"]
+    accounts = [r for r in rows if r.ad_account_id != "Total"]
+    assert len(total) == 1 and accounts
+    for c in ("p7", "r7", "p30", "r30", "p_all", "r_all"):
+        assert total[0][c] == sum(r[c] for r in accounts)
+
+
+def test_fact_does_not_depend_on_input_order(spark, sf_dir):
+    from spendlens.sources.catalog import Catalog
+
+    cat = Catalog(spark, sf_dir)
+    shuffled = [cat.table(t).orderBy(F.rand(seed=9))
+                for t in ("spend_daily", "ad_accounts", "business_profiles", "business_users")]
+    a = spend.build_spend_fact(*shuffled, "2025-06-20").fact
+    b = spend.spend_fact_from(cat, "2025-06-20")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
