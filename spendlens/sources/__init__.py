@@ -1,0 +1 @@
+"""Declared input schemas, the table catalog and the output writers."""
