@@ -26,7 +26,7 @@ from spendlens.functions.clock import AsOf, TIME_FRAMES, add_months, frame_bound
 from spendlens.functions.money import INR, truncate_to_long
 from spendlens.functions.text import remove_phrases
 from spendlens.operators.matrix import pivot_buckets
-from spendlens.operators.measures import distinct_if, pct_change, sum_if
+from spendlens.operators.measures import count_if, pct_change, sum_if
 from spendlens.operators.ranking import keep_first, top_n, top_n_per_group
 from spendlens.plans.accounts import account_attributes
 from spendlens.plans.spend import fact_core, in_range, spend_fact_from, usd_fact
@@ -194,49 +194,65 @@ def top_accounts(fact_usd: DataFrame, transitions: DataFrame, frame: str, n: int
 
 # --- headline figures --------------------------------------------------------------
 
-def inr_overview(fact: DataFrame, as_of=None) -> DataFrame:
+def per_account_periods(rows: DataFrame, amount: Column, as_of=None) -> DataFrame:
+    """Per account: the amount yesterday, the day before, this and last
+    calendar month and in total, with flags for activity in each month.
+
+    Headline figures add these rows up and count the flags: two aggregation
+    levels (the first keyed on the account, with a map-side partial step)
+    instead of distinct aggregates, which would expand every row once per
+    distinct count.
+    """
     a = AsOf.of(as_of)
-    rows = fact.filter(is_inr(F.col("currency_code")))
     month = F.trunc("dt", "month")
-    s = F.col("spend")
-    one = rows.agg(
-        sum_if(F.col("dt") == F.lit(a.yesterday), s).alias("yesterday"),
-        sum_if(F.col("dt") == F.lit(a.day_before), s).alias("day_before"),
-        sum_if(month == F.lit(a.month_start), s).alias("current_month"),
-        sum_if(month == F.lit(a.last_month_start), s).alias("last_month"),
-        F.coalesce(F.sum(s), F.lit(0)).alias("total"),
-        distinct_if(month == F.lit(a.month_start), F.col("ad_account_id")).alias("active_current_month"),
-        distinct_if(month == F.lit(a.last_month_start), F.col("ad_account_id")).alias("active_last_month"))
+    current, last = month == F.lit(a.month_start), month == F.lit(a.last_month_start)
+    return rows.groupBy("ad_account_id").agg(
+        sum_if(F.col("dt") == F.lit(a.yesterday), amount).alias("yesterday"),
+        sum_if(F.col("dt") == F.lit(a.day_before), amount).alias("day_before"),
+        sum_if(current, amount).alias("current_month"),
+        sum_if(last, amount).alias("last_month"),
+        F.coalesce(F.sum(amount), F.lit(0)).alias("total"),
+        F.max(current).alias("in_current_month"),
+        F.max(last).alias("in_last_month"))
+
+
+def _headline(per_account: DataFrame, zero) -> DataFrame:
+    known = F.col("ad_account_id").isNotNull()
+    return per_account.agg(
+        *[F.coalesce(F.sum(c), zero).alias(c)
+          for c in ("yesterday", "day_before", "current_month", "last_month", "total")],
+        count_if(known & F.col("in_current_month")).alias("active_current_month"),
+        count_if(known & F.col("in_last_month")).alias("active_last_month"))
+
+
+def _changes() -> list[tuple[str, Column]]:
     zero = F.lit(0.0)
+    return [("change_day", pct_change(F.col("yesterday"), F.col("day_before"), zero, 2)),
+            ("change_month", pct_change(F.col("current_month"), F.col("last_month"), zero, 2))]
+
+
+def inr_overview(fact: DataFrame, as_of=None) -> DataFrame:
+    """Headline rupee figures of the INR book, one row per metric."""
+    rows = fact.filter(is_inr(F.col("currency_code")))
+    one = _headline(per_account_periods(rows, F.col("spend"), as_of), F.lit(0))
     items = [(c, F.col(c)) for c in ("yesterday", "day_before", "current_month", "last_month",
                                      "total", "active_current_month", "active_last_month")]
-    items += [("change_day", pct_change(F.col("yesterday"), F.col("day_before"), zero, 2)),
-              ("change_month", pct_change(F.col("current_month"), F.col("last_month"), zero, 2))]
-    return _unpivot(one, items, "metric", "value")
+    return _unpivot(one, items + _changes(), "metric", "value")
 
 
 def foreign_overview(fact_usd: DataFrame, as_of=None) -> DataFrame:
-    a = AsOf.of(as_of)
+    """Headline dollar figures of the other book and last month's top ten
+    accounts, both from one per-account aggregation."""
     rows = fact_usd.filter(~is_inr(F.col("currency_code")))
-    month = F.trunc("dt", "month")
-    u = F.col("usd")
-    one = rows.agg(
-        sum_if(F.col("dt") == F.lit(a.yesterday), u).alias("yesterday"),
-        sum_if(F.col("dt") == F.lit(a.day_before), u).alias("day_before"),
-        sum_if(month == F.lit(a.month_start), u).alias("current_month"),
-        sum_if(month == F.lit(a.last_month_start), u).alias("last_month"),
-        F.coalesce(F.sum(u), F.lit(0.0)).alias("total"),
-        distinct_if(month == F.lit(a.month_start), F.col("ad_account_id")).alias("active_current_month"))
-    zero = F.lit(0.0)
+    per_account = per_account_periods(rows, F.col("usd"), as_of)
+    one = _headline(per_account, F.lit(0.0))
     items = [(c, F.col(c)) for c in ("yesterday", "day_before", "current_month", "last_month",
                                      "total", "active_current_month")]
-    items += [("change_day", pct_change(F.col("yesterday"), F.col("day_before"), zero, 2)),
-              ("change_month", pct_change(F.col("current_month"), F.col("last_month"), zero, 2))]
-    kpis = (_unpivot(one, items, "name", "value")
+    kpis = (_unpivot(one, items + _changes(), "name", "value")
             .select(F.lit("kpi").alias("section"), "name", F.lit(None).cast("int").alias("rank"),
                     "value"))
-    last = (rows.filter(month == F.lit(a.last_month_start))
-            .groupBy("ad_account_id").agg(F.sum("usd").alias("value")))
+    last = (per_account.filter(F.col("in_last_month"))
+            .select("ad_account_id", F.col("last_month").alias("value")))
     top = (top_n(last, 10, [F.col("value").desc(), F.col("ad_account_id").asc()])
            .select(F.lit("top_last_month").alias("section"),
                    F.col("ad_account_id").alias("name"), "rank", "value"))
