@@ -106,7 +106,7 @@ def report_builders(cat: Catalog, fact: DataFrame, transitions: DataFrame,
 
 
 def refresh(spark: SparkSession, data_dir: str, out: str, as_of=None,
-            parallel_reports: int = 4, fact_root: str | None = None,
+            parallel_reports: int | None = None, fact_root: str | None = None,
             rebuild_months: int | None = None,
             delivery_table: str | None = None) -> DataFrame:
     """Rebuild the fact and transitions for ``as_of`` and write all reports
@@ -123,9 +123,9 @@ def refresh(spark: SparkSession, data_dir: str, out: str, as_of=None,
     from the whole delivery history again.
 
     Reports are independent once the fact and transitions are stored, so up
-    to ``parallel_reports`` of them are submitted as concurrent Spark jobs;
-    small reports then share the cluster instead of queueing behind each
-    other.
+    to ``parallel_reports`` of them (default: 8, or fewer cores) are submitted
+    as concurrent Spark jobs; small reports then share the cluster instead of
+    queueing behind each other.
     """
     a = AsOf.of(as_of)
     cat = Catalog(spark, data_dir)
@@ -152,7 +152,8 @@ def refresh(spark: SparkSession, data_dir: str, out: str, as_of=None,
         sinks.write_table(builders[name](), f"{out}/{name}")
         return name, f"{out}/{name}"
 
-    with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
+    workers = parallel_reports or max(1, min(8, spark.sparkContext.defaultParallelism))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
         written += list(pool.map(write, builders))
     for shared in builders.shared:
         shared.unpersist()
