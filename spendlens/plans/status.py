@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.clock import AsOf
 from spendlens.functions import codes
 from spendlens.functions.codes import ACTIVE_STATUS
-from spendlens.operators.measures import count_if, distinct_if
+from spendlens.operators.measures import count_if
 from spendlens.operators.ranking import keep_first
 from spendlens.plans.accounts import account_attributes, build_account_directory
 from spendlens.plans.spend import fact_range, spend_fact_from
@@ -168,14 +168,21 @@ def with_range_spend(rows: DataFrame, fact: DataFrame, lo=None, hi=None) -> Data
 
 
 def flag_counts(rows: DataFrame, keys: list[str], distinct_col: str | None = None) -> DataFrame:
-    """Per ``keys``: rows (or distinct ``distinct_col``) per flag and total."""
-    def measure(flag: str) -> Column:
-        cond = F.col("flag") == flag
-        return distinct_if(cond, F.col(distinct_col)) if distinct_col else count_if(cond)
-
-    out = rows.groupBy(*keys).agg(measure(ACTIVE).alias("active"),
-                                  measure(DISABLED).alias("disabled"),
-                                  measure(REACTIVATED).alias("reactivated"))
+    """Per ``keys``: rows (or distinct ``distinct_col``) per flag and total.
+
+    Distinct counts are taken in two levels (first one row per key and
+    ``distinct_col`` with flags, then counts of those rows), so no row is
+    expanded per counted flag.
+    """
+    flags = {"active": ACTIVE, "disabled": DISABLED, "reactivated": REACTIVATED}
+    if distinct_col:
+        rows = (rows.filter(F.col(distinct_col).isNotNull())
+                .groupBy(*keys, distinct_col)
+                .agg(*[F.max(F.col("flag") == f).alias(f"has_{n}") for n, f in flags.items()]))
+        measures = [count_if(F.col(f"has_{n}")).alias(n) for n in flags]
+    else:
+        measures = [count_if(F.col("flag") == f).alias(n) for n, f in flags.items()]
+    out = rows.groupBy(*keys).agg(*measures)
     return out.withColumn("total", F.col("active") + F.col("disabled") + F.col("reactivated"))
 
 
