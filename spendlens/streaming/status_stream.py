@@ -65,6 +65,8 @@ def keep_newest_two(key: tuple, batches: Iterator[pd.DataFrame],
                    for r in top.itertuples(index=False)]
         events = sorted(events, key=lambda e: (e[0], e[1]), reverse=True)[:2]
     events = sorted(events, key=lambda e: (e[0], e[1]), reverse=True)[:2]
+    if not events:
+        return
     n = events[0]
     p = events[1] if len(events) > 1 else (None, None, None, None)
     state.update((n[0], n[1], n[2], n[3], p[0], p[1], p[2], p[3], len(events)))
