@@ -150,3 +150,42 @@ def test_upsert_table_compaction_keeps_the_same_view(spark, scratch):
     table.compact(spark, 2)
     table.write_batch(spark.createDataFrame([("c", 0, True)], schema), 3)
     assert sorted((r.k, r.v) for r in table.read(spark).collect()) == [("a", 5), ("b", 6)]
+
+
+class _State:
+    """Minimal stand-in for a streaming group state (exists / get / update)."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_stateful_step_keeps_two_newest_across_batches_and_late_events():
+    import pandas as pd
+
+    cols = ["ad_account_id", "ts_us", "id", "account_status", "disable_reason"]
+    state = _State()
+    first = pd.DataFrame([("a", 10, 1, 1, 0), ("a", 30, 2, 2, 5)], columns=cols)
+    out = list(status_stream.keep_newest_two(("a",), iter([first]), state))
+    assert out[0].iloc[0][["n_us", "n_status", "p_us", "p_status", "p_count"]].tolist() == \
+        [30, 2, 10, 1, 1]
+    # a late event older than both kept events changes nothing
+    late = pd.DataFrame([("a", 5, 3, 2, 1)], columns=cols)
+    out = list(status_stream.keep_newest_two(("a",), iter([late]), state))
+    assert out[0].iloc[0][["n_us", "p_us"]].tolist() == [30, 10]
+    # a newer event and a tie on time broken by id
+    newer = pd.DataFrame([("a", 40, 4, 1, 0), ("a", 40, 9, 2, 7)], columns=cols)
+    out = list(status_stream.keep_newest_two(("a",), iter([newer]), state))
+    row = out[0].iloc[0]
+    assert (row.n_us, row.n_status, row.n_reason, row.p_us, row.p_status) == (40, 2, 7, 40, 1)
+    assert list(status_stream.keep_newest_two(("b",), iter([]), _State())) == []
