@@ -325,3 +325,36 @@ def test_fact_does_not_depend_on_input_order(spark, sf_dir):
     a = spend.build_spend_fact(*shuffled, "2025-06-20").fact
     b = spend.spend_fact_from(cat, "2025-06-20")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_customer_lists_csv_and_flags(spark, scratch):
+    from spendlens.plans import lists
+
+    # a made-up list export: ragged columns padded with empty cells
+    path = f"{scratch}/lists.csv"
+    with open(path, "w") as fh:
+        fh.write("list_a,list_b,media_buyer,list_c\n"
+                 "act_1,act_2,Asha,act_3\n"
+                 "act_4,act_1,Ravi,\n"
+                 ",act_5,,\n"
+                 "act_4,,,\n")
+    a, b, c = lists.read_customer_lists(spark, path)
+    assert sorted(r[0] for r in a.collect()) == ["act_1", "act_4"]
+    assert sorted(r[0] for r in c.collect()) == ["act_3"]
+    membership = lists.list_membership(a, b, c)
+    fact = spark.createDataFrame(
+        [("act_1", D(2024, 10, 1)), ("act_2", D(2024, 9, 30)), ("act_2", D(2024, 10, 1)),
+         ("act_3", D(2024, 1, 1)), ("act_5", D(2025, 1, 1)), ("act_9", D(2025, 1, 1))],
+        "ad_account_id string, dt date")
+    got = {(r.ad_account_id, r.dt): (r.flag, r.media_buyer)
+           for r in lists.flag_spend_rows(fact, membership).collect()}
+    assert got == {("act_1", D(2024, 10, 1)): ("list_a", "Ravi"),
+                   ("act_2", D(2024, 9, 30)): ("Others", "Asha"),
+                   ("act_2", D(2024, 10, 1)): ("list_b", "Asha"),
+                   ("act_3", D(2024, 1, 1)): ("list_c", "Null"),
+                   ("act_5", D(2025, 1, 1)): ("list_b", "Null"),
+                   ("act_9", D(2025, 1, 1)): ("Others", "Null")}
+    accounts = spark.createDataFrame([("act_1",), ("act_3",), ("act_9",), ("act_1",)],
+                                     "ad_account_id string")
+    alt = {r.ad_account_id: r.flag for r in lists.flag_accounts(accounts, membership).collect()}
+    assert alt == {"act_1": "list_b", "act_3": "list_c", "act_9": "Others"}
