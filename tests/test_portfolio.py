@@ -49,3 +49,13 @@ def test_pivot_cells_sum_to_long_form(spark, sf_dir):
     long_total = fact.filter(F.col("euid").isNotNull() & in_range).agg(F.sum("spend")).first()[0]
     cells = wide.select(*[F.coalesce(F.col(f"`{c}`"), F.lit(0)) for c in cols]).collect()
     assert wide.agg(F.sum("range_total")).first()[0] == long_total == sum(sum(r) for r in cells)
+
+
+def test_custom_frame_covering_everything_equals_overall(spark, sf_dir):
+    overall = portfolio.top_accounts_in_time_frame(spark, sf_dir, frame="overall", n=25)
+    custom = portfolio.top_accounts_in_time_frame(spark, sf_dir, frame="custom", n=25,
+                                                  lo="2000-01-01", hi="2030-12-31")
+    assert [tuple(r) for r in overall.orderBy("rank").collect()] == \
+        [tuple(r) for r in custom.orderBy("rank").collect()]
+    month = portfolio.top_accounts_in_time_frame(spark, sf_dir, frame="current_month", n=5)
+    assert [r.rank for r in month.orderBy("rank").collect()] == list(range(1, month.count() + 1))
