@@ -59,3 +59,16 @@ def test_custom_frame_covering_everything_equals_overall(spark, sf_dir):
         [tuple(r) for r in custom.orderBy("rank").collect()]
     month = portfolio.top_accounts_in_time_frame(spark, sf_dir, frame="current_month", n=5)
     assert [r.rank for r in month.orderBy("rank").collect()] == list(range(1, month.count() + 1))
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_approx_active_accounts_within_five_percent(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    exact = {r[0]: r for r in duck(path).sql(portfolio_sql.APPROX_ACTIVE_ACCOUNTS_EXACT_SQL)
+             .fetchall()}
+    got = portfolio.approx_active_accounts_monthly(spark, path).collect()
+    assert len(got) == len(exact) > 0
+    for r in got:
+        _, accounts, owners = exact[r.month]
+        assert abs(r.accounts - accounts) <= 0.05 * accounts
+        assert abs(r.owners - owners) <= 0.05 * owners
