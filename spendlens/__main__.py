@@ -35,9 +35,11 @@ def main(argv: list[str] | None = None) -> None:
                         help="refresh: clean delivery table kept by 'ingest --merge' loads")
     parser.add_argument("--merge", action="store_true",
                         help="ingest: add the export's rows to the stored days")
+    parser.add_argument("--checkpoint-dir", default=None,
+                        help="shared folder for checkpoints, if the cluster names none")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
-    spark = get_session(args.master)
+    spark = get_session(args.master, checkpoint_dir=args.checkpoint_dir)
 
     if args.job == "refresh":
         from spendlens.plans.refresh import refresh

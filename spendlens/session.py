@@ -29,12 +29,20 @@ DEFAULT_CONF: dict[str, str] = {
 
 
 def get_session(master: str | None = None, app_name: str = "spendlens",
-                conf: dict[str, str] | None = None) -> SparkSession:
-    """Build (or reuse) a session with :data:`DEFAULT_CONF` plus ``conf``."""
+                conf: dict[str, str] | None = None,
+                checkpoint_dir: str | None = None) -> SparkSession:
+    """Build (or reuse) a session with :data:`DEFAULT_CONF` plus ``conf``.
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir`` (a shared, durable
+    folder) when the deployment does not already name one.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**DEFAULT_CONF, **(conf or {})}.items():
+    settings = {**DEFAULT_CONF, **(conf or {})}
+    if checkpoint_dir and "spark.checkpoint.dir" not in settings:
+        settings["spark.checkpoint.dir"] = checkpoint_dir
+    for k, v in settings.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
