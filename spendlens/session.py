@@ -39,12 +39,14 @@ def get_session(master: str | None = None, app_name: str = "spendlens",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    settings = {**DEFAULT_CONF, **(conf or {})}
-    if checkpoint_dir and "spark.checkpoint.dir" not in settings:
-        settings["spark.checkpoint.dir"] = checkpoint_dir
-    for k, v in settings.items():
+    for k, v in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    configured = (spark.conf.get("spark.checkpoint.dir", None)
+                  or spark.sparkContext.getCheckpointDir())
+    if checkpoint_dir and not configured:
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
