@@ -101,3 +101,14 @@ def test_reports_from_the_stored_delivery_table(spark, sf_dir, scratch):
     daily = metrics.account_daily(rows, rows_distinct=True)
     assert Counter(map(tuple, daily.collect())) == \
         Counter(map(tuple, metrics.ad_account_daily_from_metrics(spark, sf_dir).collect()))
+
+
+def test_command_line_ingest_merge(spark, sf_dir, scratch, capsys):
+    from spendlens.__main__ import main
+
+    out = f"{scratch}/cli_delivery"
+    for _ in range(2):
+        main(["ingest", "--data", f"{sf_dir}/ad_metrics.parquet", "--out", out, "--merge"])
+    counts = [int(x) for x in capsys.readouterr().out.split()]
+    expected = spark.read.parquet(f"{sf_dir}/ad_metrics.parquet").distinct().count()
+    assert counts == [expected, expected]
