@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlens.llm.common import as_bytes, blocks, id_and_text, read_documents, record_batch, stored
+from spendlens.llm.common import as_bytes, id_and_text, read_documents, record_batch, stored
 from spendlens.llm.tokens import codec, default_vocabulary, read_vocabulary
 
 SEQUENCE_TOKENS = 1024
@@ -111,13 +111,12 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, end = codec(content.value), np.array([END_OF_DOCUMENT], dtype="<u4")
         for batch in batches:
-            doc_ids, texts, rows = batch.column(0).to_pylist(), as_bytes(batch.column(1)), []
-            for start, stop in blocks(texts):
-                for doc_id, ids in zip(doc_ids[start:stop], coder.encode(texts[start:stop])):
-                    ids = np.concatenate([ids.astype("<u4"), end])
-                    cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
-                    rows += [(doc_id, k, i, j - i, zlib.crc32(ids[i:j].tobytes()))
-                             for k, (i, j) in enumerate(zip(cuts, cuts[1:]))]
+            rows = []
+            for doc_id, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1))):
+                ids = np.concatenate([coder.merge(text), end])
+                cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
+                rows += [(doc_id, k, i, j - i, zlib.crc32(ids[i:j].tobytes()))
+                         for k, (i, j) in enumerate(zip(cuts, cuts[1:]))]
             yield record_batch(zip(*rows) if rows else [[]] * 5, schema)
 
     return id_and_text(docs).mapInArrow(

@@ -20,14 +20,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from spendlens.llm.common import as_bytes, blocks, id_and_text, read_documents, record_batch
 
 CACHED_FRAGMENTS = 400_000  # a full cache is emptied; it bounds a worker's memory
-_WHITE_SPACE = np.array([0x20, *range(0x09, 0x0E)])
+_SPACES = bytes([0x20, *range(0x09, 0x0E)])
+_WHITE_SPACE = np.frombuffer(_SPACES, np.uint8)
+# The split that byte-level vocabularies of this kind are made for.
+SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
 def default_vocabulary() -> str:
@@ -43,45 +46,64 @@ def byte_of_character() -> dict[str, int]:
 
 
 class FragmentCodec:
-    """Encodes and decodes texts with the byte-level vocabulary in ``content``."""
+    """Encodes and decodes texts with the byte-level vocabulary in ``content``.
+
+    Merges run in the order of the ids they make, as these vocabularies are
+    numbered, and strings of added tokens in a text give their ids.
+    """
 
     def __init__(self, content: str):
-        self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
         spec, as_byte = json.loads(content), byte_of_character()
-        tokens = {i: bytes(as_byte[c] for c in token)
-                  for token, i in spec["model"]["vocab"].items()}
-        tokens |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+        ranks = {bytes(as_byte[c] for c in token): i for token, i in spec["model"]["vocab"].items()}
+        added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        tokens = {i: token for token, i in ranks.items()} | {i: t.encode() for t, i in added.items()}
         self.tokens = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
-        self.cuts = np.zeros((256, 256), dtype=bool)
-        self.cuts[:, _WHITE_SPACE] = True
-        self.cuts[_WHITE_SPACE] = False
+        self.lengths = np.array([len(t) for t in self.tokens])
+        ranks = {token: i for token, i in ranks.items() if i not in added.values()}
+        self.merges = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                        special_tokens=added)
+        cuts = np.zeros((256, 256), dtype=bool)
+        cuts[:, _WHITE_SPACE] = True
+        cuts[_WHITE_SPACE] = False
         for token in self.tokens:
             inside = np.frombuffer(token, np.uint8)
-            self.cuts[inside[:-1], inside[1:]] = False
+            cuts[inside[:-1], inside[1:]] = False
+        self.cuts = cuts.ravel()
+        self.ends = frozenset(np.flatnonzero(cuts[:, _WHITE_SPACE].all(axis=1)).tolist())
         self.known: dict[bytes, bytes] = {}
 
     def fragments(self, text: bytes) -> list[bytes]:
         """``text`` in pieces that no token can reach across."""
-        row = np.frombuffer(text, np.uint8)
-        at = (np.flatnonzero(self.cuts[row[:-1], row[1:]]) + 1).tolist()
+        row = np.frombuffer(text, np.uint8).astype(np.uint16)
+        at = (np.flatnonzero(self.cuts.take((row[:-1] << 8) | row[1:])) + 1).tolist()
         return [text[i:j] for i, j in zip([0, *at], [*at, len(text)])] if text else []
 
+    def merge(self, text: bytes) -> np.ndarray:
+        """Token ids of a text taken in one piece."""
+        return self.merges.encode_to_numpy(text.decode(), allowed_special="all").astype("<u4")
+
+    def _learn(self, new: set[bytes]) -> None:
+        """Encode new fragments, most of them in one text with certain cuts
+        between them; token lengths tell where each fragment's ids end."""
+        joined = [f for f in new if f[0] in _SPACES and f[-1] in self.ends]
+        if joined:
+            ids = self.merge(b"".join(joined))
+            ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(f) for f in joined]))
+            raw, at = ids.tobytes(), 0
+            for fragment, end in zip(joined, ((ends + 1) * 4).tolist()):
+                self.known[fragment] = raw[at:end]
+                at = end
+        for fragment in new.difference(joined):
+            self.known[fragment] = self.merge(fragment).tobytes()
+
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Token ids of each text."""
         if len(self.known) > CACHED_FRAGMENTS:
             self.known.clear()
         split = [self.fragments(t) for t in texts]
-        new = list({f for fragments in split for f in fragments if f not in self.known})
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            found = self.tokenizer.encode_batch_fast([f.decode() for f in part],
-                                                     add_special_tokens=False)
-            self.known.update((f, np.array(e.ids, np.uint32).tobytes())
-                              for f, e in zip(part, found))
+        self._learn(set().union(*split).difference(self.known))
         ids = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(ids, fragments)), np.uint32) for fragments in split]
+        return [np.frombuffer(b"".join(map(ids, fragments)), "<u4") for fragments in split]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.tokens.__getitem__, ids.tolist())).decode(errors="replace")
