@@ -16,7 +16,10 @@ distance shares a key, and every link is confirmed on the full shingle sets.
 Groups of copies never become all their pairs. Documents with equal sets are
 one class. Among classes with a common key, each is first compared with one
 partner; only classes that these links leave in different components are then
-compared with each other.
+compared with each other, after a second sketch has ruled out most pairs that
+are alike but not alike enough. It holds for each of ``PARITY_BITS`` groups of
+shingles whether the set has an odd number of them, so that the bits in which
+two sketches differ never outnumber the shingles that only one set has.
 """
 
 from __future__ import annotations
@@ -42,6 +45,7 @@ CHUNKS = POSITIONS // CHUNK
 DISTANCE = 31
 SIMILARITY_PERCENT = 75
 SHINGLE_WORDS = 5
+PARITY_BITS = 2048
 
 _LANE = BITS + 1
 _SYMBOL = (1 << BITS) - 1
@@ -49,6 +53,8 @@ _ONES = sum(_SYMBOL << (_LANE * i) for i in range(CHUNK))
 _FLAGS = sum(1 << (_LANE * i + BITS) for i in range(CHUNK))
 _MULTIPLIERS = random_values(POSITIONS, 2) | np.uint64(1)
 _CHUNK_NAMES = [f"s{i}" for i in range(CHUNKS)]
+_PARITY_NAMES = [f"p{i}" for i in range(PARITY_BITS // 64)]
+_SKETCH_NAMES = _CHUNK_NAMES + _PARITY_NAMES
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -61,27 +67,34 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (symbols << (_LANE * np.arange(CHUNK))).sum(axis=1)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """The second sketch of a shingle set, as 64-bit numbers."""
+    groups = (shingles % np.uint64(PARITY_BITS)).astype(np.int64)
+    return np.packbits((np.bincount(groups, minlength=PARITY_BITS) & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("h1", pa.int64()),
-                        ("h2", pa.int64()), *((c, pa.int64()) for c in _CHUNK_NAMES)])
+                        ("h2", pa.int64()), *((c, pa.int64()) for c in _SKETCH_NAMES)])
     for batch in batches:
         ids, texts = batch.column(0), as_bytes(batch.column(1))
-        rows = np.zeros((len(texts), 3 + CHUNKS), dtype=np.int64)
+        rows = np.zeros((len(texts), 3 + len(_SKETCH_NAMES)), dtype=np.int64)
         at = 0
         for start, stop in blocks(texts):
             for own in shingle_sets(texts[start:stop], SHINGLE_WORDS):
                 rows[at, 0] = len(own)
                 rows[at, 1] = own.sum(dtype=np.uint64).astype(np.int64)
                 rows[at, 2] = mix(own ^ np.uint64(0x5A)).sum(dtype=np.uint64).astype(np.int64)
-                rows[at, 3:] = signature(own)
+                rows[at, 3:3 + CHUNKS] = signature(own)
+                rows[at, 3 + CHUNKS:] = parities(own)
                 at += 1
         yield record_batch([ids, *rows.T.copy()], schema)
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """Per document: size and 128-bit hash of its shingle set, and signature."""
+    """Per document: size and 128-bit hash of its shingle set, and sketches."""
     schema = "doc_id long, n_shingles long, h1 long, h2 long, " + ", ".join(
-        f"{c} long" for c in _CHUNK_NAMES)
+        f"{c} long" for c in _SKETCH_NAMES)
     return id_and_text(docs).mapInArrow(_sketch, schema)
 
 
@@ -109,6 +122,21 @@ def signature_distance(left: str, right: str) -> Column:
         .bitwiseAND(F.lit(_FLAGS))) for c in _CHUNK_NAMES))
 
 
+def may_be_similar(left: str, right: str) -> Column:
+    """Whether the second sketches allow a similarity of 0.75.
+
+    At that similarity a seventh of both sets' sizes is in one set only. The
+    sketches differ in no more bits than that, and in fewer where shingles
+    share a group: five standard deviations above the mean are allowed.
+    """
+    differ = reduce(add, (F.bit_count(F.col(f"{left}.{c}").bitwiseXOR(F.col(f"{right}.{c}")))
+                          for c in _PARITY_NAMES))
+    apart = (F.col(f"{left}.size") + F.col(f"{right}.size")) / 7
+    mean = PARITY_BITS / 2 * (1 - F.exp(-2 * apart / PARITY_BITS))
+    deviation = F.sqrt(PARITY_BITS / 4 * (1 - F.exp(-4 * apart / PARITY_BITS)))
+    return differ <= F.least(apart, mean + 5 * deviation)
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
     last, other = None, None
@@ -146,7 +174,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = stored(sketches(docs), "sketches")
     id_, key = F.col("id"), F.col("key")
     classes = stored(rows.filter("n_shingles > 0").groupBy("h1", "h2").agg(
-        F.min("doc_id").alias("id"), *(F.min(c).alias(c) for c in _CHUNK_NAMES)), "classes")
+        F.min("doc_id").alias("id"), F.min("n_shingles").alias("size"), *(F.min(c).alias(c) for c in _SKETCH_NAMES)), "classes")
     entries = classes.select("id", F.explode(index_keys()).alias("key"))
     shared = stored(entries.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n"))
                     .filter("n > 1").select("key", "first"), "shared_keys")
@@ -171,8 +199,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                    .filter("lo < hi").select("key"), "mixed_keys")
     placed = stored(placed.join(mixed, "key").join(classes, "id"), "apart")
     apart = (placed.alias("l").join(placed.alias("r"), (F.col("l.key") == F.col("r.key"))
-             & (F.col("l.part") < F.col("r.part")) & (signature_distance("l", "r") <= DISTANCE))
-             .select(F.col("r.id").alias("a"), F.col("l.id").alias("b")).distinct())
+             & (F.col("l.part") < F.col("r.part")) & (signature_distance("l", "r") <= DISTANCE)
+             & may_be_similar("l", "r")).select(F.col("r.id").alias("a"), F.col("l.id").alias("b")).distinct())
     more = stored(confirmed(apart, texts), "near_links")
     groups = stored(connected_components(links.union(more)), "groups")
 
