@@ -12,15 +12,14 @@ hash of their ids, so the fit costs the same however many labels there are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.common import as_bytes, id_and_text, read_documents, record_batch
+from spendlens.llm.common import as_bytes, id_and_text, read_documents
 
 TRAINING_ROWS = 5_000
 ORDERS = (1, 2, 3, 4)
@@ -131,17 +130,19 @@ def training_rows(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS)
     return id_and_text(docs).join(F.broadcast(drawn), "doc_id")
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher for better) of every whole text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = pa.schema([("doc_id", pa.int64()), ("score", pa.float64())])
+def score_column(model: QualityModel, text: Column) -> Column:
+    """The score of a text column (0 to 1, higher for better); a null text is
+    read as empty."""
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.score(t.encode()) for t in texts], dtype="float64")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield record_batch([batch.column(0), [shared.value.score(t)
-                                                  for t in as_bytes(batch.column(1))]], schema)
+    return score(F.coalesce(text, F.lit("")))
 
-    return id_and_text(docs).mapInArrow(run, "doc_id long, score double")
+
+def accepted(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The documents that the model does not reject, as they are."""
+    return docs.filter(score_column(model, F.col("text")) >= ACCEPT_FROM)
 
 
 def held_out() -> Column:
@@ -160,6 +161,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     not held out."""
     docs = read_documents(spark, data_dir)
     model = fit_on_tables(docs, spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet"))
-    return score_quality(docs, model).select(
+    scores = id_and_text(docs).select("doc_id", score_column(model, F.col("text")).alias("score"))
+    return scores.select(
         "doc_id", held_out().alias("held_out"), "score",
         (F.col("score") >= ACCEPT_FROM).cast("int").alias("predicted"))

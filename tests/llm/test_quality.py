@@ -1,9 +1,10 @@
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from spendlens.llm.quality import (ACCEPT_FROM, features, fit, log_count_ratios, quality_scores,
-                                   score_quality)
+from spendlens.llm.quality import (ACCEPT_FROM, accepted, features, fit, log_count_ratios,
+                                   quality_scores, score_column)
 from tests.llm.brute import documents
 
 
@@ -23,10 +24,12 @@ def test_odd_texts_get_a_score(spark):
     good, bad = [b"the cat sat on the mat %d" % i for i in range(40)], [b"$$ ## %d !!" % i for i in range(40)]
     model = fit(good + bad, [True] * 40 + [False] * 40)
     texts = [None, "", "the mat", "$$ !!", "the cat " * 300_000]
-    scores = {r.doc_id: r.score for r in score_quality(documents(spark, texts), model).collect()}
+    rows = documents(spark, texts).withColumn("score", score_column(model, F.col("text")))
+    scores = {r.doc_id: r.score for r in rows.collect()}
     assert len(scores) == 5 and scores[0] == scores[1]
     assert min(scores[2], scores[4]) > 0.5 > scores[3]
-    assert score_quality(documents(spark, texts).limit(0), model).collect() == []
+    assert {r.doc_id for r in accepted(documents(spark, texts), model).collect()} >= {2, 4}
+    assert accepted(documents(spark, texts).limit(0), model).collect() == []
 
 
 def test_labels_of_one_kind_or_none():
