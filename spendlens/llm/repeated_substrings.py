@@ -40,10 +40,11 @@ _PLACE = np.uint64((1 << 20) - 1)
 _FACTORS = random_values(3, 3) | np.uint64(1)
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors of ``text``, in pieces that overlap so
-    that every 50-byte string lies within one."""
-    places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+def anchors(text: bytes) -> np.ndarray:
+    """Columns position, hash, and first and last start of the 50-byte strings
+    that the anchor stands for, of all anchors of ``text``. Pieces of a long text
+    overlap so that every 50-byte string lies within one."""
+    rows = [np.zeros((4, 0), np.int64)]
     for at in range(0, len(text) - LENGTH + 1, _PIECE):
         size = min(len(text) - at, _PIECE + LENGTH - 1)
         own = np.zeros(size - ANCHOR + 1, dtype=np.uint64)
@@ -54,10 +55,15 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         least = (own & ~_PLACE) | np.arange(len(own), dtype=np.uint64)
         for step in (1, 2, 4, 8, SIDE - 15):
             least = np.minimum(least[:-step], least[step:])
-        found = np.unique((least & _PLACE).astype(np.int64))
-        places.append(found + at)
-        hashes.append(own[found].view(np.int64))
-    return np.concatenate(places), np.concatenate(hashes)
+        found, first, strings = np.unique((least & _PLACE).astype(np.int64), return_index=True,
+                                          return_counts=True)
+        rows.append(np.stack([found + at, own[found].view(np.int64), first + at, first + at + strings - 1]))
+    return np.concatenate(rows, axis=1)
+
+
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """48 bits of an anchor's hash, enough to find which may be shared."""
+    return hashes & ((1 << 48) - 1)
 
 
 def _all_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +71,7 @@ def _all_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys, texts = batch.column(1).to_numpy(), as_bytes(batch.column(0))
         for start, stop in blocks(texts, 4 << 20):
-            found = [np.unique(anchors(t)[1]) for t in texts[start:stop]]
+            found = [np.unique(_short(anchors(t)[1])) for t in texts[start:stop]]
             yield record_batch([np.concatenate(found), np.repeat(keys[start:stop], list(map(len, found)))], schema)
 
 
@@ -95,51 +101,59 @@ def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes on both sides of each text's shared anchors."""
-    schema = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64()),
-                        ("left", pa.int32()), ("right", pa.int32()), ("around", pa.binary())])
-    sides = np.concatenate([np.arange(SIDE), np.arange(SIDE + ANCHOR, 2 * SIDE + ANCHOR)])
+    schema = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("left", pa.int32()),
+                        ("right", pa.int32()), ("around", pa.binary()), ("places", pa.list_(pa.int64()))])
+    columns = np.concatenate([np.arange(SIDE), np.arange(SIDE + ANCHOR, 2 * SIDE + ANCHOR)])
     for batch in batches:
         ids, texts = batch.column(0).to_pylist(), as_bytes(batch.column(1))
         for i, text in enumerate(texts):
-            places, hashes = anchors(text)
-            wanted = np.isin(hashes, batch.column(2)[i].values.to_numpy())
-            places, hashes = places[wanted], hashes[wanted]
+            found = anchors(text)
+            found = found[:, np.isin(_short(found[1]), batch.column(2)[i].values.to_numpy())]
+            places, hashes, first, last = found
+            sides = np.stack([places - first, last - places + SIDE], axis=1).astype("<i4")
             padded = np.frombuffer(bytes(SIDE) + text + bytes(SIDE), np.uint8)
-            around = padded[places[:, None] + sides]
-            ends = np.arange(len(places) + 1, dtype=np.int32) * (2 * SIDE)
+            around = padded[places[:, None] + columns]
+            around[:, :SIDE][np.arange(SIDE) < SIDE - sides[:, :1]] = 0
+            around[:, SIDE:][np.arange(SIDE) >= sides[:, 1:]] = 0
+            # Surroundings that a text repeats are sent once, with all their places.
+            rows = np.concatenate([x.view(np.uint8).reshape(len(places), -1) for x in (
+                np.ascontiguousarray(hashes), sides, around)], axis=1)
+            _, one, same = np.unique(rows.view(f"V{rows.shape[1]}").ravel(), return_index=True,
+                                     return_inverse=True)
+            ends = np.arange(len(one) + 1, dtype=np.int32) * (2 * SIDE)
+            counts = np.concatenate([[0], np.cumsum(np.bincount(same, minlength=len(one)))])
             yield record_batch([
-                hashes, np.full(len(places), ids[i]), places, np.minimum(places, SIDE).astype(np.int32),
-                np.minimum(len(text) - ANCHOR - places, SIDE).astype(np.int32),
-                pa.Array.from_buffers(pa.binary(), len(places), [None, pa.py_buffer(ends), pa.py_buffer(
-                    np.ascontiguousarray(around))])], schema)
+                hashes[one], np.full(len(one), ids[i]), sides[one, 0], sides[one, 1],
+                pa.Array.from_buffers(pa.binary(), len(one), [
+                    None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(around[one]))]),
+                pa.ListArray.from_arrays(pa.array(counts.astype(np.int32)),
+                                         pa.array(places[np.argsort(same, kind="stable")]))], schema)
 
 
 def _ranks(codes: np.ndarray) -> np.ndarray:
     return np.unique(codes, return_inverse=True)[1]
 
 
-def repeated_ranges(anchor: np.ndarray, doc: np.ndarray, place: np.ndarray, left: np.ndarray,
-                    right: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, start and end of the ranges that repeat text of smaller ids.
+def repeated_ranges(anchor: np.ndarray, doc: np.ndarray, left: np.ndarray, right: np.ndarray,
+                    around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges that repeat text of documents with smaller ids: row, and start and
+    end relative to its anchor.
 
-    ``around`` has the ``SIDE`` bytes before and after each anchor, of which
-    ``left`` and ``right`` belong to the document.
+    ``around`` has the ``SIDE`` bytes before and after each anchor, of which the
+    nearest ``left`` and ``right`` count.
     """
-    order = np.argsort(doc, kind="stable")
-    anchor, doc, place, left, right, around = (
-        x[order] for x in (anchor, doc, place, left, right, around))
     start, rows = _ranks(anchor), len(anchor)
     repeats = np.zeros((rows, SIDE + 3), dtype=np.int8)
     with tempfile.TemporaryFile() as columns:
         ranks = start
         for j in range(SIDE + 1):
-            columns.write(ranks.astype("<i8").tobytes())
+            columns.write(ranks.astype("<i4").tobytes())
             if j < SIDE:
                 ranks = _ranks(ranks * 256 + around[:, SIDE + j])
         ranks = start
         for j in range(SIDE + 1):  # j bytes before the anchor, the rest after it
-            columns.seek((SIDE - j) * rows * 8)
-            after = np.frombuffer(columns.read(rows * 8), "<i8")
+            columns.seek((SIDE - j) * rows * 4)
+            after = np.frombuffer(columns.read(rows * 4), "<i4")
             inside = np.flatnonzero((left >= j) & (right >= SIDE - j))
             same = _ranks(ranks[inside] * rows + after[inside])
             first = np.full(len(inside), np.iinfo(np.int64).max)
@@ -150,7 +164,7 @@ def repeated_ranges(anchor: np.ndarray, doc: np.ndarray, place: np.ndarray, left
     edges = np.diff(repeats, axis=1)
     row, low = np.nonzero(edges == 1)
     high = np.nonzero(edges == -1)[1] - 1
-    return doc[row], place[row] - high, place[row] - low + LENGTH
+    return row, -high, LENGTH - low
 
 
 def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,8 +173,13 @@ def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if rows:
         table = pa.Table.from_batches(rows).combine_chunks()
         around = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint8).reshape(-1, 2 * SIDE)
-        yield record_batch(repeated_ranges(*(table[c].to_numpy() for c in (
-            "anchor", "doc_id", "place", "left", "right")), around), schema)
+        row, start, end = repeated_ranges(*(table[c].to_numpy() for c in (
+            "anchor", "doc_id", "left", "right")), around)
+        places = table["places"].combine_chunks().take(pa.array(row))
+        each = np.repeat(np.arange(len(row)), places.value_lengths().to_numpy())
+        place = places.flatten().to_numpy()
+        yield record_batch([table["doc_id"].to_numpy()[row[each]], place + start[each], place + end[each]],
+                           schema)
 
 
 def cut_out(text: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -210,7 +229,7 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     listed = stored(found.groupBy("h1").agg(F.collect_list("anchor").alias("anchors")).join(firsts, "h1")
                     .select(F.col("first").alias("doc_id"), "anchors"), "shared_anchors")
     around = texts.join(listed, "doc_id").mapInArrow(
-        _surroundings, "anchor long, doc_id long, place long, left int, right int, around binary")
+        _surroundings, "anchor long, doc_id long, left int, right int, around binary, places array<long>")
     ranges = (around.repartition("anchor").mapInArrow(_ranges, "doc_id long, start long, end long")
               .groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
     marks = ranges.join(copies.withColumn("copy", F.lit(True)), "doc_id", "full")
