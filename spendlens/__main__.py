@@ -39,6 +39,8 @@ def main(argv: list[str] | None = None) -> None:
                         help="shared folder for checkpoints, if the cluster names none")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
+    if args.job in ("refresh", "fact") and not args.as_of:
+        parser.error(f"{args.job} needs --as-of, the report day")
     spark = get_session(args.master, checkpoint_dir=args.checkpoint_dir)
 
     if args.job == "refresh":
@@ -55,7 +57,7 @@ def main(argv: list[str] | None = None) -> None:
         print(store_spend_fact(spark, args.data, args.out, args.as_of, months).count())
     elif args.job == "incremental":
         from spendlens.streaming.incremental import run_from_folder
-        print(run_from_folder(spark, args.data, args.out, args.as_of))
+        print(run_from_folder(spark, args.data, args.out))
     else:
         from spendlens.streaming import spend_stream, status_stream
         start = (spend_stream.start_spend_stream if args.job == "spend-stream"

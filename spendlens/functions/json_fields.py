@@ -22,14 +22,25 @@ _FEEDBACK = "struct<global:string>"
 STORY_BLOCKS = ("video_data", "link_data", "photo_data")
 
 
+def _parsed(text: Column, schema: str) -> Column:
+    """The value of a JSON text, or null unless all of it is valid JSON.
+
+    The text is read as the only element of an array, where anything after the
+    value is an error.
+    """
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>",
+                        {"allowSingleQuotes": "false"})
+    return F.when(F.size(alone) == 1, F.try_element_at(alone, F.lit(1)))
+
+
 def first_member(members_json: Column) -> Column:
     """First element of a JSON array of {role, business_user_id} objects.
 
     Only a JSON array counts (a bare object is not read as a one-element
     array).
     """
-    is_array = F.ltrim(members_json).startswith("[")
-    return F.when(is_array, F.try_element_at(F.from_json(members_json, _MEMBERS), F.lit(1)))
+    is_array = F.ltrim(F.translate(members_json, "\t\r\n", "   ")).startswith("[")
+    return F.when(is_array, F.try_element_at(_parsed(members_json, _MEMBERS), F.lit(1)))
 
 
 def first_member_role(members_json: Column) -> Column:
@@ -54,7 +65,7 @@ def _non_empty(c: Column) -> Column:
 def story_link(story_json: Column) -> Column:
     """Landing link of a story spec: per block (video, link, photo) the
     call-to-action link, then the block link; the first non-empty wins."""
-    spec = F.from_json(story_json, _STORY)
+    spec = _parsed(story_json, _STORY)
     candidates = []
     for block in STORY_BLOCKS:
         b = spec.getField(block)
@@ -66,7 +77,7 @@ def story_link(story_json: Column) -> Column:
 
 def asset_feed_link(asset_json: Column) -> Column:
     """Website URL of the first link of an asset feed spec, if non-empty."""
-    urls = F.from_json(asset_json, _ASSET_FEED).getField("link_urls")
+    urls = _parsed(asset_json, _ASSET_FEED).getField("link_urls")
     return _non_empty(F.try_element_at(urls, F.lit(1)).getField("website_url"))
 
 
@@ -77,7 +88,7 @@ def landing_link(story_json: Column, asset_json: Column) -> Column:
 
 def review_global_text(feedback_json: Column) -> Column:
     """Text under the top-level key 'global' of review feedback JSON."""
-    return F.from_json(feedback_json, _FEEDBACK).getField("global")
+    return _parsed(feedback_json, _FEEDBACK).getField("global")
 
 
 def feedback_parts(global_text: Column) -> tuple[Column, Column]:

@@ -34,15 +34,15 @@ def charge_ledger(charges: DataFrame, balance_transactions: DataFrame) -> DataFr
     """One normalised row per charge with its processing fee (null if none)."""
     fees = balance_transactions.select(
         F.col("id").alias("balance_transaction"),
-        (F.col("fee") / F.lit(100)).cast("decimal(18,2)").alias("fee"),
+        (F.col("fee") / F.lit(100)).cast("decimal(20,2)").alias("fee"),
         F.upper("currency").alias("fee_currency"))
     return (charges.join(fees, "balance_transaction", "left")
             .select(F.col("id").alias("charge_id"), "payment_intent",
                     capitalize(F.col("status")).alias("status"),
                     F.upper("currency").alias("currency"),
-                    (F.col("amount") / F.lit(100)).cast("decimal(18,2)").alias("amount"),
+                    (F.col("amount") / F.lit(100)).cast("decimal(20,2)").alias("amount"),
                     "fee", "fee_currency", epoch_to_utc(F.col("created")).alias("created_at"),
-                    F.coalesce(F.col("description"), F.lit(NO_DESCRIPTION)).alias("description"),
+                    F.coalesce(F.nullif("description", F.lit("")), F.lit(NO_DESCRIPTION)).alias("description"),
                     "email"))
 
 
@@ -61,16 +61,27 @@ def charges_by_email(ledger: DataFrame, emails: Iterable[str] | DataFrame) -> Da
     return ok.filter(F.col("email").isin(keys))
 
 
-def charge_by_payment_intent(ledger: DataFrame, intents: Iterable[str] | DataFrame) -> DataFrame:
-    """The first charge (earliest, then by id) of each wanted payment intent."""
-    keys = _keys(intents, "payment_intent")
-    rows = (ledger.join(keys, "payment_intent", "left_semi") if isinstance(keys, DataFrame)
-            else ledger.filter(F.col("payment_intent").isin(keys)))
-    first = F.min_by(F.struct(*ledger.columns), F.struct("created_at", "charge_id"))
-    return rows.groupBy("payment_intent").agg(first.alias("c")).select("c.*")
+def charge_by_payment_intent(ledger: DataFrame,
+                             intents: Iterable[str] | DataFrame | None = None) -> DataFrame:
+    """The charge behind each wanted payment intent (default: every one).
 
+    A succeeded charge comes before any other, then the latest, then the
+    largest id; an intent that never succeeded keeps its row.
+    """
+    rows = ledger.filter(F.col("payment_intent").isNotNull())
+    if intents is not None:
+        keys = _keys(intents, "payment_intent")
+        rows = (rows.join(keys, "payment_intent", "left_semi") if isinstance(keys, DataFrame)
+                else rows.filter(F.col("payment_intent").isin(keys)))
+    rank = F.struct(F.col("status") == SUCCEEDED, "created_at", "charge_id")
+    best = F.max_by(F.struct(*ledger.columns), rank)
+    return rows.groupBy("payment_intent").agg(best.alias("c")).select(
+        "payment_intent", *(f"c.{c}" for c in ledger.columns if c != "payment_intent"))
 
-def charge_ledger_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ledger of the ``charges`` and ``balance_transactions`` exports in a folder."""
+
+def payment_intent_lookup(spark: SparkSession, data_dir: str,
+                          payment_intents: Iterable[str] | None = None) -> DataFrame:
+    """Amount, fee and payer of the charge behind each payment intent."""
     cat = Catalog(spark, data_dir)
-    return charge_ledger(cat.charges, cat.balance_transactions)
+    return charge_by_payment_intent(charge_ledger(cat.charges, cat.balance_transactions),
+                                    payment_intents)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendlens.sources.catalog import Catalog
+
 LIST_A, LIST_B, LIST_C, OTHERS = "list_a", "list_b", "list_c", "Others"
 NO_BUYER = "Null"
 # List B applies to spend only after this day.
@@ -36,6 +38,28 @@ def read_customer_lists(spark: SparkSession, csv_path: str) -> tuple[DataFrame,
     return a, b, c
 
 
+def read_account_list(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Read a supplied list of ad accounts (a CSV export with a header row and
+    an ``ad_account_id`` column); ids stay as they are written."""
+    return (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(csv_path).select("ad_account_id"))
+
+
+def known_accounts(listed: DataFrame, ad_accounts: DataFrame) -> DataFrame:
+    """Distinct listed ids, how often each is listed, and whether a store knows it."""
+    times = (listed.filter("ad_account_id != ''").groupBy("ad_account_id")
+             .agg(F.count("*").alias("times")))
+    known = ad_accounts.select("ad_account_id").distinct().withColumn("known", F.lit(True))
+    return (times.join(known, "ad_account_id", "left")
+            .select("ad_account_id", "times", F.coalesce("known", F.lit(False)).alias("known")))
+
+
+def supplied_account_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supplied account list, with the ids that no store knows marked."""
+    cat = Catalog(spark, data_dir)
+    return known_accounts(cat.account_list, cat.ad_accounts)
+
+
 def list_membership(list_a: DataFrame, list_b: DataFrame, list_c: DataFrame) -> DataFrame:
     """One row per listed account: in_a, in_b, in_c and list B's buyer.
 

@@ -63,7 +63,9 @@ def ingest_delivery(spark: SparkSession, source_path: str, table_path: str,
     if merge:
         try:
             stored = spark.read.parquet(table_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             stored = None
         if stored is not None:
             days = rows.select("dt").distinct()
@@ -103,13 +105,17 @@ def account_daily(ad_metrics: DataFrame, rows_distinct: bool = False) -> DataFra
         F.count(F.lit(1)).alias("ads"))
 
 
-def monthly_ads_estimate(ad_metrics: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct delivering ads (HyperLogLog++) and exact spend per
-    account and month, over rows with spend."""
+def monthly_ads(ad_metrics: DataFrame) -> DataFrame:
+    """Delivering ads and spend per account and month, over rows with spend.
+
+    Accounts run few ads a month, where an estimate is off by more than it
+    saves; summing per ad first makes the exact count a plain one.
+    """
     rows = ad_metrics.filter(F.col("spend") > 0).distinct()
-    return (rows.groupBy("ad_account_id", F.trunc(F.to_date("date_start"), "month").alias("month"))
-            .agg(F.approx_count_distinct("ad_id", rsd).alias("ads"),
-                 F.sum("spend").cast("decimal(28,2)").alias("spend")))
+    month = F.trunc(F.to_date("date_start"), "month").alias("month")
+    per_ad = rows.groupBy("ad_account_id", month, "ad_id").agg(F.sum("spend").alias("spend"))
+    return per_ad.groupBy("ad_account_id", "month").agg(
+        F.count("ad_id").alias("ads"), F.sum("spend").cast("decimal(28,2)").alias("spend"))
 
 
 # --- jobs over a table folder ------------------------------------------------
@@ -127,5 +133,5 @@ def ad_account_daily_from_metrics(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_distinct_ads_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate delivering ads and exact spend per account and month."""
-    return monthly_ads_estimate(Catalog(spark, data_dir).ad_metrics)
+    """Delivering ads and spend per account and month."""
+    return monthly_ads(Catalog(spark, data_dir).ad_metrics)

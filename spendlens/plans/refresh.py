@@ -98,6 +98,17 @@ def report_builders(cat: Catalog, fact: DataFrame, transitions: DataFrame,
         "payment_ledger_all": lambda: ledger.build_ledger(
             cat.subscriptions, cat.wallet_orders, cat.business_users, cat.ad_accounts,
             stripe_only=False, with_contacts=True),
+        "account_directory": lambda: directory,
+        "created_accounts_monthly": lambda: status.created_accounts_monthly(cat.spark, cat.root),
+        "latest_status_per_account": lambda: status.latest_status_per_account(cat.spark, cat.root),
+        "review_latest": lambda: review.review_latest(cat.spark, cat.root),
+        "key_account_spend_pivot": lambda: portfolio.key_account_spend_pivot(
+            cat.spark, cat.root, as_of=as_of),
+        "campaign_spend_by_bucket": lambda: campaign.campaign_spend_by_bucket(
+            cat.spark, cat.root, as_of=as_of),
+        "wallet_order_account_match": lambda: ledger.wallet_order_account_match(cat.spark, cat.root),
+        "subscription_status_counts": lambda: ledger.subscription_status_counts(cat.spark, cat.root),
+        "payment_ledger_us": lambda: ledger.payment_ledger_us(cat.spark, cat.root),
         "ad_account_daily_from_metrics": lambda: metrics.account_daily(delivery,
                                                                        rows_distinct=True),
     })

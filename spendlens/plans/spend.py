@@ -32,7 +32,7 @@ from spendlens.sources.catalog import Catalog
 log = logging.getLogger(__name__)
 
 # Valid ad account ids: 'act_' followed by digits.
-ACCOUNT_ID_PATTERN = r"^act_[0-9]+$"
+ACCOUNT_ID_PATTERN = r"^act_[0-9]+\z"
 
 FACT_COLUMNS = ("ad_account_id", "dt", "spend", "euid", "business_name", "company_name",
                 "ad_account_name", "business_manager_name", "business_manager_id",

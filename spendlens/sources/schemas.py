@@ -100,6 +100,9 @@ CHARGES = _struct(
 )
 BALANCE_TRANSACTIONS = _struct(("id", _S), ("fee", _L), ("currency", _S))
 
+# The supplied list of ad accounts, in the order of the sheet.
+ACCOUNT_LIST = _struct(("row_id", _L), ("ad_account_id", _S))
+
 TABLES: dict[str, T.StructType] = {
     "spend_daily": SPEND_DAILY,
     "ad_accounts": AD_ACCOUNTS,
@@ -115,4 +118,5 @@ TABLES: dict[str, T.StructType] = {
     "ad_metrics": AD_METRICS,
     "charges": CHARGES,
     "balance_transactions": BALANCE_TRANSACTIONS,
+    "account_list": ACCOUNT_LIST,
 }

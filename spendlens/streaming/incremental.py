@@ -8,15 +8,18 @@ the fact table stored by month:
   (the fact keeps the largest amount, so a late row can raise it, never
   lower it, and re-applying rows already applied changes nothing);
 * attributes of touched pairs are recomputed from the current dimensions;
-* only the months holding touched pairs are rewritten (dynamic partition
-  overwrite); the merged months are checkpointed first, so the job never
-  reads the files it is replacing.
-
-After the fact is written, the run appends a commit record with the highest
-``synced_at`` it covered to a small JSON commit log (written through Spark,
-so it works on any shared file system). A run that stops before its commit is simply redone by the next run
-(idempotent); a committed run is never re-applied, and a rerun that finds no
-newer rows writes nothing.
+* the months holding touched pairs are written whole into the run's own folder;
+  the months of earlier runs are never changed or removed.
+
+Days after the report date are stored like any other and only left out when the
+fact is read for a date, so a later date finds them.
+
+After its months are written, the run appends a commit record with the highest
+``synced_at`` it covered to a small JSON commit log (written through Spark, so it
+works on any shared file system). Readers take each month from the newest
+committed run that wrote it. A run that stops at any point before its commit is
+therefore invisible and simply redone by the next run; a committed run is never
+re-applied, and a rerun that finds no newer rows writes nothing.
 """
 
 from __future__ import annotations
@@ -32,7 +35,6 @@ from spendlens.functions.clock import AsOf
 from spendlens.plans.accounts import account_attributes
 from spendlens.plans.spend import ACCOUNT_ID_PATTERN, FACT_COLUMNS, merge_daily_spend
 from spendlens.session import work_folder
-from spendlens.sources import sinks
 from spendlens.sources.catalog import Catalog
 
 _ATTRS = [c for c in FACT_COLUMNS if c not in ("ad_account_id", "dt", "spend")]
@@ -51,8 +53,8 @@ def _month(dt_col):
 
 
 class IncrementalSpendFact:
-    """The spend fact under ``root``: ``fact/`` (Parquet by month) and
-    ``commits/`` (one JSON record per committed run)."""
+    """The spend fact under ``root``: ``fact/run=N/`` (the months written by run
+    N, Parquet by month) and ``commits/`` (one JSON record per committed run)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -64,9 +66,15 @@ class IncrementalSpendFact:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_COMMIT_SCHEMA).json(self.commit_dir)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
+    def _last_run(self) -> int | None:
+        commits = self._commits()
+        return None if commits is None else commits.agg(F.max("run").alias("r")).first()["r"]
+
     def last_commit(self) -> _dt.datetime | None:
         """Highest ``synced_at`` covered by a committed run."""
         commits = self._commits()
@@ -75,27 +83,28 @@ class IncrementalSpendFact:
         last = commits.orderBy(F.col("run").desc()).first()
         return _dt.datetime.fromisoformat(last["synced_through"]) if last else None
 
-    def _commit(self, synced_through: _dt.datetime) -> int:
+    def _commit(self, run: int, synced_through: _dt.datetime) -> None:
         """Append one commit record (a new file; readers see it whole)."""
-        commits = self._commits()
-        last = commits.agg(F.max("run").alias("r")).first()["r"] if commits is not None else None
-        n = 0 if last is None else last + 1
-        (self.spark.createDataFrame([(n, synced_through.isoformat())], _COMMIT_SCHEMA)
+        (self.spark.createDataFrame([(run, synced_through.isoformat())], _COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").json(self.commit_dir))
-        return n
 
     # -- fact -----------------------------------------------------------------------
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.fact_path).select(*FACT_COLUMNS)
+    def read(self, as_of=None) -> DataFrame:
+        """The fact as of a date: its days before that date."""
+        return self._stored().select(*FACT_COLUMNS).filter(F.col("dt") < F.lit(AsOf.of(as_of).today))
 
     def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.fact_path)
-        except AnalysisException:
+        """Each month as the newest committed run left it; None before the first."""
+        last = self._last_run()
+        if last is None:
             return None
+        rows = (self.spark.read.parquet(self.fact_path).filter(F.col("run") <= last)
+                .withColumn("month", _month(F.col("dt"))))
+        newest = rows.groupBy("month").agg(F.max("run").alias("run"))
+        return rows.join(newest, ["month", "run"], "left_semi").drop("run")
 
     def run(self, spend_daily: DataFrame, ad_accounts: DataFrame, business_profiles: DataFrame,
-            business_users: DataFrame, as_of=None, upto: _dt.datetime | None = None,
+            business_users: DataFrame, upto: _dt.datetime | None = None,
             commit: bool = True) -> dict:
         """Apply the rows synced after the last commit (up to ``upto``)."""
         since = self.last_commit()
@@ -107,9 +116,8 @@ class IncrementalSpendFact:
         covered = rows.agg(F.max("synced_at").alias("m")).first()["m"]
         if covered is None:
             return {"run": None, "pairs": 0, "synced_through": since}
-        today = AsOf.of(as_of).today
         valid = F.coalesce(F.col("ad_account_id").rlike(ACCOUNT_ID_PATTERN), F.lit(False))
-        touched = (merge_daily_spend(rows.filter(valid & (F.to_date("date_start") < F.lit(today))))
+        touched = (merge_daily_spend(rows.filter(valid))
                    .select("ad_account_id", "dt", F.col("spend").alias("new_spend")))
         attrs = account_attributes(ad_accounts, business_profiles, business_users)
         fresh = touched.join(attrs.select("ad_account_id", *_ATTRS), "ad_account_id", "left")
@@ -129,19 +137,23 @@ class IncrementalSpendFact:
                 F.greatest(F.col("old_spend"), F.col("new_spend")).alias("spend"),
                 *[F.when(is_new, F.col(c)).otherwise(F.col(f"old_{c}")).alias(c)
                   for c in _ATTRS])
-        out = (merged.select(*FACT_COLUMNS).withColumn("month", _month(F.col("dt")))
-               .checkpoint(eager=True))
-        sinks.write_partitioned(out, self.fact_path, ["month"])
-        run = self._commit(covered) if commit else None
-        return {"run": run, "synced_through": covered}
-
-
-def run_from_folder(spark: SparkSession, data_dir: str, root: str, as_of=None,
+        last = self._last_run()
+        run = 0 if last is None else last + 1
+        (merged.select(*FACT_COLUMNS).withColumn("stored_month", _month(F.col("dt")))
+         .hint("rebalance", "stored_month").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("stored_month")
+         .parquet(f"{self.fact_path}/run={run}"))
+        if commit:
+            self._commit(run, covered)
+        return {"run": run if commit else None, "synced_through": covered}
+
+
+def run_from_folder(spark: SparkSession, data_dir: str, root: str,
                     upto: _dt.datetime | None = None) -> dict:
     cat = Catalog(spark, data_dir)
     fact = IncrementalSpendFact(spark, root)
     return fact.run(cat.spend_daily, cat.ad_accounts, cat.business_profiles,
-                    cat.business_users, as_of, upto)
+                    cat.business_users, upto)
 
 
 def spend_fact_incremental_merge(spark: SparkSession, data_dir: str, runs: int = 3,
@@ -155,7 +167,7 @@ def spend_fact_incremental_merge(spark: SparkSession, data_dir: str, runs: int =
     if bounds["lo"] is not None:
         step = (bounds["hi"] - bounds["lo"]) / runs
         for i in range(1, runs):
-            run_from_folder(spark, data_dir, base, as_of, upto=bounds["lo"] + step * i)
-        run_from_folder(spark, data_dir, base, as_of)
-        run_from_folder(spark, data_dir, base, as_of)
-    return IncrementalSpendFact(spark, base).read()
+            run_from_folder(spark, data_dir, base, upto=bounds["lo"] + step * i)
+        run_from_folder(spark, data_dir, base)
+        run_from_folder(spark, data_dir, base)
+    return IncrementalSpendFact(spark, base).read(as_of)

@@ -358,3 +358,18 @@ def test_customer_lists_csv_and_flags(spark, scratch):
                                      "ad_account_id string")
     alt = {r.ad_account_id: r.flag for r in lists.flag_accounts(accounts, membership).collect()}
     assert alt == {"act_1": "list_b", "act_3": "list_c", "act_9": "Others"}
+
+
+def test_only_whole_valid_json_counts(spark):
+    # Made-up texts: single quotes, trailing text and leading line breaks.
+    owner = '[{"role": "owner", "business_user_id": "7"}]'
+    story = '{"link_data": {"link": "http://a.example/"}}'
+    feedback = '{"global": "{KEY= text}"}'
+    forms = [lambda t: t, lambda t: "\n\t " + t + " \n", lambda t: t.replace('"', "'"),
+             lambda t: t + " more", lambda t: t + t, lambda t: t[:-1]]
+    rows = spark.createDataFrame([(f(owner), f(story), f(feedback)) for f in forms],
+                                 "o string, s string, f string")
+    got = rows.select(json_fields.owner_user_id(F.col("o")), json_fields.story_link(F.col("s")),
+                      json_fields.review_global_text(F.col("f"))).collect()
+    valid = (7, "http://a.example/", "{KEY= text}")
+    assert [tuple(r) for r in got] == [valid, valid] + [(None, None, None)] * 4

@@ -45,7 +45,7 @@ def test_amount_due_export_order_and_file(spark, request, folder, scratch):
 
 
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
-def test_approx_distinct_ads_within_five_percent(spark, request, folder):
+def test_distinct_ads_per_account_and_month(spark, request, folder):
     path = request.getfixturevalue(folder)
     got = {(r.ad_account_id, r.month): r for r in
            metrics.approx_distinct_ads_per_account(spark, path).collect()}
@@ -53,7 +53,7 @@ def test_approx_distinct_ads_within_five_percent(spark, request, folder):
     assert len(got) == len(exact) > 0
     for account, month, ads, spend in exact:
         r = got[(account, month)]
-        assert abs(r.ads - ads) <= 0.05 * ads
+        assert r.ads == ads
         assert float(r.spend) == pytest.approx(float(spend))
 
 

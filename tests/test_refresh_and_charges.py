@@ -79,7 +79,7 @@ def test_charge_lookups(spark):
     emails = spark.createDataFrame([("A@corp.example",), (None,)], "email string")
     assert [r.charge_id for r in charges.charges_by_email(ledger_df, emails).collect()] == ["ch_3"]
     first = charges.charge_by_payment_intent(ledger_df, ["pi_2", "pi_9"]).collect()
-    assert [(r.payment_intent, r.charge_id, r.status) for r in first] == [("pi_2", "ch_2", "Failed")]
+    assert [(r.payment_intent, r.charge_id, r.status) for r in first] == [("pi_2", "ch_3", "Succeeded")]
 
 
 def test_key_account_pivot_defaults_to_whole_history(spark, sf_dir):

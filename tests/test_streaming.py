@@ -71,8 +71,9 @@ def test_incremental_runs_rerun_and_interruption(spark, sf_dir, scratch):
     cut1, cut2 = lo + (hi - lo) / 3, lo + (hi - lo) * 2 / 3
     fact.run(*inputs, upto=cut1)
     # a run that writes its months but stops before committing
+    seen = sorted(map(tuple, fact.read().collect()))
     fact.run(*inputs, upto=cut2, commit=False)
-    assert fact.last_commit() <= cut1
+    assert fact.last_commit() <= cut1 and sorted(map(tuple, fact.read().collect())) == seen
     fact.run(*inputs, upto=cut2)
     fact.run(*inputs)
     before = sorted(map(tuple, fact.read().collect()))
@@ -81,6 +82,32 @@ def test_incremental_runs_rerun_and_interruption(spark, sf_dir, scratch):
     assert assert_same(fact.read(), spend_sql.SPEND_FACT_BUILD_SQL, duck(sf_dir)) > 0
 
 
+def test_days_after_the_report_date_are_kept_for_later_dates(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+
+    from spendlens.sources import schemas
+
+    data = [("act_1", "legacy", dt.datetime(2025, 6, d), Decimal(d), dt.datetime(2025, 6, 20, d % 24))
+            for d in (19, 20)]
+    empty = [spark.createDataFrame([], s) for s in
+             (schemas.AD_ACCOUNTS, schemas.BUSINESS_PROFILES, schemas.BUSINESS_USERS)]
+    fact = incremental.IncrementalSpendFact(spark, f"{scratch}/days")
+    fact.run(spark.createDataFrame(data, schemas.SPEND_DAILY), *empty)
+    assert [r.dt.day for r in fact.read("2025-06-20").collect()] == [19]
+    assert sorted(r.dt.day for r in fact.read("2025-06-21").collect()) == [19, 20]
+
+
+def test_folder_datasets_stream_from_a_uri(spark, sf_dir, scratch):
+    table = pq.read_table(f"{sf_dir}/spend_daily.parquet")
+    os.makedirs(f"{scratch}/in/spend_daily.parquet")
+    _write(table, f"{scratch}/in/spend_daily.parquet", 0)
+    out = f"{scratch}/out"
+    spend_stream.start_spend_stream(spark, f"file://{scratch}/in", out, f"{scratch}/ckpt").awaitTermination()
+    assert assert_same(spend_stream.read_spend_state(spark, out), spend_sql.SPEND_STREAM_MERGE_SQL,
+                       duck(sf_dir)) > 0
+
+
 def test_late_rows_only_raise_the_stored_spend(spark, scratch):
     import datetime as dt
     from decimal import Decimal
