@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendlens.plans.spend import spend_fact_from, usd_fact
 from spendlens.sources.catalog import Catalog
 
 LIST_A, LIST_B, LIST_C, OTHERS = "list_a", "list_b", "list_c", "Others"
@@ -80,11 +81,23 @@ def list_membership(list_a: DataFrame, list_b: DataFrame, list_c: DataFrame) ->
         F.min("buyer").alias("media_buyer"))
 
 
+def lists_of_table(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The id sets of a lists table. A list B id counts only with a media buyer
+    beside it; of several buyers the one in the earliest row is taken."""
+    a, c = (rows.select(F.col(name).alias("ad_account_id")).na.drop().distinct()
+            for name in (LIST_A, LIST_C))
+    b = (rows.filter("list_b is not null and media_buyer is not null")
+         .groupBy(F.col("list_b").alias("ad_account_id"))
+         .agg(F.min_by("media_buyer", "row_id").alias("media_buyer")))
+    return a, b, c
+
+
 def flag_spend_rows(fact: DataFrame, membership: DataFrame,
-                    list_b_from: _dt.date = LIST_B_FROM) -> DataFrame:
+                    list_b_from: _dt.date = LIST_B_FROM, keep: tuple[str, ...] = ()) -> DataFrame:
     """Tag fact rows: A, else B (only after ``list_b_from``), else C, else
-    'Others'; with list B's media buyer regardless of the date."""
-    joined = fact.select("ad_account_id", "dt").join(membership, "ad_account_id", "left")
+    'Others'; with list B's media buyer regardless of the date and the fact
+    columns named in ``keep``."""
+    joined = fact.select("ad_account_id", "dt", *keep).join(membership, "ad_account_id", "left")
     true = F.lit(True)
     flag = (F.when(F.col("in_a") == true, F.lit(LIST_A))
             .when((F.col("in_b") == true) & (F.col("dt") > F.lit(list_b_from)), F.lit(LIST_B))
@@ -92,7 +105,19 @@ def flag_spend_rows(fact: DataFrame, membership: DataFrame,
             .otherwise(F.lit(OTHERS)))
     buyer = F.when(F.col("in_b") == true, F.coalesce(F.col("media_buyer"), F.lit(NO_BUYER))) \
         .otherwise(F.lit(NO_BUYER))
-    return joined.select("ad_account_id", "dt", flag.alias("flag"), buyer.alias("media_buyer"))
+    return joined.select("ad_account_id", "dt", flag.alias("flag"), buyer.alias("media_buyer"),
+                         *keep)
+
+
+def key_customer_monthly_spend(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Dollar spend and accounts per key-customer list, media buyer and month."""
+    cat = Catalog(spark, data_dir)
+    rows = flag_spend_rows(usd_fact(spend_fact_from(cat, as_of), cat.fx_rates),
+                           list_membership(*lists_of_table(cat.customer_lists)), keep=("usd",))
+    return (rows.groupBy(F.col("flag").alias("customer_list"), "media_buyer",
+                         F.trunc("dt", "month").alias("month"))
+            .agg(F.sum("usd").alias("usd_spend"),
+                 F.count_distinct("ad_account_id").alias("accounts")))
 
 
 def flag_accounts(accounts: DataFrame, membership: DataFrame) -> DataFrame:

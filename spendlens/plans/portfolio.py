@@ -9,9 +9,7 @@ Design notes for large facts:
   unpivoting the one aggregated row with ``inline``; no join, no driver loop.
 * Calendar roll-ups first reduce the fact to one row per day (bounded by the
   number of days, not by the data volume) and only then fan out to grains.
-* Top-n lists use take-ordered plans; the n winners (a bounded set) are the
-  only side ever broadcast: they filter the status table down to at most n
-  rows, which is then broadcast back to attach the status.
+* Top-n lists use take-ordered plans, and attributes join the n winners.
 """
 
 from __future__ import annotations
@@ -28,9 +26,10 @@ from spendlens.functions.text import remove_phrases
 from spendlens.operators.matrix import pivot_buckets
 from spendlens.operators.measures import count_if, pct_change, sum_if
 from spendlens.operators.ranking import keep_first, top_n, top_n_per_group
-from spendlens.plans.accounts import account_attributes
 from spendlens.plans.spend import fact_core, in_range, spend_fact_from, usd_fact
-from spendlens.plans.status import ACTIVE, build_transitions
+from spendlens.plans.status import ACTIVE, account_transitions
+from spendlens.session import work_folder
+from spendlens.sources import sinks
 from spendlens.sources.catalog import Catalog
 
 DEFAULT_PHRASES = ("manager Ad Account", "manager ad account")
@@ -92,8 +91,8 @@ def key_account_matrix(fact: DataFrame, transitions: DataFrame, grain: str,
     if euids is not None:
         rows = rows.filter(F.col("euid").isin([int(e) for e in euids]))
     start = bucket_start(F.col("dt"), grain)
-    per_bucket = rows.groupBy("euid", "ad_account_id", start.alias("bucket_start")).agg(
-        F.max("ad_account_name").alias("ad_account_name"),
+    per_bucket = rows.groupBy("euid", "ad_account_id", "ad_account_name",
+                              start.alias("bucket_start")).agg(
         F.sum("spend").alias("spend"),
         sum_if(F.col("dt") == F.lit(a.yesterday), F.col("spend")).alias("b_yesterday"),
         sum_if(F.trunc("dt", "month") == F.lit(a.month_start), F.col("spend")).alias("b_month"))
@@ -112,16 +111,14 @@ def key_account_matrix(fact: DataFrame, transitions: DataFrame, grain: str,
 
 
 def key_account_pivot(matrix: DataFrame, grain: str = "Month", months: int | None = None,
-                      as_of=None) -> DataFrame:
+                      as_of=None, first_day=None) -> DataFrame:
     """Wide form of :func:`key_account_matrix`: one row per owner and account
     with its status and totals, one column per bucket up to yesterday, newest
     first, and a row total. ``months`` limits the columns to the last
-    calendar months; by default they cover the whole history (its first day
-    is one scalar aggregate, so the column list is known before pivoting)."""
+    calendar months; by default they start with ``first_day``."""
     a = AsOf.of(as_of)
     if months is None:
-        first = matrix.agg(F.min("bucket_start").alias("lo")).first()["lo"]
-        lo = first or a.yesterday
+        lo = first_day or a.yesterday
     else:
         lo = add_months(a.yesterday.replace(day=1), -(months - 1))
     keys = ["euid", "ad_account_id", "ad_account_name", "status", "spend_yesterday",
@@ -183,9 +180,8 @@ def top_accounts(fact_usd: DataFrame, transitions: DataFrame, frame: str, n: int
     per_account = rows.groupBy("ad_account_id").agg(
         F.sum("usd").alias("usd_spend"), F.max_by(attrs, F.col("dt")).alias("a"))
     best = top_n(per_account, n, [F.col("usd_spend").desc(), F.col("ad_account_id").asc()])
-    status = (transitions.select("ad_account_id", F.col("flag").alias("t_flag"))
-              .join(F.broadcast(best.select("ad_account_id")), "ad_account_id", "left_semi"))
-    return (best.join(F.broadcast(status), "ad_account_id", "left")
+    status = transitions.select("ad_account_id", F.col("flag").alias("t_flag"))
+    return (best.join(status, "ad_account_id", "left")
             .select("rank", "ad_account_id", F.col("a.ad_account_name").alias("ad_account_name"),
                     F.col("a.euid").alias("euid"), F.col("a.business_name").alias("business_name"),
                     F.col("a.currency_code").alias("currency_code"), "usd_spend",
@@ -319,9 +315,11 @@ def monthly_average_per_account(fact_usd: DataFrame) -> DataFrame:
                .agg(F.sum("usd").alias("spend"),
                     F.count_distinct("ad_account_id").alias("active"))
                .withColumn("avg_per_account", F.col("spend") / F.col("active")))
-    prev = monthly.select(F.add_months("month", 1).alias("month"),
-                          F.col("avg_per_account").alias("prev_avg"))
-    return (monthly.join(prev, "month", "left")
+    # one row for each month, so the window needs no partitions
+    before = F.lag(F.struct("month", "avg_per_account")).over(Window.orderBy("month"))
+    prev = F.when(F.col("before.month") == F.add_months("month", -1),
+                  F.col("before.avg_per_account"))
+    return (monthly.withColumn("before", before).withColumn("prev_avg", prev)
             .select("month", "spend", "active", "avg_per_account",
                     pct_change(F.col("avg_per_account"), F.col("prev_avg")).alias("change_pct")))
 
@@ -373,9 +371,9 @@ def period_summary(fact: DataFrame, side: str = "INR", as_of=None) -> DataFrame:
         "d14": dt >= F.lit(a.days_ago(14)),
         "d30": dt >= F.lit(a.days_ago(30)),
     }
-    groups = rows.groupBy(*SUMMARY_KEYS).agg(
+    groups = sinks.stored(rows.groupBy(*SUMMARY_KEYS).agg(
         F.max("dt").alias("latest_dt"),
-        *[sum_if(cond, s).cast(dec).alias(p) for p, cond in periods.items()])
+        *[sum_if(cond, s).cast(dec).alias(p) for p, cond in periods.items()]), "period_groups")
     # the portfolio totals are one row: attach it to every group with a
     # broadcast join on a constant key
     grand = groups.agg(*[F.sum(p).alias(f"grand_{p}") for p in SHARE_PERIODS]) \
@@ -391,6 +389,45 @@ def period_summary(fact: DataFrame, side: str = "INR", as_of=None) -> DataFrame:
     return out.select(*SUMMARY_KEYS, "latest_dt", *periods.keys(), *shares)
 
 
+BOOKS = ("INR", "other")
+
+
+def book_matrix(fact_usd: DataFrame, grain: str = "Year", lo=None, hi=None,
+                as_of=None) -> DataFrame:
+    """Spend per account and time bucket within lo..hi, rupees in the INR book
+    and dollars in the other, beside the account's current month."""
+    a = AsOf.of(as_of)
+    inr, dt = is_inr(F.col("currency_code")), F.col("dt")
+    amount = F.when(inr, F.col("spend").cast("double")).otherwise(F.col("usd"))
+    start = bucket_start(dt, grain)
+    label = F.date_format("bucket_start", "MMM yy") if grain == "Month" \
+        else bucket_label(F.col("bucket_start"), grain)
+    asked, current = in_range(dt, lo, hi), F.trunc(dt, "month") == F.lit(a.month_start)
+    keys = ["book", "euid", "ad_account_id", "ad_account_name", "currency_code", "bucket_start"]
+    cells = (fact_usd.filter(asked | current)
+             .withColumn("book", F.when(inr, BOOKS[0]).otherwise(BOOKS[1]))
+             .withColumn("bucket_start", start).groupBy(*keys)
+             .agg(F.max(asked).alias("asked"), F.sum(F.when(asked, amount)).alias("spend"),
+                  F.sum(F.when(current, amount)).alias("in_month")))
+    account = Window.partitionBy("ad_account_id")
+    month = F.coalesce(F.sum("in_month").over(account), F.lit(0.0))
+    return (cells.withColumn("current_month", month).filter("asked")
+            .select(*keys, label.alias("bucket"), "spend", "current_month"))
+
+
+def wide_book(matrix: DataFrame, book: str, grain: str) -> DataFrame:
+    """One book of :func:`book_matrix` with a column for each bucket, newest
+    first; in the dollar book the current month stands before them."""
+    rows = matrix.filter(F.col("book") == book)
+    lo, hi = rows.agg(F.min("bucket_start"), F.max("bucket_start")).first()
+    keys = ["euid", "ad_account_id", "ad_account_name", "currency_code"]
+    if book != BOOKS[0]:
+        keys.append("current_month")
+    if lo is None:
+        return rows.select(*keys)
+    return pivot_buckets(rows, keys, "spend", grain, lo, hi, total=None)
+
+
 def owner_statement(fact_usd: DataFrame) -> DataFrame:
     """Per business owner, month and book: the amount (rupees for the INR
     book, US dollars for the other), spending accounts and spending days."""
@@ -450,11 +487,6 @@ def _core(spark, data_dir, as_of) -> DataFrame:
     return fact_core(Catalog(spark, data_dir).spend_daily, as_of)
 
 
-def _transitions(cat: Catalog) -> DataFrame:
-    attrs = account_attributes(cat.ad_accounts, cat.business_profiles, cat.business_users)
-    return build_transitions(cat.account_status_log, attrs)
-
-
 def spend_bucket_labels(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Fact spend per bucket at every grain, with label and start date."""
     return spend_by_bucket_all_grains(_core(spark, data_dir, as_of))
@@ -471,7 +503,7 @@ def key_account_spend_matrix(spark: SparkSession, data_dir: str, grain: str = "M
     """Bucketed spend of key owners' accounts with status and totals
     (all owners when ``euids`` is not given)."""
     cat, fact = _fact(spark, data_dir, as_of)
-    return key_account_matrix(fact, _transitions(cat), grain, euids, as_of)
+    return key_account_matrix(fact, account_transitions(cat.account_status_log), grain, euids, as_of)
 
 
 def key_account_spend_pivot(spark: SparkSession, data_dir: str, grain: str = "Month",
@@ -481,8 +513,23 @@ def key_account_spend_pivot(spark: SparkSession, data_dir: str, grain: str = "Mo
     the whole history or the last ``months`` (all owners when ``euids`` is not
     given)."""
     cat, fact = _fact(spark, data_dir, as_of)
-    matrix = key_account_matrix(fact, _transitions(cat), grain, euids, as_of)
-    return key_account_pivot(matrix, grain, months, as_of)
+    matrix = key_account_matrix(fact, account_transitions(cat.account_status_log), grain, euids, as_of)
+    first = None if months else fact_core(cat.spend_daily, as_of).agg(F.min("dt")).first()[0]
+    return key_account_pivot(matrix, grain, months, as_of, first)
+
+
+def book_spend_matrix(spark: SparkSession, data_dir: str, grain: str = "Year", lo=None, hi=None,
+                      as_of=None, out: str | None = None) -> DataFrame:
+    """Spend of every account of both books per time bucket in lo..hi, also
+    written as one wide table for each book under ``out`` (by default a new
+    folder under the session's checkpoint folder)."""
+    cat, fact = _fact(spark, data_dir, as_of)
+    matrix = sinks.stored(book_matrix(usd_fact(fact, cat.fx_rates), grain, lo, hi, as_of),
+                          "book_matrix")
+    path = out or work_folder(spark, "book_spend_matrix")
+    for book in BOOKS:
+        sinks.write_table(wide_book(matrix, book, grain), f"{path}/{book}")
+    return matrix
 
 
 def time_frame_bounds(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -494,7 +541,7 @@ def top_accounts_in_time_frame(spark: SparkSession, data_dir: str, frame: str =
                                n: int = 10, lo=None, hi=None, as_of=None) -> DataFrame:
     """Top n accounts by dollar spend in a named time frame."""
     cat, fact = _fact(spark, data_dir, as_of)
-    return top_accounts(usd_fact(fact, cat.fx_rates), _transitions(cat), frame, n, as_of, lo, hi)
+    return top_accounts(usd_fact(fact, cat.fx_rates), account_transitions(cat.account_status_log), frame, n, as_of, lo, hi)
 
 
 def inr_portfolio_overview(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -269,3 +269,13 @@ SELECT euid, CAST(date_trunc('month', dt) AS DATE) AS month,
        sum(CASE WHEN currency_code = 'INR' THEN CAST(spend AS DOUBLE) ELSE usd END) AS amount,
        count(DISTINCT ad_account_id) AS accounts, count(DISTINCT dt) AS days
 FROM fu WHERE euid IS NOT NULL GROUP BY 1, 2, 3""")
+
+BOOK_SPEND_MATRIX_SQL = compose(SPEND_FACT, select="""
+SELECT CASE WHEN currency_code = 'INR' THEN 'INR' ELSE 'other' END AS book, euid, ad_account_id,
+       ad_account_name, currency_code, CAST(date_trunc('year', dt) AS DATE) AS bucket_start,
+       strftime(date_trunc('year', dt), '%Y') AS bucket, sum(amount) AS spend,
+       coalesce(sum(sum(amount) FILTER (WHERE dt >= DATE '2025-06-01'))
+                OVER (PARTITION BY ad_account_id), 0) AS current_month
+FROM (SELECT *, CASE WHEN currency_code = 'INR' THEN CAST(spend AS DOUBLE) ELSE usd END AS amount
+      FROM fu)
+GROUP BY 1, 2, 3, 4, 5, 6, 7""")

@@ -14,9 +14,9 @@ for the same day overwrites the same folders with the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,31 +29,25 @@ from spendlens.sources import sinks
 from spendlens.sources.catalog import Catalog
 
 
-class Reports(dict):
-    """Report name -> builder; ``shared`` lists persisted intermediates that
-    several reports read (campaign rows, latest reviews), to release after."""
-
-    shared: list[DataFrame]
-
-
 def report_builders(cat: Catalog, fact: DataFrame, transitions: DataFrame,
-                    as_of, delivery: DataFrame) -> Reports:
+                    as_of, delivery: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """Every daily report as a function of the stored fact, transitions and
-    distinct delivery rows."""
+    distinct delivery rows. Latest reviews and campaign spend, which several
+    reports read, are stored first."""
     fx = cat.fx_rates
     fu = usd_fact(fact, fx)
     directory = build_account_directory(cat.ad_accounts, cat.business_profiles,
                                         cat.business_users)
     analysis = status.account_status_directory(directory, transitions)
-    latest = review.latest_reviews(cat.ad_reviews).persist(StorageLevel.MEMORY_AND_DISK)
+    latest = sinks.stored(review.latest_reviews(cat.ad_reviews), "latest_reviews")
     owners = review.global_owner(cat.ad_accounts, cat.business_profiles, cat.business_users)
     campaigns = campaign.platform_campaigns(cat.ad_objects, cat.business_profiles,
                                             cat.business_users, as_of)
-    report = campaign.campaign_spend_rows(delivery, campaigns, as_of,
-                                          campaign.platform_campaign_ids(cat.ad_objects),
-                                          rows_distinct=True
-                                          ).persist(StorageLevel.MEMORY_AND_DISK)
-    reports = Reports({
+    report = sinks.stored(campaign.campaign_spend_rows(
+        delivery, campaigns, as_of, campaign.platform_campaign_ids(cat.ad_objects),
+        rows_distinct=True), "campaign_spend")
+    matrix = portfolio.key_account_matrix(fact, transitions, "Month", None, as_of)
+    return {
         "usd_convert": lambda: fu.select("ad_account_id", "dt", "currency_code", "spend",
                                          "factor", "usd"),
         "distinct_currencies": lambda: currencies_needing_rate(fact, fx),
@@ -63,8 +57,7 @@ def report_builders(cat: Catalog, fact: DataFrame, transitions: DataFrame,
             analysis.filter(F.col("euid").isNotNull()), ["euid"]),
         "spend_bucket_labels": lambda: portfolio.spend_by_bucket_all_grains(fact),
         "euid_bucket_spend": lambda: portfolio.owner_bucket_spend(fact, "Month"),
-        "key_account_spend_matrix": lambda: portfolio.key_account_matrix(
-            fact, transitions, "Month", None, as_of),
+        "key_account_spend_matrix": lambda: matrix,
         "time_frame_bounds": lambda: portfolio.frame_row_counts(fact, as_of),
         "top_accounts_in_time_frame": lambda: portfolio.top_accounts(
             fu, transitions, "last_30_days", 10, as_of),
@@ -101,19 +94,19 @@ def report_builders(cat: Catalog, fact: DataFrame, transitions: DataFrame,
         "account_directory": lambda: directory,
         "created_accounts_monthly": lambda: status.created_accounts_monthly(cat.spark, cat.root),
         "latest_status_per_account": lambda: status.latest_status_per_account(cat.spark, cat.root),
-        "review_latest": lambda: review.review_latest(cat.spark, cat.root),
-        "key_account_spend_pivot": lambda: portfolio.key_account_spend_pivot(
-            cat.spark, cat.root, as_of=as_of),
-        "campaign_spend_by_bucket": lambda: campaign.campaign_spend_by_bucket(
-            cat.spark, cat.root, as_of=as_of),
+        "review_latest": lambda: latest,
+        "key_account_spend_pivot": lambda: portfolio.key_account_pivot(
+            matrix, as_of=as_of, first_day=fact.agg(F.min("dt")).first()[0]),
+        "book_spend_matrix": lambda: portfolio.book_matrix(fu, as_of=as_of),
+        "account_downtime_history": lambda: status.downtimes(cat.account_status_log),
+        "campaign_spend_by_bucket": lambda: campaign.campaign_buckets(
+            campaign.report_usd(report, fx)),
         "wallet_order_account_match": lambda: ledger.wallet_order_account_match(cat.spark, cat.root),
         "subscription_status_counts": lambda: ledger.subscription_status_counts(cat.spark, cat.root),
         "payment_ledger_us": lambda: ledger.payment_ledger_us(cat.spark, cat.root),
         "ad_account_daily_from_metrics": lambda: metrics.account_daily(delivery,
                                                                        rows_distinct=True),
-    })
-    reports.shared = [latest, report]
-    return reports
+    }
 
 
 def refresh(spark: SparkSession, data_dir: str, out: str, as_of=None,
@@ -166,8 +159,6 @@ def refresh(spark: SparkSession, data_dir: str, out: str, as_of=None,
     workers = parallel_reports or max(1, min(8, spark.sparkContext.defaultParallelism))
     with ThreadPoolExecutor(max_workers=workers) as pool:
         written += list(pool.map(write, builders))
-    for shared in builders.shared:
-        shared.unpersist()
     ledger.export_amounts_due(cat.ad_accounts, f"{out}/amount_due_export")
     written.append(("amount_due_export", f"{out}/amount_due_export"))
     summaries = []

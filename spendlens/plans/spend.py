@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.clock import AsOf, to_date
 from spendlens.functions.money import USD, fx_factors, with_usd
 from spendlens.operators.ranking import keep_first
-from spendlens.plans.accounts import LEGACY, account_attributes
+from spendlens.plans.accounts import GLOBAL, LEGACY, account_attributes
 from spendlens.session import work_folder
 from spendlens.sources import sinks
 from spendlens.sources.catalog import Catalog
@@ -45,11 +45,14 @@ def merge_daily_spend(spend_daily: DataFrame) -> DataFrame:
     ``n_sources`` is the number of stores that reported a non-null amount.
     Pairs with only null amounts have no row.
     """
+    def reported(store: str):
+        return F.max(F.col("source") == store).cast("int")
+
     return (spend_daily
             .filter(F.col("spend").isNotNull())
             .groupBy("ad_account_id", F.to_date("date_start").alias("dt"))
             .agg(F.max("spend").alias("spend"),
-                 F.size(F.collect_set("source")).cast("int").alias("n_sources")))
+                 (reported(LEGACY) + reported(GLOBAL)).alias("n_sources")))
 
 
 @dataclass
@@ -248,6 +251,7 @@ def raw_spend_dump(spark: SparkSession, data_dir: str, lo=None, hi=None,
     """Fact rows of an inclusive date range (whole history by default),
     written as header CSV files under ``out_dir`` (by default a new folder
     under the session's checkpoint folder) and returned."""
-    rows = fact_range(spend_fact_from(Catalog(spark, data_dir), as_of), lo, hi)
+    rows = sinks.stored(fact_range(spend_fact_from(Catalog(spark, data_dir), as_of), lo, hi),
+                        "raw_spend_rows")
     sinks.write_csv(rows, out_dir or work_folder(spark, "raw_spend_dump"))
     return rows

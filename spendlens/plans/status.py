@@ -11,7 +11,7 @@ shuffle than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.clock import AsOf
@@ -92,10 +92,36 @@ def with_account_attributes(transitions: DataFrame, attrs: DataFrame) -> DataFra
     return transitions.join(a, "ad_account_id", "left").select(*TRANSITION_COLUMNS)
 
 
-def build_transitions(log: DataFrame, attrs: DataFrame) -> DataFrame:
+def account_transitions(log: DataFrame) -> DataFrame:
     """One row per account whose newest event disables or reactivates it."""
-    return with_account_attributes(
-        classify_transitions(transition_state(newest_events(log, 2))), attrs)
+    return classify_transitions(transition_state(newest_events(log, 2)))
+
+
+def build_transitions(log: DataFrame, attrs: DataFrame) -> DataFrame:
+    """:func:`account_transitions` with the accounts' attributes."""
+    return with_account_attributes(account_transitions(log), attrs)
+
+
+def downtimes(log: DataFrame) -> DataFrame:
+    """Every period in which an account was out of service.
+
+    A period begins with the first event that is not active and ends with the
+    next active one; ``down_to`` and ``down_days`` are null while it lasts.
+    Only events that change the state are kept before a period is matched with
+    its end.
+    """
+    order = Window.partitionBy("ad_account_id").orderBy("created_at", "id")
+    turns = (log.withColumn("down", F.col("account_status") != ACTIVE_STATUS)
+             .withColumn("was_down", F.lag("down", 1, False).over(order))
+             .filter(F.col("down") != F.col("was_down"))
+             .withColumn("ended_at", F.lead("created_at").over(order)))
+    length = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("ended_at"))
+    return turns.filter("down").select(
+        F.col("id").alias("event_id"), "ad_account_id",
+        local_time(F.col("created_at")).alias("down_from"),
+        local_time(F.col("ended_at")).alias("down_to"),
+        (length / F.lit(86_400_000_000.0)).alias("down_days"),
+        codes.disable_reason_label(F.col("disable_reason")).alias("disable_reason"))
 
 
 def latest_status(log: DataFrame) -> DataFrame:
@@ -194,18 +220,20 @@ def onboarding_flag(created_at: Column, as_of=None) -> Column:
 
 # --- jobs over a table folder ------------------------------------------------
 
-def _transitions(cat: Catalog) -> DataFrame:
-    attrs = account_attributes(cat.ad_accounts, cat.business_profiles, cat.business_users)
-    return build_transitions(cat.account_status_log, attrs)
-
-
 def _directory(cat: Catalog) -> DataFrame:
     return build_account_directory(cat.ad_accounts, cat.business_profiles, cat.business_users)
 
 
 def account_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose newest status event disables or reactivates them."""
-    return _transitions(Catalog(spark, data_dir))
+    cat = Catalog(spark, data_dir)
+    attrs = account_attributes(cat.ad_accounts, cat.business_profiles, cat.business_users)
+    return build_transitions(cat.account_status_log, attrs)
+
+
+def account_downtime_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's periods out of service with their length and reason."""
+    return downtimes(Catalog(spark, data_dir).account_status_log)
 
 
 def disable_reason_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,21 +248,24 @@ def latest_status_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_event_counts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Disabled / reactivated counts for today, yesterday and two months."""
-    return transition_counts(_transitions(Catalog(spark, data_dir)), as_of)
+    return transition_counts(
+        account_transitions(Catalog(spark, data_dir).account_status_log), as_of)
 
 
 def disabled_account_analysis(spark: SparkSession, data_dir: str, lo=None, hi=None,
                               as_of=None) -> DataFrame:
     """Directory with current status, disable details and spend in lo..hi."""
     cat = Catalog(spark, data_dir)
-    rows = account_status_directory(_directory(cat), _transitions(cat))
+    rows = account_status_directory(_directory(cat),
+                                    account_transitions(cat.account_status_log))
     return with_range_spend(rows, spend_fact_from(cat, as_of), lo, hi)
 
 
 def status_flag_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per owner, directory rows in each status with a total."""
     cat = Catalog(spark, data_dir)
-    rows = account_status_directory(_directory(cat), _transitions(cat))
+    rows = account_status_directory(_directory(cat),
+                                    account_transitions(cat.account_status_log))
     return flag_counts(rows.filter(F.col("euid").isNotNull()), ["euid"])
 
 
@@ -244,7 +275,8 @@ def created_accounts_monthly(spark: SparkSession, data_dir: str, book: str = "al
     ``book``: 'all', 'INR' (currency 'INR') or 'other' (everything else).
     """
     cat = Catalog(spark, data_dir)
-    rows = account_status_directory(_directory(cat), _transitions(cat))
+    rows = account_status_directory(_directory(cat),
+                                    account_transitions(cat.account_status_log))
     is_inr = F.col("currency") == F.lit("INR")
     if book == "INR":
         rows = rows.filter(is_inr)

@@ -102,3 +102,18 @@ SELECT id, created_at,
             ELSE 'Onboarded >30d ago' END AS user_flag
 FROM business_users
 """
+
+ACCOUNT_DOWNTIME_HISTORY_SQL = f"""
+WITH e AS (
+  SELECT *, lag(account_status) OVER (PARTITION BY ad_account_id ORDER BY created_at, id) AS before,
+         min(CASE WHEN account_status = 1 THEN created_at END) OVER (
+           PARTITION BY ad_account_id ORDER BY created_at, id
+           ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS up
+  FROM account_status_log
+)
+SELECT id AS event_id, ad_account_id, created_at + INTERVAL 330 MINUTE AS down_from,
+       up + INTERVAL 330 MINUTE AS down_to,
+       date_diff('microsecond', created_at, up) / 86400000000.0 AS down_days,
+       {_label('disable_reason')} AS disable_reason
+FROM e WHERE account_status <> 1 AND (before IS NULL OR before = 1)
+"""

@@ -103,6 +103,11 @@ BALANCE_TRANSACTIONS = _struct(("id", _S), ("fee", _L), ("currency", _S))
 # The supplied list of ad accounts, in the order of the sheet.
 ACCOUNT_LIST = _struct(("row_id", _L), ("ad_account_id", _S))
 
+# The hand-kept key-customer lists, one per column; a media buyer belongs to the
+# list B id beside it.
+CUSTOMER_LISTS = _struct(("row_id", _L), ("list_a", _S), ("list_b", _S), ("media_buyer", _S),
+                         ("list_c", _S))
+
 TABLES: dict[str, T.StructType] = {
     "spend_daily": SPEND_DAILY,
     "ad_accounts": AD_ACCOUNTS,
@@ -119,4 +124,5 @@ TABLES: dict[str, T.StructType] = {
     "charges": CHARGES,
     "balance_transactions": BALANCE_TRANSACTIONS,
     "account_list": ACCOUNT_LIST,
+    "customer_lists": CUSTOMER_LISTS,
 }

@@ -12,6 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlens.session import work_folder
+
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Write ``df`` as header CSV under ``path`` (overwrite).
@@ -49,6 +51,13 @@ def write_table(df: DataFrame, path: str) -> str:
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the session's checkpoint folder and read it back, for
+    plans that need the same rows more than once."""
+    path = write_table(df, work_folder(df.sparkSession, name))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class UpsertTable:
     """A keyed table maintained by upserts, without a transactional table format.
 

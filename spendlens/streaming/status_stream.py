@@ -39,6 +39,9 @@ STATE_SCHEMA = ("n_us long, n_id long, n_status int, n_reason int, "
 OUTPUT_SCHEMA = ("ad_account_id string, n_us long, n_status int, n_reason int, "
                  "p_us long, p_status int, p_count long")
 
+# Rows that the map-side combiner gathers before it first reduces them.
+REDUCE_FROM = 50_000
+
 _EPOCH = "1970-01-01 00:00:00"
 
 
@@ -82,16 +85,23 @@ EVENT_SCHEMA = ("ad_account_id string, ts_us long, id long, account_status int,
 def newest_two_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Map-side combiner: each account's two newest events of one input
     partition. Only these cross the shuffle to the stateful step, so an
-    account that floods the webhook does not flood one task."""
-    kept = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        rows = pdf if kept is None else pd.concat([kept, pdf], ignore_index=True)
-        kept = (rows.sort_values(["ts_us", "id"], ascending=False)
+    account that floods the webhook does not flood one task. The rows held are
+    reduced each time their number has doubled."""
+    def newest(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        return (pd.concat(parts, ignore_index=True)
+                .sort_values(["ts_us", "id"], ascending=False)
                 .groupby("ad_account_id", sort=False).head(2))
-    if kept is not None:
-        yield kept
+
+    parts, held, full = [], 0, REDUCE_FROM
+    for pdf in batches:
+        parts.append(pdf)
+        held += len(pdf)
+        if held >= full:
+            parts = [newest(parts)]
+            held = len(parts[0])
+            full = max(REDUCE_FROM, 2 * held)
+    if held:
+        yield newest(parts)
 
 
 def _from_micros(c: str):

@@ -12,7 +12,8 @@ import duckdb
 
 TABLES = ("spend_daily", "ad_accounts", "business_profiles", "business_users",
           "account_status_log", "ad_reviews", "ad_creatives", "ad_objects",
-          "wallet_orders", "subscriptions", "fx_rates", "ad_metrics")
+          "wallet_orders", "subscriptions", "fx_rates", "ad_metrics", "customer_lists",
+          "charges", "balance_transactions")
 
 
 def data_root() -> str:

@@ -1,6 +1,6 @@
 import pytest
 
-from spendlens.plans import portfolio, portfolio_sql
+from spendlens.plans import lists, lists_sql, portfolio, portfolio_sql
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -20,6 +20,8 @@ CASES = [
     (portfolio.tail_mean_spend, portfolio_sql.TAIL_MEAN_SPEND_SQL),
     (portfolio.first_last_active_day, portfolio_sql.FIRST_LAST_ACTIVE_DAY_SQL),
     (portfolio.key_account_spend_pivot, portfolio_sql.KEY_ACCOUNT_SPEND_PIVOT_SQL),
+    (portfolio.book_spend_matrix, portfolio_sql.BOOK_SPEND_MATRIX_SQL),
+    (lists.key_customer_monthly_spend, lists_sql.KEY_CUSTOMER_MONTHLY_SPEND_SQL),
     (portfolio.owner_monthly_statement, portfolio_sql.OWNER_MONTHLY_STATEMENT_SQL),
 ]
 
