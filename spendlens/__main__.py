@@ -29,8 +29,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--continuous", action="store_true", help="streams: keep running")
     parser.add_argument("--fact-root", default=None,
                         help="refresh: spend fact table kept across days")
-    parser.add_argument("--rebuild-months", type=int, default=None,
-                        help="refresh: rebuild only this many recent months of the fact")
+    parser.add_argument("--changed-since", default=None,
+                        help="refresh: day of the last run; only months with newer rows are rebuilt")
     parser.add_argument("--delivery-table", default=None,
                         help="refresh: clean delivery table kept by 'ingest --merge' loads")
     parser.add_argument("--merge", action="store_true",
@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "refresh":
         from spendlens.plans.refresh import refresh
         refresh(spark, args.data, args.out, args.as_of, fact_root=args.fact_root,
-                rebuild_months=args.rebuild_months,
+                changed_since=args.changed_since,
                 delivery_table=args.delivery_table).show(100, truncate=False)
     elif args.job == "ingest":
         from spendlens.plans.metrics import ingest_delivery

@@ -79,6 +79,15 @@ def charge_by_payment_intent(ledger: DataFrame,
         "payment_intent", *(f"c.{c}" for c in ledger.columns if c != "payment_intent"))
 
 
+def charge_ledger_lookup(spark: SparkSession, data_dir: str,
+                         emails: Iterable[str] | None = None) -> DataFrame:
+    """Succeeded charges billed to the given e-mails (default: those of every
+    business user), with amount and fee."""
+    cat = Catalog(spark, data_dir)
+    wanted = cat.business_users.select("email") if emails is None else emails
+    return charges_by_email(charge_ledger(cat.charges, cat.balance_transactions), wanted)
+
+
 def payment_intent_lookup(spark: SparkSession, data_dir: str,
                           payment_intents: Iterable[str] | None = None) -> DataFrame:
     """Amount, fee and payer of the charge behind each payment intent."""

@@ -20,7 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.functions.clock import AsOf, add_months
+from spendlens.functions.clock import AsOf
 from spendlens.plans import campaign, creative, ledger, metrics, portfolio, review, status
 from spendlens.plans.accounts import account_attributes, build_account_directory
 from spendlens.plans.spend import currencies_needing_rate, store_spend_fact, usd_fact
@@ -111,15 +111,14 @@ def report_builders(cat: Catalog, fact: DataFrame, transitions: DataFrame,
 
 def refresh(spark: SparkSession, data_dir: str, out: str, as_of=None,
             parallel_reports: int | None = None, fact_root: str | None = None,
-            rebuild_months: int | None = None,
+            changed_since=None,
             delivery_table: str | None = None) -> DataFrame:
     """Rebuild the fact and transitions for ``as_of`` and write all reports
     under ``out``; returns (report, path, rows).
 
     The fact is stored under ``fact_root`` (default ``<out>/spend_fact``).
-    Point it at a table kept across days and pass ``rebuild_months`` to
-    rebuild only the last months (late spend lands within them): older
-    months are neither read from the spend feed nor rewritten.
+    Point it at a table kept across days and pass the day of the last run as
+    ``changed_since`` to rebuild only the months that got rows since then.
 
     ``delivery_table`` names a clean delivery table kept up to date by
     per-export loads (:func:`spendlens.plans.metrics.ingest_delivery` with
@@ -134,8 +133,7 @@ def refresh(spark: SparkSession, data_dir: str, out: str, as_of=None,
     a = AsOf.of(as_of)
     cat = Catalog(spark, data_dir)
     fact_root = fact_root or f"{out}/spend_fact"
-    since = add_months(a.month_start, -(rebuild_months - 1)) if rebuild_months else None
-    fact = store_spend_fact(spark, data_dir, fact_root, a.today, since=since)
+    fact = store_spend_fact(spark, data_dir, fact_root, a.today, since=changed_since)
     attrs = account_attributes(cat.ad_accounts, cat.business_profiles, cat.business_users)
     sinks.write_table(status.build_transitions(cat.account_status_log, attrs),
                       f"{out}/account_status_transitions")

@@ -187,25 +187,26 @@ def store_spend_fact(spark: SparkSession, data_dir: str, out: str, as_of=None,
     of dt (only the months built are replaced) and the rejected input rows
     beside it. Returns the stored fact (all months).
 
-    ``months`` limits the rebuild to those 'yyyy-MM' months; ``since`` to days
-    from that date on (whole months are rebuilt: it is moved back to the
-    first of its month). With ``since`` the spend scan itself is filtered on
-    ``date_start``, so a daily run that rebuilds the last few months (late
-    rows arrive within them) reads only those rows, not the whole history.
+    ``months`` limits the rebuild to those 'yyyy-MM' months; ``since``, the day
+    of the last run, to the months that hold rows which arrived or are dated
+    from that day on, however old the months are.
     """
     cat = Catalog(spark, data_dir)
     spend_rows = cat.spend_daily
     if since is not None:
-        start = to_date(since).replace(day=1)
-        spend_rows = spend_rows.filter(
-            F.col("date_start") >= F.lit(start.isoformat()).cast("timestamp_ntz"))
+        start = F.lit(to_date(since).isoformat()).cast("timestamp_ntz")
+        month = F.date_format("date_start", "yyyy-MM")
+        changed = spend_rows.filter((F.col("synced_at") >= start) | (F.col("date_start") >= start))
+        touched = [r[0] for r in changed.select(month).distinct().collect()]
+        first = F.lit(f"{min(touched, default='9999-12')}-01").cast("timestamp_ntz")
+        spend_rows = spend_rows.filter((F.col("date_start") >= first) & month.isin(touched))
     built = build_spend_fact(spend_rows, cat.ad_accounts, cat.business_profiles,
                              cat.business_users, as_of)
     fact = built.fact
     if months:
         fact = fact.filter(F.date_format("dt", "yyyy-MM").isin(list(months)))
     write_fact(fact, f"{out}/fact")
-    sinks.write_table(built.rejected, f"{out}/rejected")
+    sinks.write_table(cat.spend_daily.filter(~_valid_id()), f"{out}/rejected")
     rejected = spark.read.parquet(f"{out}/rejected").count()
     log.info("spend fact stored under %s; %d input rows rejected for a malformed account id",
              out, rejected)

@@ -4,10 +4,12 @@ on small exports built here (ids, e-mails and amounts are made up)."""
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from spendlens.plans import campaign, charges, creative, ledger, portfolio, refresh, review, status
 from spendlens.sources import schemas
+from tests.compare import duck
 
 
 def _rows(df):
@@ -103,3 +105,27 @@ def test_refresh_rebuilding_recent_months_keeps_older_ones(spark, sf_dir, scratc
     assert _rows(after.filter(old)) == old_before
     assert after.filter(F.col("dt") == F.lit("2025-06-20").cast("date")).count() > 0
     assert total_before < after.count()
+
+
+def test_rebuild_since_the_last_run_takes_in_late_rows_of_any_age(spark, sf_dir, scratch):
+    from spendlens.plans.spend import store_spend_fact
+    from spendlens.sources.catalog import Catalog
+
+    cat, day = Catalog(spark, sf_dir), "2025-05-15"
+    for name in ("ad_accounts", "business_profiles", "business_users"):
+        cat.table(name).write.parquet(f"{scratch}/{name}.parquet")
+    early = cat.spend_daily.filter(F.col("synced_at") < F.lit(day).cast("timestamp_ntz"))
+    early.write.parquet(f"{scratch}/spend_daily.parquet")
+    store_spend_fact(spark, scratch, f"{scratch}/out", day)
+    cat.spend_daily.write.mode("overwrite").parquet(f"{scratch}/spend_daily.parquet")
+    kept = store_spend_fact(spark, scratch, f"{scratch}/out", "2025-06-20", since=day)
+    assert _rows(kept) == _rows(store_spend_fact(spark, sf_dir, f"{scratch}/whole", "2025-06-20"))
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_charges_by_email_match_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    want = duck(path).sql("""SELECT id FROM charges WHERE lower(status) = 'succeeded'
+        AND email IN (SELECT email FROM business_users WHERE email IS NOT NULL)""").fetchall()
+    got = charges.charge_ledger_lookup(spark, path).select("charge_id").collect()
+    assert sorted(r[0] for r in got) == sorted(r[0] for r in want) and want

@@ -13,6 +13,7 @@ CASES = [
     (status.disabled_account_analysis, status_sql.DISABLED_ACCOUNT_ANALYSIS_SQL),
     (status.status_flag_matrix, status_sql.STATUS_FLAG_MATRIX_SQL),
     (status.created_accounts_monthly, status_sql.CREATED_ACCOUNTS_MONTHLY_SQL),
+    (status.account_downtime_history, status_sql.ACCOUNT_DOWNTIME_HISTORY_SQL),
     (status.user_onboarding_flag, status_sql.USER_ONBOARDING_FLAG_SQL),
 ]
 
