@@ -12,14 +12,16 @@ hash of their ids, so the fit costs the same however many labels there are.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.common import as_bytes, id_and_text, read_documents
+from spendlens.llm.common import as_bytes, id_and_text, read_documents, record_batch
 
 TRAINING_ROWS = 5_000
 ORDERS = (1, 2, 3, 4)
@@ -104,10 +106,11 @@ def calibrate(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def fit(texts: list[bytes], good: list[bool]) -> QualityModel:
-    """A model of labelled texts. Every fifth text only serves to calibrate.
-    Without texts of both labels the score is the share of good ones, or 0.5."""
-    label, rows = np.array(good, dtype=bool), [features(t) for t in texts]
+def fit(rows: list[np.ndarray], good: list[bool]) -> QualityModel:
+    """A model of labelled texts, given by their features. Every fifth text only
+    serves to calibrate. Without texts of both labels the score is the share of
+    good ones, or 0.5."""
+    label = np.array(good, dtype=bool)
     kept = np.arange(len(rows)) % 5 != 0
     if len({*label[kept].tolist()}) < 2:
         share = (label.sum() + 1) / (len(label) + 2)
@@ -150,10 +153,21 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([("doc_id", pa.int64()), ("quality", pa.int64()), ("found", pa.list_(pa.int32()))])
+    for batch in batches:
+        found = [features(t) for t in as_bytes(batch.column(2))]
+        yield record_batch([*batch.columns[:2], found], schema)
+
+
 def fit_on_tables(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    rows = training_rows(docs, labels.filter(~held_out())).orderBy("doc_id").toArrow()
-    return fit(as_bytes(rows["text"].combine_chunks()) if len(rows) else [],
-               [q == 1 for q in rows["quality"].to_pylist()])
+    """A model of the labels that are not held out. Texts stay in their tasks:
+    only features are gathered, at most 2 ** ``FEATURE_BITS`` for each text."""
+    texts = training_rows(docs, labels.filter(~held_out()))
+    rows = (texts.select("doc_id", F.col("quality").cast("bigint"), "text")
+            .mapInArrow(_features, "doc_id long, quality long, found array<int>").toArrow()
+            .sort_by([("doc_id", "ascending"), ("quality", "ascending")]))
+    return fit([r.values.to_numpy() for r in rows["found"]], [q == 1 for q in rows["quality"].to_pylist()])
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

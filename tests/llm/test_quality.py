@@ -22,7 +22,7 @@ def test_held_out_accuracy(spark, sf_dir):
 def test_odd_texts_get_a_score(spark):
     # made-up texts: plain sentences are good, symbol noise is not
     good, bad = [b"the cat sat on the mat %d" % i for i in range(40)], [b"$$ ## %d !!" % i for i in range(40)]
-    model = fit(good + bad, [True] * 40 + [False] * 40)
+    model = fit([features(t) for t in good + bad], [True] * 40 + [False] * 40)
     texts = [None, "", "the mat", "$$ !!", "the cat " * 300_000]
     rows = documents(spark, texts).withColumn("score", score_column(model, F.col("text")))
     scores = {r.doc_id: r.score for r in rows.collect()}
@@ -34,7 +34,7 @@ def test_odd_texts_get_a_score(spark):
 
 def test_labels_of_one_kind_or_none():
     assert abs(fit([], []).score(b"any") - 0.5) < 1e-9
-    assert fit([b"a", b"b"], [True, True]).score(b"any") == 0.75
+    assert fit([features(b"a"), features(b"b")], [True, True]).score(b"any") == 0.75
 
 
 def test_features_are_the_distinct_grams():
