@@ -1,239 +1,185 @@
 """Log-probabilities of texts under an n-gram model learnt from the corpus.
 
-The model is a weighted automaton. Its states are the n-grams it knows, its
-arcs their probabilities, and a failure arc leads from every state to the one
-with the first word dropped, at the cost of the probability left for words not
-seen there. One pass over a text from left to right carries the state and adds
-up log-probabilities.
-
-Word counts cover the whole training corpus. The automaton holds the words that
-make up at least ``WORD_SHARE`` of all tokens, which are never more than
-1 / ``WORD_SHARE`` words however large the corpus grows, so every task can hold
-it. Rarer words always lead back to the empty state; their counts are joined to
-the documents that use them. N-grams of common words are counted over the whole
-corpus too, each order only where the order below was common enough.
-
-Probabilities are smoothed by interpolated absolute discounting down to
-add-one counts of single words, so that they sum to one in every state.
+The model is a weighted automaton. Its states are the n-grams seen in training,
+its arcs their probabilities, and a failure arc leads from every state to the
+one with the first word dropped, at the cost of the probability left for words
+not seen there.
+
+Every n-gram of the training texts counts, however rare, so the automaton grows
+with the corpus and no task can hold it. Texts are therefore scored in blocks of
+bounded size. Each block sends the hashes of its n-grams to the ranges of hashes
+they fall in, where the counts of all blocks are added up, and gets back the
+totals of just these n-grams: the arcs and failure arcs that its texts can use.
+
+Probabilities are smoothed with those of the shorter n-gram as a prior worth
+``PRIOR`` occurrences, down to add-one counts of single words, so that they sum
+to one in every state.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.common import as_bytes, blocks, id_and_text, read_documents, record_batch, stored
+from spendlens.llm.common import as_bytes, id_and_text, read_documents, record_batch, stored
+from spendlens.llm.words import mix, random_values, word_hashes
 
 ORDER = 3
-WORD_SHARE = 1e-6  # of all training tokens, for a word to have an arc
-CONTEXT_SHARE = 2e-5  # for a word to be part of longer n-grams
-GRAM_SHARE = 1e-6  # for an n-gram to have a state or an arc
-DISCOUNT = 0.75
-END = b""  # the end of a text, counted as a word
-
-
-def tokens(text: bytes) -> list[bytes]:
-    """Lower-cased words between ASCII white space, then the end."""
-    return [*text.lower().split(), END]
-
-
-@dataclass
-class Automaton:
-    total: int = 0  # training tokens
-    distinct: int = 0  # different ones
-    words: dict[bytes, int] = field(default_factory=dict)
-    context: int = 0  # words below this id take part in longer n-grams
-    grams: list[np.ndarray] = field(default_factory=list)  # sorted codes, by order from 2
-    base: list[float] = field(default_factory=list)  # log10 of each word's own probability
-    arcs: dict[int, tuple[float, int]] = field(default_factory=dict)
-    failure: list[int] = field(default_factory=lambda: [0])
-    backoff: list[float] = field(default_factory=lambda: [0.0])
-    to_root: list[float] = field(default_factory=lambda: [0.0])
-
-    def traverse(self, words: list[int | None]) -> float:
-        """Log10 probability of a text, without the rare words' own."""
-        arcs, failure, backoff, size = self.arcs, self.failure, self.backoff, len(self.words)
-        state, total = 0, 0.0
-        for word in words:
-            if word is None:
-                total += self.to_root[state]
-                state = 0
-                continue
-            arc = arcs.get(state * size + word)
-            while arc is None:
-                total += backoff[state]
-                state = failure[state]
-                arc = arcs.get(state * size + word)
-            total += arc[0]
-            state = arc[1]
-        return total
-
-    def positions(self, texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
-        """At each token of the texts: the known n-gram of ``order`` that ends
-        there and the word itself (both -1 if there is none). A gap follows
-        every text."""
-        rows = []
-        for text in texts:
-            rows += [np.fromiter(map(self.words.get, tokens(text), repeat(-1)), np.int64), [-1]]
-        words = np.concatenate(rows)
-        words[words >= self.context] = -1
-        found = words
-        for codes in self.grams[:order - 1]:
-            before = np.concatenate([[-1], found[:-1]])
-            wanted = np.where((before >= 0) & (words >= 0), before * len(self.words) + words, -1)
-            at = np.minimum(np.searchsorted(codes, wanted), max(len(codes) - 1, 0))
-            found = np.where(codes[at] == wanted, at, -1) if len(codes) else np.full(len(words), -1)
-        return found, words
-
-
-def _frequent(counts: DataFrame, least: float) -> pa.Table:
-    return counts.filter(F.col("n") >= F.lit(least)).toArrow()
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("word", pa.binary()), ("n", pa.int64())])
-    found = Counter()
+PRIOR = 3.0
+BLOCK_BYTES = 4 << 20  # of text; a longer text is a block of its own
+RANGE_TOKENS = 500_000  # for each range of hashes
+_END, _FACTOR = random_values(2, 4) | np.uint64(1)  # the end of a text counts as a word
+_TEXTS = pa.schema([("doc_id", pa.int64()), ("training", pa.bool_()), ("text", pa.binary())])
+
+
+def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Number of tokens of each text, its end included, and for every token the
+    hashes of the n-grams that end there, by order. Hashes of single words are
+    odd, those of longer n-grams even, and 0 where the text has too few words."""
+    words, lengths = word_hashes(texts)
+    words = np.insert(words, np.cumsum(lengths), _END)
+    lengths = lengths + 1
+    place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    found = np.zeros((ORDER, len(words)), dtype=np.uint64)
+    found[0] = words | np.uint64(1)
+    for k in range(1, ORDER):
+        found[k, 1:] = mix(found[k - 1, :-1] * _FACTOR + words[1:]) & ~np.uint64(1)
+        found[k, place < k] = 0
+    return lengths, found
+
+
+def log_chances(counts: np.ndarray, found: np.ndarray, total: int, distinct: int) -> np.ndarray:
+    """Log10 probability of every token, by the longest order used, given the
+    training counts of the n-grams that end there."""
+    chance = np.empty(counts.shape)
+    chance[0] = (counts[0] + 1) / (total + distinct + 1)
+    for k in range(1, len(counts)):
+        before = np.concatenate([[0], counts[k - 1, :-1]])
+        # Without an occurrence this is the failure arc's weight times the shorter arc.
+        chance[k] = np.where(found[k] != 0, (counts[k] + PRIOR * chance[k - 1]) / (before + PRIOR), chance[k - 1])
+    return np.log10(chance)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit numbers, byte by byte of all of them, so that high zeros vanish."""
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    raw = pa.decompress(data, size * 8, "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, size).T).view(np.uint64).ravel()
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each block, with its compressed texts."""
+    schema = pa.schema([("block", pa.int64()), ("tokens", pa.int64()), ("trained", pa.int64()), ("texts", pa.binary())])
+    block, rows, size = TaskContext.get().partitionId() << 33, [], 0
+
+    def packed() -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, _TEXTS, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_batch(record_batch(zip(*rows), _TEXTS))
+        lengths = word_hashes([text for _, _, text in rows])[1] + 1
+        trained = lengths[[training for _, training, _ in rows]].sum()
+        return record_batch([[block], [lengths.sum()], [trained], [sink.getvalue().to_pybytes()]], schema)
+
     for batch in batches:
-        for text in as_bytes(batch.column(1)):
-            found.update(tokens(text))
-            if len(found) > 400_000:
-                yield record_batch([list(found.keys()), list(found.values())], schema)
-                found.clear()
-    yield record_batch([list(found.keys()), list(found.values())], schema)
+        for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), as_bytes(batch.column(2))):
+            if rows and size + len(row[2]) > BLOCK_BYTES:
+                yield packed()
+                block, rows, size = block + 1, [], 0
+            rows.append(row)
+            size += len(row[2])
+    if rows:
+        yield packed()
 
 
-def _count_grams(docs: DataFrame, model: Automaton, order: int) -> DataFrame:
-    """Counts of the n-grams of ``order`` whose shorter parts are all known."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = pa.schema([("code", pa.int64()), ("n", pa.int64())])
+def _read_block(data: bytes) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's texts, their lengths, their n-grams, and the distinct ones of
+    these with the place of each n-gram among them."""
+    texts = pa.ipc.open_stream(data).read_all()
+    lengths, found = grams(texts["text"].to_pylist())
+    return texts, lengths, found, *np.unique(found, return_inverse=True)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
 
-        def counted() -> pa.RecordBatch:
-            codes, n = np.unique(np.concatenate([np.zeros(0, np.int64), *waiting]), return_counts=True)
-            return record_batch([codes, n], schema)
+def _edges(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Where each of the 2^``bits`` ranges of hashes begins in sorted ``keys``."""
+    starts = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+    return np.append(np.searchsorted(keys, starts), len(keys))
 
-        for batch in batches:
-            texts = as_bytes(batch.column(1))
-            for start, stop in blocks(texts):
-                found, words = shared.value.positions(texts[start:stop], order - 1)
-                good = (found[:-1] >= 0) & (words[1:] >= 0) & (found[1:] >= 0)
-                waiting.append(found[:-1][good] * len(shared.value.words) + words[1:][good])
-                size += len(waiting[-1])
-                if size > 6_000_000:
-                    yield counted()
-                    waiting, size = [], 0
-        yield counted()
-
-    rows = docs.mapInArrow(run, "code long, n long")
-    return rows.groupBy("code").agg(F.sum("n").alias("n"))
-
-
-def _add_states(model: Automaton, word_counts: np.ndarray, gram_counts: list[np.ndarray]) -> None:
-    """Arcs, failure arcs and their weights from the counts of each order."""
-    size, end = len(model.words), model.words.get(END, -1)
-    base = (word_counts + 1) / (model.total + model.distinct + 1)
-    model.base = np.log10(base).tolist()
-    # States: 0 is empty, then the common words, then the n-grams below ORDER.
-    first = [1, 1 + model.context]
-    for codes in model.grams[:-1]:
-        first.append(first[-1] + len(codes))
-    state = [w + 1 if w < model.context and w != end else 0 for w in range(size)]
-    model.arcs = {w: (model.base[w], state[w]) for w in range(size)}
-    model.failure, model.backoff = [0] * first[-1], [0.0] * first[-1]
-    below, counts = base, word_counts  # of the order below: probabilities and counts
-    shorter = np.full(size, -1)  # of the order below: the gram without its first word
-    for k, codes in enumerate(model.grams):
-        prefix, word = codes // size, codes % size
-        share = (gram_counts[k] - DISCOUNT) / counts[prefix]
-        left = 1 - np.bincount(prefix, share, minlength=len(counts))
-        suffix = word if k == 0 else np.searchsorted(model.grams[k - 1], shorter[prefix] * size + word)
-        chance = share + left[prefix] * below[suffix]
-        last = k == len(model.grams) - 1
-        for i, (h, w, s, p) in enumerate(zip(prefix.tolist(), word.tolist(), suffix.tolist(),
-                                             np.log10(chance).tolist())):
-            target = 0 if w == end else first[k] + s if last else first[k + 1] + i
-            model.arcs[(first[k] + h) * size + w] = (p, target)
-            if not last:
-                model.failure[first[k + 1] + i] = first[k] + s
-        used = model.context if k == 0 else len(counts)
-        model.backoff[first[k]:first[k] + used] = np.log10(left[:used]).tolist()
-        below, counts, shorter = chance, gram_counts[k], suffix
-    model.to_root = [0.0] * len(model.backoff)
-    for s in range(1, len(model.backoff)):
-        model.to_root[s] = model.backoff[s] + model.to_root[model.failure[s]]
-
-
-def count_words(docs: DataFrame) -> DataFrame:
-    """``word`` and ``n``, how often it occurs in the texts (whole corpus)."""
-    rows = id_and_text(docs).mapInArrow(_count_words, "word binary, n long")
-    return stored(rows.groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
-
-
-def build(docs: DataFrame, counts: DataFrame) -> Automaton:
-    """The automaton of the texts, given their word counts."""
-    totals = counts.agg(F.sum("n"), F.count("*")).first()
-    model = Automaton(total=totals[0] or 0, distinct=totals[1])
-    common = _frequent(counts, WORD_SHARE * model.total).sort_by([("n", "descending"), ("word", "ascending")])
-    word_counts = common["n"].to_numpy()
-    model.words = {w: i for i, w in enumerate(common["word"].to_pylist())}
-    model.context = int((word_counts >= CONTEXT_SHARE * model.total).sum())
-    gram_counts = []
-    for order in range(2, ORDER + 1):
-        found = _frequent(_count_grams(id_and_text(docs), model, order),
-                          max(2, GRAM_SHARE * model.total)).sort_by("code")
-        model.grams.append(found["code"].to_numpy())
-        gram_counts.append(found["n"].to_numpy())
-    _add_states(model, word_counts, gram_counts)
-    return model
-
-
-def score(docs: DataFrame, model: Automaton, counts: DataFrame) -> DataFrame:
-    """Per text: ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
-    ``base_score`` (single words, add-one) and ``score`` (the automaton), both
-    log10 probabilities. A text without words has only its end."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("word", pa.binary()),
-                        ("n", pa.int64()), ("known", pa.int64()), ("base", pa.float64()),
-                        ("score", pa.float64())])
+
+def _count(blocks: DataFrame, bits: int) -> DataFrame:
+    """Each block's distinct n-grams and their training counts, by range."""
+    schema = pa.schema([("range", pa.int64()), ("block", pa.int64()), ("size", pa.int64()),
+                        ("keys", pa.binary()), ("counts", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), as_bytes(batch.column(1))
-            row_ids = batch.column(2).to_pylist()
-            for start, stop in blocks(texts):
-                rows = []
-                for row, doc_id, text in zip(row_ids[start:stop], ids[start:stop], texts[start:stop]):
-                    found = tokens(text)
-                    words = list(map(model.words.get, found))
-                    rare = Counter(w for w, i in zip(found, words) if i is None)
-                    known = [i for i in words if i is not None]
-                    # a key no word can have, so that these rows spread evenly
-                    rows.append((row, doc_id, b" %d" % row, len(words), len(known),
-                                 sum(map(model.base.__getitem__, known)), model.traverse(words)))
-                    rows += [(row, doc_id, w, n, None, None, None) for w, n in rare.items()]
+            for block, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+                texts, lengths, found, keys, at = _read_block(data.as_py())
+                training = np.repeat(texts["training"].to_numpy(), lengths)
+                counts = np.bincount(at.reshape(found.shape)[:, training].ravel(), minlength=len(keys))
+                edges = _edges(keys, bits).tolist()
+                rows = [(i, block, b - a, _packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(counts[a:b]))
+                        for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
                 yield record_batch(zip(*rows), schema)
 
-    rows = id_and_text(docs).withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        run, "row long, doc_id long, word binary, n long, known long, "
-             "base double, score double")
-    rare = counts.filter(F.col("n") < WORD_SHARE * model.total).select("word", F.col("n").alias("seen"))
-    is_text, seen = F.col("known").isNotNull(), F.coalesce("seen", F.lit(0))
-    own = F.col("n") * F.log10((seen + 1) / F.lit(float(model.total + model.distinct + 1)))
-    return (rows.join(rare, "word", "left").groupBy("row", "doc_id").agg(
-        F.sum(F.when(is_text, F.col("n"))).alias("n_tokens"),
-        F.sum(F.when(is_text, F.col("known")).when(seen > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.when(is_text, F.col("base")).otherwise(own)).alias("base_score"),
-        F.sum(F.when(is_text, F.col("score")).otherwise(own)).alias("score")).drop("row"))
+    return blocks.select("block", "texts").mapInArrow(
+        run, "range long, block long, size long, keys binary, counts binary")
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """For each block the totals of the n-grams it sent to one range, in their
+    order. The first row also has the number of different training words."""
+    rows = table.to_pylist()
+    keys = np.concatenate([np.cumsum(_unpacked(r["keys"], r["size"]), dtype=np.uint64) for r in rows])
+    counts = np.concatenate([_unpacked(r["counts"], r["size"]) for r in rows]).astype(np.int64)
+    distinct, at = np.unique(keys, return_inverse=True)
+    totals = np.zeros(len(distinct), dtype=np.int64)
+    np.add.at(totals, at, counts)
+    words = int(((distinct & np.uint64(1) == 1) & (totals > 0)).sum())
+    ends = np.cumsum([r["size"] for r in rows])
+    return pa.table({
+        "block": table["block"], "range": table["range"], "size": table["size"],
+        "totals": pa.array([_packed(part) for part in np.split(totals[at], ends[:-1])], pa.binary()),
+        "words": pa.array([words] + [0] * (len(rows) - 1), pa.int64())})
+
+
+def score(docs: DataFrame, training: Column) -> DataFrame:
+    """Per text: ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
+    ``train_tokens``, ``base_score`` (single words, add-one) and ``score`` (the
+    automaton), both log10 probabilities. The model is learnt from the texts for
+    which ``training``, a condition on ``doc_id``, holds. A text without words
+    has only its end."""
+    texts = id_and_text(docs).select("doc_id", F.coalesce(training, F.lit(False)).alias("training"), "text")
+    blocks = stored(texts.mapInArrow(_in_blocks, "block long, tokens long, trained long, texts binary"), "text_blocks")
+    tokens, total = (n or 0 for n in blocks.agg(F.sum("tokens"), F.sum("trained")).first())
+    bits = max(1, (tokens // RANGE_TOKENS).bit_length())
+    totals = stored(_count(blocks, bits).groupBy("range").applyInArrow(
+        _add_up, "block long, range long, size long, totals binary, words long"), "gram_totals")
+    distinct = totals.agg(F.sum("words")).first()[0] or 0
+
+    def run(block: pa.Table, replies: pa.Table) -> pa.Table:
+        texts, lengths, found, _, at = _read_block(block["texts"][0].as_py())
+        parts = replies.sort_by("range").select(["totals", "size"]).to_pylist()
+        counts = np.concatenate([_unpacked(p["totals"], p["size"]) for p in parts]).astype(np.int64)
+        counts = counts[at.reshape(found.shape)]
+        logs = log_chances(counts, found, total, distinct)
+        starts = np.cumsum(lengths) - lengths
+        return pa.table({
+            "doc_id": texts["doc_id"], "n_tokens": pa.array(lengths, pa.int64()),
+            "n_known": pa.array(np.add.reduceat((counts[0] > 0).astype(np.int64), starts)),
+            "train_tokens": pa.array(np.full(len(lengths), total, np.int64)),
+            "base_score": pa.array(np.add.reduceat(logs[0], starts)),
+            "score": pa.array(np.add.reduceat(logs[-1], starts))})
+
+    return blocks.select("block", "texts").groupBy("block").cogroup(totals.drop("words").groupBy("block")).applyInArrow(
+        run, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def held_out() -> Column:
@@ -243,10 +189,5 @@ def held_out() -> Column:
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log-probability, learnt from those not held out."""
-    docs = read_documents(spark, data_dir)
-    training = docs.filter(~held_out())
-    counts = count_words(training)
-    model = build(training, counts)
-    return score(docs, model, counts).select(
-        "doc_id", held_out().alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.total).cast("bigint").alias("train_tokens"), "base_score", "score")
+    return score(read_documents(spark, data_dir), ~held_out()).select(
+        "doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
