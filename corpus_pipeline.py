@@ -16,10 +16,32 @@ from spendlens.llm import (near_duplicates, packing, quality, repeated_lines, re
 from spendlens.llm.common import read_documents, stored
 
 
-def _with_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``docs`` with the texts of another table, and character counts to match."""
-    rows = docs.drop("text", "n_chars").join(texts.select("doc_id", "text"), "doc_id")
-    return rows.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for every row, in the order of ``doc_id``: the id
+    itself if all rows have one of their own. Rows without an id come last."""
+    ids = docs.groupBy("doc_id").count()
+    if ids.filter("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id").cast("bigint"))
+    rows = stored(docs.withColumn("_place", F.monotonically_increasing_id()), "placed_rows")
+    order = [F.asc_nulls_last("doc_id"), F.asc("_place")]
+    numbers = (rows.select("doc_id", "_place").repartitionByRange(*order).sortWithinPartitions(*order)
+               .select("_place", F.monotonically_increasing_id().alias(ROW)))
+    return stored(rows.join(stored(numbers, "row_numbers"), "_place").drop("_place"), "numbered_rows")
+
+
+def _by_number(rows: DataFrame) -> DataFrame:
+    """Numbered rows as documents of their own."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _with_texts(rows: DataFrame, texts: DataFrame, columns: list[str]) -> DataFrame:
+    """Numbered rows with the texts of another table, and character counts to match."""
+    texts = texts.select(F.col("doc_id").alias(ROW), "text")
+    rows = rows.drop("text", "n_chars").join(texts, ROW)
+    return rows.withColumn("n_chars", F.length("text").cast("bigint")).select(*columns)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,25 +52,35 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages of several lines that stand in an earlier document."""
-    return _with_texts(docs, repeated_lines.remove_repeated_passages(docs))
+    rows = _numbered(docs)
+    return _with_texts(rows, repeated_lines.remove_repeated_passages(_by_number(rows)), docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    kept = stored(near_duplicates.near_duplicates(docs).filter("kept").select("doc_id"), "kept_ids")
-    return docs.join(kept.distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """Keeps the document with the smallest id of each group of near copies, and
+    one row of those that share an id."""
+    rows = _numbered(docs)
+    found = near_duplicates.near_duplicates(_by_number(rows)).filter("kept")
+    kept = rows.select("doc_id", ROW).join(found.select(F.col("doc_id").alias(ROW)), ROW)
+    own = F.when(F.col("doc_id").isNull(), F.col(ROW))
+    kept = stored(kept.groupBy("doc_id", own).agg(F.min(ROW).alias(ROW)).select(ROW), "kept_rows")
+    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
 
 
 def remove_repeated_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts strings of 50 bytes or more that stand in an earlier document."""
-    rows = repeated_substrings.remove_repeated_substrings(docs)
-    return _with_texts(docs, rows.select(
-        "doc_id", repeated_substrings.whole_characters(F.col("kept")).alias("text")))
+    rows = _numbered(docs)
+    left = repeated_substrings.remove_repeated_substrings(_by_number(rows))
+    return _with_texts(rows, left.select(
+        "doc_id", repeated_substrings.whole_characters(F.col("kept")).alias("text")), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packs the tokenized documents into training sequences."""
-    return packing.pack_documents(docs, tokens.read_vocabulary(tokens.default_vocabulary()))
+    rows = _numbered(docs)
+    packed = packing.pack_documents(_by_number(rows), tokens.read_vocabulary(tokens.default_vocabulary()))
+    ids = rows.select("doc_id", ROW)
+    return packed.withColumnRenamed("doc_id", ROW).join(ids, ROW).select(*packed.columns)
 
 
 STAGES = [

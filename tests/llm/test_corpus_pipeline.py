@@ -1,3 +1,7 @@
+import random
+
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from spendlens.llm.common import read_documents, stored
 from spendlens.llm.packing import SEQUENCE_TOKENS
@@ -20,3 +24,30 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, sf_dir):
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf_dir)
     assert packed.select("doc_id").distinct().count() == docs.count()
     assert packed.filter(f"offset + length > {SEQUENCE_TOKENS}").count() == 0
+
+
+def test_repeated_rows_and_rows_without_id(spark, sf_dir):
+    rng = random.Random(4)
+
+    def text():
+        return "\n".join(" ".join(f"w{rng.randrange(10**6)}" for _ in range(12)) for _ in range(12))
+
+    # words made up for the test
+    twice, nameless, other = text(), text(), text()
+    rows = [(7, twice), (7, twice), (7, twice), (None, nameless), (None, other), (None, twice), (9, text()), (8, None)]
+    docs = spark.createDataFrame([(i, t, "en", "made up", len(t or "")) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    good = corpus_pipeline.keep_good_documents(
+        spark, spark.read.parquet(f"{sf_dir}/documents.parquet").select(docs.columns).limit(400).union(docs), sf_dir)
+    assert good.columns == docs.columns and good.filter(F.col("text") == twice).count() in (0, 4)
+    for stage in (corpus_pipeline.remove_repeated_passages, corpus_pipeline.remove_repeated_substrings):
+        found = stage(spark, docs, sf_dir).collect()
+        assert sorted(str(r.doc_id) for r in found) == sorted(str(i) for i, _ in rows)
+        texts = [r.text for r in found]
+        assert texts.count(twice) == texts.count(nameless) == texts.count(other) == 1
+    found = stored(corpus_pipeline.keep_one_of_near_duplicates(spark, docs, sf_dir), "stage")
+    assert sorted(str(r.doc_id) for r in found.collect()) == ["7", "8", "9", "None", "None"]
+    assert {r.text for r in found.collect()} == {t for _, t in rows}
+    packed = corpus_pipeline.pack_sequences(spark, found, sf_dir).collect()
+    assert {r.doc_id for r in packed} >= {7, 9, None}
+    assert sum(r.doc_id is None for r in packed) == 2
