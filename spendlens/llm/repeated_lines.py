@@ -1,14 +1,14 @@
 """Passages of several lines that repeat across a corpus, removed after their
 first occurrence.
 
-Each text is cut into chunks of whole lines. A chunk ends where a rolling hash
-over the last ``WINDOW`` lines says so, so the boundaries depend on nearby
-lines only: a passage is cut alike in every document that holds it, whatever
-stands before. Chunks of two or more lines whose hash occurs again are
-candidates, and one is removed only when its bytes equal those of the first
-occurrence (the smallest doc_id, then the earliest place).
-
-Single lines are never removed, however common.
+A hash rolls over each text and stands for every ``WINDOW`` lines in a row. A
+window that stands at an earlier place too (in a document with a smaller id, or
+further up in the same one) is removed. The windows of a repeated passage
+overlap, so it goes as a whole, however long it is and whatever surrounds it.
+Hashes are 128-bit cryptographic ones: windows with equal hashes are equal.
+
+Single lines are never removed for themselves, however common, and every line
+stays where it occurs first.
 """
 
 from __future__ import annotations
@@ -24,100 +24,56 @@ from pyspark.sql import functions as F
 from spendlens.llm.common import as_bytes, blocks, id_and_text, read_documents, record_batch, stored
 
 WINDOW = 2
-MEAN_LINES = 3
-_BASE = 0x100000001B3
-_MASK = (1 << 64) - 1
 _LINE = re.compile(rb"[^\n]*\n|[^\n]+")
 
 
-def line_chunks(text: bytes) -> list[tuple[bytes, int]]:
-    """``text`` in chunks of whole lines, with the number of lines of each.
-
-    The chunks joined are the text again. A last line counts as the same line
-    with or without its line break.
-    """
-    lines = _LINE.findall(text)
-    chunks, start, rolling, recent = [], 0, 0, []
-    drop = pow(_BASE, WINDOW, 1 << 64)
-    for i, line in enumerate(lines):
-        own = int.from_bytes(blake2b(line.rstrip(b"\n"), digest_size=8).digest(), "little")
-        recent.append(own)
-        rolling = (rolling * _BASE + own) & _MASK
-        if len(recent) > WINDOW:
-            rolling = (rolling - recent.pop(0) * drop) & _MASK
-        if len(recent) == WINDOW and (rolling >> 32) % MEAN_LINES == 0 or i == len(lines) - 1:
-            chunks.append((b"".join(lines[start:i + 1]), i + 1 - start))
-            start = i + 1
-    return chunks
-
-
-def _hash(body: bytes) -> int:
-    return int.from_bytes(blake2b(body.rstrip(b"\n"), digest_size=8).digest(), "little", signed=True)
-
-
-def _chunk_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("hash", pa.int64()), ("doc_id", pa.int64()), ("chunk", pa.int32())])
-    for batch in batches:
-        rows = [(_hash(body), doc_id, i)
-                for doc_id, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)))
-                for i, (body, lines) in enumerate(line_chunks(text)) if lines > 1]
-        yield record_batch(zip(*rows) if rows else [[]] * 3, schema)
-
-
-def _bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the chunks listed beside each text."""
-    schema = pa.schema([("doc_id", pa.int64()), ("chunk", pa.int32()), ("hash", pa.int64()),
-                        ("is_first", pa.bool_()), ("body", pa.binary())])
+def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A last line counts as the same line with or without its line break."""
+    schema = pa.schema([("hash", pa.binary()), ("doc_id", pa.int64()), ("line", pa.int32())])
     for batch in batches:
         texts = as_bytes(batch.column(1))
         for start, stop in blocks(texts):
             rows = []
-            for doc_id, text, wanted in zip(batch.column(0)[start:stop].to_pylist(), texts[start:stop],
-                                            batch.column(2)[start:stop].to_pylist()):
-                chunks = line_chunks(text)
-                rows += [(doc_id, w["chunk"], w["hash"], w["is_first"],
-                          chunks[w["chunk"]][0].rstrip(b"\n")) for w in wanted]
-            yield record_batch(zip(*rows) if rows else [[]] * 5, schema)
+            for doc_id, text in zip(batch.column(0)[start:stop].to_pylist(), texts[start:stop]):
+                lines = [line.removesuffix(b"\n") for line in _LINE.findall(text)]
+                rows += [(blake2b(b"\n".join(lines[i:i + WINDOW]), digest_size=16).digest(), doc_id, i)
+                         for i in range(len(lines) - WINDOW + 1)]
+            yield record_batch(zip(*rows) if rows else [[]] * 3, schema)
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the chunks listed beside them."""
+    """Texts without the windows that begin at the lines listed beside them."""
     schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("n_lines", pa.int64()),
                         ("n_removed", pa.int64())])
     for batch in batches:
         texts = as_bytes(batch.column(1))
         for start, stop in blocks(texts):
             rows = []
-            for doc_id, text, gone in zip(batch.column(0)[start:stop].to_pylist(), texts[start:stop],
-                                          batch.column(2)[start:stop].to_pylist()):
-                chunks, gone = line_chunks(text), set(gone or ())
-                kept = b"".join(body for i, (body, _) in enumerate(chunks) if i not in gone)
-                rows.append((doc_id, kept.decode(), sum(n for _, n in chunks),
-                             sum(chunks[i][1] for i in gone)))
+            for doc_id, text, found in zip(batch.column(0)[start:stop].to_pylist(), texts[start:stop],
+                                           batch.column(2)[start:stop].to_pylist()):
+                lines = _LINE.findall(text)
+                gone = {i + k for i in found or () for k in range(WINDOW)}
+                kept = b"".join(line for i, line in enumerate(lines) if i not in gone)
+                rows.append((doc_id, kept.decode(), len(lines), len(gone)))
             yield record_batch(zip(*rows), schema)
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """Every document's ``doc_id``, ``text`` without repeated multi-line chunks,
+    """Every document's ``doc_id``, ``text`` without repeated passages,
     ``n_lines`` (before) and ``n_removed`` (lines).
 
     A null text is read as empty. Rows that share a doc_id count as one
     document when first occurrences are chosen.
     """
     texts = id_and_text(docs)
-    chunks = stored(texts.mapInArrow(_chunk_hashes, "hash long, doc_id long, chunk int"), "chunks")
-    place = F.struct("doc_id", "chunk")
-    repeated = stored(chunks.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-                      .filter("n > 1").select("hash", "first"), "repeated_chunks")
-    listed = stored(chunks.join(repeated, "hash").groupBy("doc_id").agg(F.collect_set(
-        F.struct("chunk", "hash", (place == F.col("first")).alias("is_first"))).alias("wanted")),
-        "listed_chunks")
-    bodies = stored(texts.join(listed, "doc_id").mapInArrow(
-        _bodies, "doc_id long, chunk int, hash long, is_first boolean, body binary"), "chunk_bodies")
-    firsts = bodies.filter("is_first").select("hash", "body").distinct()
-    gone = (bodies.filter("not is_first").join(stored(firsts, "first_bodies"), ["hash", "body"])
-            .groupBy("doc_id").agg(F.collect_set("chunk").alias("gone")))
-    return texts.join(gone, "doc_id", "left").mapInArrow(
+    windows = stored(texts.mapInArrow(_window_hashes, "hash binary, doc_id long, line int"), "windows")
+    repeated = stored(windows.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first"),
+                                                  F.count("*").alias("n"))
+                      .filter("n > 1").select("hash", "first"), "repeated_windows")
+    # The first occurrence itself stays whole where a window repeats at once.
+    later = (F.col("doc_id") > F.col("first.doc_id")) | (F.col("line") >= F.col("first.line") + WINDOW)
+    gone = windows.join(repeated, "hash").filter(later).groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
+    return texts.join(stored(gone, "repeated_lines"), "doc_id", "left").mapInArrow(
         _without, "doc_id long, text string, n_lines long, n_removed long")
 
 

@@ -1,23 +1,23 @@
 import random
 
-from spendlens.llm.repeated_lines import (documents_without_repeated_passages, line_chunks,
-                                          remove_repeated_passages)
+from spendlens.llm.repeated_lines import documents_without_repeated_passages, remove_repeated_passages
 from tests.llm.brute import documents
 
 
 def expected(texts: dict) -> dict:
-    """Text by text in id order, keeping the first of equal multi-line chunks."""
-    seen, out = set(), {}
+    """Text by text in id order, with the first place of every two lines."""
+    first, out = {}, {}
     for i in sorted(texts):
-        kept, removed, total = [], 0, 0
-        for body, lines in line_chunks((texts[i] or "").encode()):
-            own, total = body.rstrip(b"\n"), total + lines
-            if lines > 1 and own in seen:
-                removed += lines
-                continue
-            seen |= {own} if lines > 1 else set()
-            kept.append(body)
-        out[i] = (b"".join(kept).decode(), total, removed)
+        lines = (texts[i] or "").split("\n")
+        lines = lines if lines[-1] else lines[:-1]
+        gone = set()
+        for at, two in enumerate(zip(lines, lines[1:])):
+            doc, line = first.setdefault(two, (i, at))
+            if doc != i or at >= line + 2:
+                gone |= {at, at + 1}
+        ends = ["\n"] * (len(lines) - 1) + ["\n" if (texts[i] or "").endswith("\n") else ""]
+        kept = "".join(x + end for k, (x, end) in enumerate(zip(lines, ends)) if k not in gone)
+        out[i] = (kept, len(lines), len(gone))
     return out
 
 
@@ -39,8 +39,13 @@ def test_a_shared_passage_is_found_at_any_place(spark):
     texts += ["\n".join([*lines(rng.randrange(9)), *passage, *lines(rng.randrange(9))]) for _ in range(40)]
     rows = {r.doc_id: r for r in remove_repeated_passages(documents(spark, texts)).collect()}
     assert {i: (r.text, r.n_lines, r.n_removed) for i, r in rows.items()} == expected(dict(enumerate(texts)))
-    assert rows[6].n_removed == 0 and all(rows[i].n_removed >= 15 for i in range(7, 46))
-    assert all(text.encode() == b"".join(c for c, _ in line_chunks(text.encode())) for text in texts[1:])
+    assert rows[6].n_removed == 0 and all(rows[i].n_removed == 30 for i in range(7, 46))
+
+
+def test_two_shared_lines_go_wherever_they_stand(spark):
+    texts = [f"before {i}\nfirst shared line\nsecond shared line\nafter {i}" for i in range(30)]
+    rows = {r.doc_id: r.text for r in remove_repeated_passages(documents(spark, texts)).collect()}
+    assert rows == {0: texts[0]} | {i: f"before {i}\nafter {i}" for i in range(1, 30)}
 
 
 def test_common_single_lines_stay(spark):
