@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +54,17 @@ def blocks(texts: list[bytes], most: int = 1 << 20) -> Iterator[tuple[int, int]]
         yield start, len(texts)
 
 
+def text_blocks(column: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
+    """The UTF-8 bytes of a text column without nulls, about ``most`` bytes at a
+    time, each block with its first row. Only one block is copied out of the
+    column at once; a longer text is a block of its own."""
+    ends, start, done = np.cumsum(pc.binary_length(column).to_numpy(), dtype=np.int64), 0, 0
+    while start < len(ends):
+        stop = max(start + 1, int(np.searchsorted(ends, done + most, "right")))
+        yield start, as_bytes(column.slice(start, stop - start))
+        start, done = stop, ends[stop - 1]
+
+
 def record_batch(columns: Iterable, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [c if isinstance(c, pa.Array) else pa.array(c, type=f.type)

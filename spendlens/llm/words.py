@@ -46,10 +46,10 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(factors, axis=1))
 
 
-def _piece_hashes(piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _piece_hashes(piece: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start positions and hashes of the words of one piece of text."""
     inside = np.zeros(len(piece) + 2, dtype=np.int8)
-    inside[1:-1] = _IS_WORD[piece]
+    inside[1:-1] = is_word[piece]
     edges = np.diff(inside)
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     power, inverse = _powers(1 << max(20, (len(piece) - 1).bit_length()))
@@ -58,10 +58,11 @@ def _piece_hashes(piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes], is_word: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the number of words of each text.
 
-    Long texts are worked on in pieces cut at white space.
+    ``is_word`` tells of each of the 256 bytes whether it belongs to words;
+    white space never does. Long texts are worked on in pieces cut there.
     """
     joined = b"\n".join(texts).translate(LOWER)
     starts, hashes, at = [], [], 0
@@ -72,7 +73,7 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             stop = cut.start() if cut else len(joined)
         else:
             stop = len(joined)
-        first, found = _piece_hashes(np.frombuffer(joined, np.uint8, stop - at, at))
+        first, found = _piece_hashes(np.frombuffer(joined, np.uint8, stop - at, at), is_word)
         starts.append(first + at)
         hashes.append(found)
         at = stop
