@@ -25,12 +25,15 @@ STORY_BLOCKS = ("video_data", "link_data", "photo_data")
 def _parsed(text: Column, schema: str) -> Column:
     """The value of a JSON text, or null unless all of it is valid JSON.
 
-    The text is read as the only element of an array, where anything after the
-    value is an error.
+    A parser stops at the end of the first value and never sees what follows.
+    The text is therefore read as the only element of an array, where anything
+    after the value is an error unless it closes the array, and again as the
+    only field of an object: no text can close both.
     """
-    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>",
-                        {"allowSingleQuotes": "false"})
-    return F.when(F.size(alone) == 1, F.try_element_at(alone, F.lit(1)))
+    strict = {"allowSingleQuotes": "false"}
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", strict)
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>", strict)
+    return F.when((F.size(element) == 1) & (F.size(field) == 1), F.try_element_at(element, F.lit(1)))
 
 
 def first_member(members_json: Column) -> Column:

@@ -23,11 +23,6 @@ def count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def distinct_if(cond: Column, value: Column) -> Column:
-    """Number of distinct non-null ``value`` over rows where ``cond`` holds."""
-    return F.count_distinct(F.when(cond, value))
-
-
 def pct_change(current: Column, base: Column, zero_base: Column | None = None,
                digits: int | None = None) -> Column:
     """(current - base) / base * 100.

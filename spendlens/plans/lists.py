@@ -30,11 +30,11 @@ LISTS_CSV_SCHEMA = T.StructType([
 def read_customer_lists(spark: SparkSession, csv_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Read the lists export: one column per list (ragged, null padded) and
     list B's media buyer beside it. Returns (list_a, list_b, list_c) id sets;
-    null ids are dropped."""
+    null ids are dropped, and so are list B ids without a media buyer."""
     raw = spark.read.schema(LISTS_CSV_SCHEMA).option("header", True).csv(csv_path)
     a = raw.select(F.col("list_a").alias("ad_account_id")).na.drop().distinct()
     b = (raw.select(F.col("list_b").alias("ad_account_id"), "media_buyer")
-         .filter(F.col("ad_account_id").isNotNull()))
+         .na.drop())
     c = raw.select(F.col("list_c").alias("ad_account_id")).na.drop().distinct()
     return a, b, c
 

@@ -342,12 +342,13 @@ def ytd_by_book(fact_usd: DataFrame, as_of=None) -> DataFrame:
 
 SUMMARY_KEYS = ("business_name", "company_name", "ad_account_name", "business_manager_name",
                 "ad_account_id", "currency_code")
+UNKNOWN = "Unknown"
 SHARE_PERIODS = ("total", "year", "quarter", "month", "last_month", "yesterday")
 
 
 def period_summary(fact: DataFrame, side: str = "INR", as_of=None) -> DataFrame:
-    """Per account group: spend over nine periods and share of each period's
-    portfolio total. Grand totals are a one-row aggregate of the groups,
+    """Per account with its attributes ('Unknown' where one is missing): spend
+    over nine periods and share of each period's portfolio total. Grand totals are a one-row aggregate of the groups,
     broadcast to every group."""
     a = AsOf.of(as_of)
     inr = is_inr(F.col("currency_code"))
@@ -357,7 +358,7 @@ def period_summary(fact: DataFrame, side: str = "INR", as_of=None) -> DataFrame:
         rows = fact.filter(~inr)
     else:
         raise ValueError(f"side must be 'INR' or 'other', got {side!r}")
-    rows = rows.na.drop(subset=list(SUMMARY_KEYS))
+    rows = rows.na.fill(UNKNOWN, list(SUMMARY_KEYS))
     dt, s = F.col("dt"), F.col("spend")
     dec = "decimal(28,2)"
     periods = {
@@ -492,13 +493,13 @@ def spend_bucket_labels(spark: SparkSession, data_dir: str, as_of=None) -> DataF
     return spend_by_bucket_all_grains(_core(spark, data_dir, as_of))
 
 
-def euid_bucket_spend(spark: SparkSession, data_dir: str, grain: str = "Month",
+def euid_bucket_spend(spark: SparkSession, data_dir: str, grain: str = "Date",
                       as_of=None) -> DataFrame:
     """Spend and active accounts per owner and bucket."""
     return owner_bucket_spend(_fact(spark, data_dir, as_of)[1], grain)
 
 
-def key_account_spend_matrix(spark: SparkSession, data_dir: str, grain: str = "Month",
+def key_account_spend_matrix(spark: SparkSession, data_dir: str, grain: str = "Date",
                              euids: Iterable[int] | None = None, as_of=None) -> DataFrame:
     """Bucketed spend of key owners' accounts with status and totals
     (all owners when ``euids`` is not given)."""

@@ -31,14 +31,14 @@ SPEND_BUCKET_LABELS_SQL = compose(SPEND_FACT, select="\nUNION ALL\n".join(
 FROM f GROUP BY 2""" for g in GRAINS))
 
 EUID_BUCKET_SPEND_SQL = compose(SPEND_FACT, select=f"""
-SELECT euid, {_start('Month')} AS bucket_start, {_label('Month', _start('Month'))} AS bucket,
+SELECT euid, {_start('Date')} AS bucket_start, {_label('Date', _start('Date'))} AS bucket,
        sum(spend) AS spend, count(DISTINCT ad_account_id) AS accounts
 FROM f WHERE euid IS NOT NULL GROUP BY 1, 2""")
 
 KEY_ACCOUNT_SPEND_MATRIX_SQL = compose(SPEND_FACT, TRANSITIONS, [
     f"""kb AS (
   SELECT euid, ad_account_id, max(ad_account_name) AS ad_account_name,
-         {_start('Month')} AS bucket_start, sum(spend) AS spend
+         {_start('Date')} AS bucket_start, sum(spend) AS spend
   FROM f WHERE euid IS NOT NULL GROUP BY euid, ad_account_id, bucket_start
 )""", """kp AS (
   SELECT euid, ad_account_id,
@@ -49,7 +49,7 @@ KEY_ACCOUNT_SPEND_MATRIX_SQL = compose(SPEND_FACT, TRANSITIONS, [
   FROM f WHERE euid IS NOT NULL GROUP BY 1, 2
 )"""], select=f"""
 SELECT kb.euid, kb.ad_account_id, kb.ad_account_name, coalesce(t.flag, 'Active') AS status,
-       kb.bucket_start, {_label('Month', 'kb.bucket_start')} AS bucket, kb.spend,
+       kb.bucket_start, {_label('Date', 'kb.bucket_start')} AS bucket, kb.spend,
        kp.spend_yesterday, kp.spend_current_month, kp.spend_total
 FROM kb JOIN kp ON kp.euid = kb.euid AND kp.ad_account_id = kb.ad_account_id
 LEFT JOIN t ON t.ad_account_id = kb.ad_account_id""")
@@ -205,12 +205,14 @@ _PERIODS = {
 _SHARES = ("total", "year", "quarter", "month", "last_month", "yesterday")
 
 PERIOD_SPEND_SUMMARY_SQL = compose(SPEND_FACT, ["""ps AS (
-  SELECT business_name, company_name, ad_account_name, business_manager_name, ad_account_id,
+  SELECT coalesce(business_name, 'Unknown') AS business_name,
+         coalesce(company_name, 'Unknown') AS company_name,
+         coalesce(ad_account_name, 'Unknown') AS ad_account_name,
+         coalesce(business_manager_name, 'Unknown') AS business_manager_name, ad_account_id,
          currency_code, max(dt) AS latest_dt,
 """ + ",\n".join(f"         coalesce(sum(spend) FILTER (WHERE {c}), 0) AS {p}"
                  for p, c in _PERIODS.items()) + """
-  FROM f WHERE currency_code = 'INR' AND business_name IS NOT NULL AND company_name IS NOT NULL
-    AND ad_account_name IS NOT NULL AND business_manager_name IS NOT NULL
+  FROM f WHERE currency_code = 'INR'
   GROUP BY 1, 2, 3, 4, 5, 6
 )""", """gt AS (SELECT """ + ", ".join(f"sum({p}) AS g_{p}" for p in _SHARES) + """ FROM ps)"""],
     select="SELECT ps.*, " + ", ".join(

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.clock import AsOf
-from spendlens.plans import campaign, creative, ledger, metrics, portfolio, review, status
+from spendlens.plans import campaign, creative, funds, ledger, metrics, portfolio, review, status
 from spendlens.plans.accounts import account_attributes, build_account_directory
 from spendlens.plans.spend import currencies_needing_rate, store_spend_fact, usd_fact
 from spendlens.session import work_folder
@@ -38,6 +38,7 @@ def report_builders(cat: Catalog, fact: DataFrame, transitions: DataFrame,
     fu = usd_fact(fact, fx)
     directory = build_account_directory(cat.ad_accounts, cat.business_profiles,
                                         cat.business_users)
+    attrs = account_attributes(cat.ad_accounts, cat.business_profiles, cat.business_users)
     analysis = status.account_status_directory(directory, transitions)
     latest = sinks.stored(review.latest_reviews(cat.ad_reviews), "latest_reviews")
     owners = review.global_owner(cat.ad_accounts, cat.business_profiles, cat.business_users)
@@ -88,6 +89,13 @@ def report_builders(cat: Catalog, fact: DataFrame, transitions: DataFrame,
             ledger.flag_plan_model(cat.wallet_orders, cat.subscriptions)),
         "payment_fee_monthly": lambda: ledger.monthly_gateway_fees(cat.wallet_orders),
         "payments_total_by_account": lambda: ledger.paid_per_account(cat.wallet_orders),
+        "subscription_utilisation": lambda: funds.allowance_use(cat.subscriptions, cat.wallet_orders, fx,
+                                                                as_of),
+        "account_funds_position": lambda: funds.funds_position(
+            cat.wallet_orders, fact.select("ad_account_id", "dt", "spend"),
+            attrs, fx, as_of),
+        "platform_spend_share": lambda: funds.platform_share(delivery, cat.ad_objects, fact, as_of,
+                                                             rows_distinct=True),
         "payment_ledger_all": lambda: ledger.build_ledger(
             cat.subscriptions, cat.wallet_orders, cat.business_users, cat.ad_accounts,
             stripe_only=False, with_contacts=True),

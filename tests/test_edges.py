@@ -270,6 +270,28 @@ def test_domains_are_sorted_binary_and_case_sensitive(spark):
     assert got == {"act_1": ("B.example, a.example, b.example", 3), "act_2": ("", 0)}
 
 
+def test_period_summary_keeps_accounts_with_missing_attributes(spark):
+    # made-up accounts: one fully described, one without names, one without a currency
+    day = D(2025, 6, 19)
+    fact = spark.createDataFrame(
+        [("act_1", day, Decimal("30.00"), "B", "C", "A", "M", "INR"),
+         ("act_2", day, Decimal("10.00"), None, None, None, None, "INR"),
+         ("act_2", D(2025, 5, 2), Decimal("60.00"), None, None, None, None, "INR"),
+         ("act_3", day, Decimal("5.00"), "B", None, "A", None, None)],
+        "ad_account_id string, dt date, spend decimal(18,2), business_name string, "
+        "company_name string, ad_account_name string, business_manager_name string, "
+        "currency_code string")
+
+    def got(side):
+        return {r.ad_account_id: (r.business_name, r.company_name, r.currency_code, float(r.total),
+                                  r.share_total, r.share_yesterday)
+                for r in portfolio.period_summary(fact, side, "2025-06-20").collect()}
+
+    assert got("INR") == {"act_1": ("B", "C", "INR", 30.0, 30.0, 75.0),
+                          "act_2": ("Unknown", "Unknown", "INR", 70.0, 70.0, 25.0)}
+    assert got("other") == {"act_3": ("B", "Unknown", "Unknown", 5.0, 100.0, 100.0)}
+
+
 @pytest.mark.parametrize("side", ["INR", "other"])
 def test_period_shares_sum_to_100(spark, sf_dir, side):
     fact = spend.spend_fact_build(spark, sf_dir)
@@ -352,7 +374,7 @@ def test_customer_lists_csv_and_flags(spark, scratch):
                    ("act_2", D(2024, 9, 30)): ("Others", "Asha"),
                    ("act_2", D(2024, 10, 1)): ("list_b", "Asha"),
                    ("act_3", D(2024, 1, 1)): ("list_c", "Null"),
-                   ("act_5", D(2025, 1, 1)): ("list_b", "Null"),
+                   ("act_5", D(2025, 1, 1)): ("Others", "Null"),
                    ("act_9", D(2025, 1, 1)): ("Others", "Null")}
     accounts = spark.createDataFrame([("act_1",), ("act_3",), ("act_9",), ("act_1",)],
                                      "ad_account_id string")
@@ -366,10 +388,12 @@ def test_only_whole_valid_json_counts(spark):
     story = '{"link_data": {"link": "http://a.example/"}}'
     feedback = '{"global": "{KEY= text}"}'
     forms = [lambda t: t, lambda t: "\n\t " + t + " \n", lambda t: t.replace('"', "'"),
-             lambda t: t + " more", lambda t: t + t, lambda t: t[:-1]]
+             lambda t: t + " more", lambda t: t + t, lambda t: t[:-1], lambda t: t + "]",
+             lambda t: t + "}", lambda t: t + "] more", lambda t: t + "} more", lambda t: t + "," + t,
+             lambda t: t + ', "v": 1', lambda t: t + "], [1"]
     rows = spark.createDataFrame([(f(owner), f(story), f(feedback)) for f in forms],
                                  "o string, s string, f string")
     got = rows.select(json_fields.owner_user_id(F.col("o")), json_fields.story_link(F.col("s")),
                       json_fields.review_global_text(F.col("f"))).collect()
     valid = (7, "http://a.example/", "{KEY= text}")
-    assert [tuple(r) for r in got] == [valid, valid] + [(None, None, None)] * 4
+    assert [tuple(r) for r in got] == [valid, valid] + [(None, None, None)] * (len(forms) - 2)
