@@ -6,7 +6,7 @@ Jobs:
 * ``fact``     – build and store the spend fact (optionally only some months);
 * ``incremental`` – apply newly synced spend rows to a stored fact under ``--out``;
 * ``ingest``   – load a delivery export (``--data`` is the export) into the clean
-  daily table ``--out`` (``--merge`` adds to the stored days);
+  daily table ``--out`` (``--replace-days``: it is all there is of its days);
 * ``spend-stream`` / ``status-stream`` – run the streams over ``--data`` once
   (``--continuous`` keeps them running), state and output under ``--out``.
 """
@@ -32,9 +32,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--changed-since", default=None,
                         help="refresh: day of the last run; only months with newer rows are rebuilt")
     parser.add_argument("--delivery-table", default=None,
-                        help="refresh: clean delivery table kept by 'ingest --merge' loads")
-    parser.add_argument("--merge", action="store_true",
-                        help="ingest: add the export's rows to the stored days")
+                        help="refresh: clean delivery table kept by 'ingest' loads")
+    parser.add_argument("--replace-days", action="store_true",
+                        help="ingest: drop stored rows of the export's days that it lacks")
     parser.add_argument("--checkpoint-dir", default=None,
                         help="shared folder for checkpoints, if the cluster names none")
     parser.add_argument("--master", default=None)
@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
                 delivery_table=args.delivery_table).show(100, truncate=False)
     elif args.job == "ingest":
         from spendlens.plans.metrics import ingest_delivery
-        print(ingest_delivery(spark, args.data, args.out, merge=args.merge).count())
+        print(ingest_delivery(spark, args.data, args.out, args.replace_days).count())
     elif args.job == "fact":
         from spendlens.plans.spend import store_spend_fact
         months = args.months.split(",") if args.months else None

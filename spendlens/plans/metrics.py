@@ -8,15 +8,14 @@ the rows). Roll-ups after that use map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.text import normalise_code
 from spendlens.session import work_folder
-from spendlens.sources import sinks
 from spendlens.sources.catalog import Catalog
 from spendlens.sources.schemas import AD_METRICS
+from spendlens.sources.versions import VersionedTable
 
 INGEST_COLUMNS = ("ad_id", "adset_id", "campaign_id", "ad_account_id", "account_name",
                   "currency", "dt", "age", "gender", "spend", "impressions")
@@ -27,63 +26,64 @@ def distinct_delivery(ad_metrics: DataFrame) -> DataFrame:
     return ad_metrics.distinct()
 
 
-STORED_CURRENCY = "currency_as_stored"
+DAY = "dt"
+ROWS_PER_FILE = 5_000_000
 
 
-def clean_delivery(ad_metrics: DataFrame) -> DataFrame:
-    """Distinct delivery rows with a calendar day and a normalised currency.
+def delivery_table(spark: SparkSession, table_path: str) -> VersionedTable:
+    """The stored delivery: distinct rows as delivered, partitioned by day."""
+    return VersionedTable(spark, table_path, AD_METRICS, DAY)
 
-    The stored table also keeps the currency and start time exactly as
-    delivered, so the distinct input rows can be read back unchanged
-    (:func:`stored_delivery`) by reports that need the raw values.
+
+def without_copies(rows: DataFrame, pieces: int) -> DataFrame:
+    """Distinct delivery rows, dealt out as they are to be written.
+
+    Copies of a row share its day and its hash. Rows are dealt by both, so that
+    copies meet in one task, a day has at most ``pieces`` files however large it
+    is, and no account gathers in one task; the rows are shuffled only once.
     """
-    return (ad_metrics.distinct()
-            .withColumn("dt", F.to_date("date_start"))
-            .withColumn(STORED_CURRENCY, F.col("currency"))
-            .withColumn("currency", normalise_code(F.col("currency")))
-            .select(*INGEST_COLUMNS, STORED_CURRENCY, "date_start"))
+    piece = F.pmod(F.xxhash64(*rows.columns), F.lit(pieces))
+    return rows.withColumn("_piece", piece).repartition(DAY, "_piece").distinct().drop("_piece")
 
 
 def ingest_delivery(spark: SparkSession, source_path: str, table_path: str,
-                    merge: bool = False) -> DataFrame:
-    """Read an export with the declared schema, drop re-delivered copies and
-    store it partitioned by day; returns the clean table.
-
-    By default the export is the full delivery of the days it holds: those
-    days are replaced, the others kept, so rerunning the same export leaves
-    the table as it was. With ``merge`` the export adds rows to what is
-    stored: the stored rows of the days it touches are read, combined with
-    the new rows, copies removed, and only those days rewritten (copies of a
-    row always fall on the row's day, so per-day removal is exact). Either
-    way a load costs in proportion to the days it touches, not to the
-    history.
+                    replace_days: bool = False) -> DataFrame:
+    """Add an export to the stored delivery and drop re-delivered copies;
+    returns the clean table.
+
+    The stored rows of the export's days are read, combined with the new ones
+    and written anew without copies (a row and its copies have the same day), so
+    a load costs in proportion to the days it touches, and loading an export
+    again leaves the table's rows as they were. With ``replace_days`` the export
+    is the full delivery of its days, and stored rows that it lacks are dropped.
+    Readers see the days as they were until all are written; a load that stops
+    before has no effect.
     """
-    raw = spark.read.schema(AD_METRICS).parquet(source_path)
-    rows = clean_delivery(raw)
-    if merge:
-        try:
-            stored = spark.read.parquet(table_path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            stored = None
-        if stored is not None:
-            days = rows.select("dt").distinct()
-            old = stored.join(days, "dt", "left_semi").select(*rows.columns)
-            rows = rows.unionByName(old).distinct().checkpoint(eager=True)
-    sinks.write_partitioned(rows, table_path, ["dt"])
+    table = delivery_table(spark, table_path)
+    before = table.last()
+    rows = spark.read.schema(AD_METRICS).parquet(source_path)
+    rows = rows.withColumn(DAY, F.to_date("date_start").cast("string"))
+    days = [r[DAY] for r in rows.select(DAY).distinct().collect()]
+    if not replace_days:
+        stored = {d: before.folders[d] for d in days if d in before.folders}
+        rows = rows.unionByName(table.read(stored).drop("part"))
+    busiest = rows.groupBy(DAY).count().agg(F.max("count")).first()[0] or 0
+    part, written = table.write(without_copies(rows, 1 + busiest // ROWS_PER_FILE))
+    table.commit(before, part, written, days)
     return read_clean_delivery(spark, table_path)
 
 
 def read_clean_delivery(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*INGEST_COLUMNS)
+    """The clean daily table: normalised currencies and the calendar day."""
+    rows = stored_delivery(spark, table_path)
+    return (rows.withColumn(DAY, F.to_date("date_start"))
+            .withColumn("currency", normalise_code(F.col("currency"))).select(*INGEST_COLUMNS))
 
 
 def stored_delivery(spark: SparkSession, table_path: str) -> DataFrame:
-    """The distinct delivery rows of a clean table, columns as delivered."""
-    rows = spark.read.parquet(table_path)
-    return rows.select(*[F.col(STORED_CURRENCY).alias("currency") if c == "currency"
-                         else F.col(c) for c in AD_METRICS.fieldNames()])
+    """The distinct delivery rows, columns as delivered."""
+    table = delivery_table(spark, table_path)
+    return table.read(table.last().folders).select(*AD_METRICS.fieldNames())
 
 
 def account_daily(ad_metrics: DataFrame, rows_distinct: bool = False) -> DataFrame:

@@ -129,8 +129,7 @@ def refresh(spark: SparkSession, data_dir: str, out: str, as_of=None,
     ``changed_since`` to rebuild only the months that got rows since then.
 
     ``delivery_table`` names a clean delivery table kept up to date by
-    per-export loads (:func:`spendlens.plans.metrics.ingest_delivery` with
-    ``merge``); the delivery reports then read it instead of removing copies
+    per-export loads (:func:`spendlens.plans.metrics.ingest_delivery`); the delivery reports then read it instead of removing copies
     from the whole delivery history again.
 
     Reports are independent once the fact and transitions are stored, so up

@@ -1,4 +1,4 @@
-"""Declared schemas of every input table.
+"""Declared schemas of every input table and of the stored spend fact.
 
 Inputs are always read with these schemas so a changed or drifting export
 fails loudly at the scan instead of silently changing column types deep in
@@ -108,6 +108,13 @@ ACCOUNT_LIST = _struct(("row_id", _L), ("ad_account_id", _S))
 CUSTOMER_LISTS = _struct(("row_id", _L), ("list_a", _S), ("list_b", _S), ("media_buyer", _S),
                          ("list_c", _S))
 
+# The stored spend fact: one row per ad account and day.
+SPEND_FACT = _struct(
+    ("ad_account_id", _S), ("dt", T.DateType()), ("spend", MONEY), ("euid", _L),
+    ("business_name", _S), ("company_name", _S), ("ad_account_name", _S),
+    ("business_manager_name", _S), ("business_manager_id", _S), ("currency_code", _S),
+)
+
 TABLES: dict[str, T.StructType] = {
     "spend_daily": SPEND_DAILY,
     "ad_accounts": AD_ACCOUNTS,

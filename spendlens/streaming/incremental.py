@@ -1,46 +1,47 @@
 """Incremental upkeep of the stored spend fact.
 
 Each run takes the spend rows synced after the last committed run, reduces
-them to the largest spend per (account, day), and upserts those pairs into
-the fact table stored by month:
+them to the largest spend per (account, day), gives these pairs their current
+attributes and adds them to the stored fact:
 
-* a pair's stored spend becomes the larger of the stored and the new value
-  (the fact keeps the largest amount, so a late row can raise it, never
-  lower it, and re-applying rows already applied changes nothing);
-* attributes of touched pairs are recomputed from the current dimensions;
-* the months holding touched pairs are written whole into the run's own folder;
-  the months of earlier runs are never changed or removed.
+* a pair's spend is the largest that any run stored (a late row can raise it,
+  never lower it, and re-applying rows already applied changes nothing);
+* its attributes are those of the newest run that touched it.
+
+A run writes only the pairs it touched, however large the months are that they
+belong to. A month that has been added to ``MOST_PARTS`` times is folded: the next
+run that touches it writes it whole, one row for each pair. Readers thus merge a
+few folders for each recent month and read most months as they are.
 
 Days after the report date are stored like any other and only left out when the
 fact is read for a date, so a later date finds them.
 
-After its months are written, the run appends a commit record with the highest
-``synced_at`` it covered to a small JSON commit log (written through Spark, so it
-works on any shared file system). Readers take each month from the newest
-committed run that wrote it. A run that stops at any point before its commit is
-therefore invisible and simply redone by the next run; a committed run is never
-re-applied, and a rerun that finds no newer rows writes nothing.
+The commit record of a run names the folders of every month and the highest
+``synced_at`` it covered (see :mod:`spendlens.sources.versions`). A run that stops at
+any point before its commit is therefore invisible and simply redone by the next
+run; a committed run is never re-applied, and a rerun that finds no newer rows
+writes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from spendlens.functions.clock import AsOf
 from spendlens.plans.accounts import account_attributes
 from spendlens.plans.spend import ACCOUNT_ID_PATTERN, FACT_COLUMNS, merge_daily_spend
 from spendlens.session import work_folder
 from spendlens.sources.catalog import Catalog
+from spendlens.sources.schemas import SPEND_FACT
+from spendlens.sources.versions import VersionedTable
 
+MOST_PARTS = 8
+MONTH = "month"
 _ATTRS = [c for c in FACT_COLUMNS if c not in ("ad_account_id", "dt", "spend")]
-# Commit records keep the covered sync time as ISO text (exact to the microsecond).
-_COMMIT_SCHEMA = T.StructType([T.StructField("run", T.LongType()),
-                               T.StructField("synced_through", T.StringType())])
+_NEW = "~"  # sorts after the name of any stored part
 
 
 def _ntz(value: _dt.datetime):
@@ -48,104 +49,61 @@ def _ntz(value: _dt.datetime):
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def _month(dt_col):
-    return F.date_format(dt_col, "yyyy-MM")
+def one_row_per_pair(rows: DataFrame) -> DataFrame:
+    """The largest spend and the newest attributes of every account and day."""
+    return (rows.groupBy("ad_account_id", "dt", MONTH)
+            .agg(F.max("spend").alias("spend"), F.max_by(F.struct(*_ATTRS), "part").alias("a"))
+            .select("ad_account_id", "dt", "spend", "a.*", MONTH))
 
 
 class IncrementalSpendFact:
-    """The spend fact under ``root``: ``fact/run=N/`` (the months written by run
-    N, Parquet by month) and ``commits/`` (one JSON record per committed run)."""
+    """The spend fact kept under ``root``, a versioned table by month."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.fact_path = f"{self.root}/fact"
-        self.commit_dir = f"{self.root}/commits"
-
-    # -- commit log ---------------------------------------------------------------
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).json(self.commit_dir)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-
-    def _last_run(self) -> int | None:
-        commits = self._commits()
-        return None if commits is None else commits.agg(F.max("run").alias("r")).first()["r"]
+        self.table = VersionedTable(spark, root, SPEND_FACT, MONTH)
 
     def last_commit(self) -> _dt.datetime | None:
         """Highest ``synced_at`` covered by a committed run."""
-        commits = self._commits()
-        if commits is None:
-            return None
-        last = commits.orderBy(F.col("run").desc()).first()
-        return _dt.datetime.fromisoformat(last["synced_through"]) if last else None
-
-    def _commit(self, run: int, synced_through: _dt.datetime) -> None:
-        """Append one commit record (a new file; readers see it whole)."""
-        (self.spark.createDataFrame([(run, synced_through.isoformat())], _COMMIT_SCHEMA)
-         .coalesce(1).write.mode("append").json(self.commit_dir))
-
-    # -- fact -----------------------------------------------------------------------
+        note = self.table.last().note
+        return _dt.datetime.fromisoformat(note) if note else None
+
     def read(self, as_of=None) -> DataFrame:
-        """The fact as of a date: its days before that date."""
-        return self._stored().select(*FACT_COLUMNS).filter(F.col("dt") < F.lit(AsOf.of(as_of).today))
-
-    def _stored(self) -> DataFrame | None:
-        """Each month as the newest committed run left it; None before the first."""
-        last = self._last_run()
-        if last is None:
-            return None
-        rows = (self.spark.read.parquet(self.fact_path).filter(F.col("run") <= last)
-                .withColumn("month", _month(F.col("dt"))))
-        newest = rows.groupBy("month").agg(F.max("run").alias("run"))
-        return rows.join(newest, ["month", "run"], "left_semi").drop("run")
+        """The fact as of a date: its days before that date. Later months and
+        folders that newer ones replaced are not opened."""
+        today = AsOf.of(as_of).today
+        months = {m: parts for m, parts in self.table.last().folders.items() if m <= f"{today:%Y-%m}"}
+        whole = self.table.read({m: parts for m, parts in months.items() if len(parts) == 1})
+        added_to = self.table.read({m: parts for m, parts in months.items() if len(parts) > 1})
+        rows = whole.select(*FACT_COLUMNS).union(one_row_per_pair(added_to).select(*FACT_COLUMNS))
+        return rows.filter(F.col("dt") < F.lit(today))
 
     def run(self, spend_daily: DataFrame, ad_accounts: DataFrame, business_profiles: DataFrame,
             business_users: DataFrame, upto: _dt.datetime | None = None,
             commit: bool = True) -> dict:
         """Apply the rows synced after the last commit (up to ``upto``)."""
-        since = self.last_commit()
+        before, since = self.table.last(), self.last_commit()
         rows = spend_daily
         if since is not None:
             rows = rows.filter(F.col("synced_at") > _ntz(since))
         if upto is not None:
             rows = rows.filter(F.col("synced_at") <= _ntz(upto))
-        covered = rows.agg(F.max("synced_at").alias("m")).first()["m"]
+        month = F.date_format("date_start", "yyyy-MM")
+        covered, months = rows.agg(F.max("synced_at"), F.collect_set(month)).first()
         if covered is None:
-            return {"run": None, "pairs": 0, "synced_through": since}
+            return {"run": None, "synced_through": since}
         valid = F.coalesce(F.col("ad_account_id").rlike(ACCOUNT_ID_PATTERN), F.lit(False))
-        touched = (merge_daily_spend(rows.filter(valid))
-                   .select("ad_account_id", "dt", F.col("spend").alias("new_spend")))
         attrs = account_attributes(ad_accounts, business_profiles, business_users)
-        fresh = touched.join(attrs.select("ad_account_id", *_ATTRS), "ad_account_id", "left")
-        stored = self._stored()
-        if stored is None:
-            merged = fresh.select("ad_account_id", "dt", F.col("new_spend").alias("spend"),
-                                  *_ATTRS)
-        else:
-            months = touched.select(_month(F.col("dt")).alias("month")).distinct()
-            old = (stored.join(months, "month", "left_semi")
-                   .select("ad_account_id", "dt", F.col("spend").alias("old_spend"),
-                           *[F.col(c).alias(f"old_{c}") for c in _ATTRS]))
-            both = old.join(fresh, ["ad_account_id", "dt"], "full_outer")
-            is_new = F.col("new_spend").isNotNull()
-            merged = both.select(
-                "ad_account_id", "dt",
-                F.greatest(F.col("old_spend"), F.col("new_spend")).alias("spend"),
-                *[F.when(is_new, F.col(c)).otherwise(F.col(f"old_{c}")).alias(c)
-                  for c in _ATTRS])
-        last = self._last_run()
-        run = 0 if last is None else last + 1
-        (merged.select(*FACT_COLUMNS).withColumn("stored_month", _month(F.col("dt")))
-         .hint("rebalance", "stored_month").write.mode("overwrite")
-         .option("partitionOverwriteMode", "static").partitionBy("stored_month")
-         .parquet(f"{self.fact_path}/run={run}"))
-        if commit:
-            self._commit(run, covered)
-        return {"run": run if commit else None, "synced_through": covered}
+        merged = (merge_daily_spend(rows.filter(valid)).join(attrs, "ad_account_id", "left")
+                  .select(*FACT_COLUMNS, F.date_format("dt", "yyyy-MM").alias(MONTH)))
+        full = {m: before.folders[m] for m in months if len(before.folders.get(m, ())) >= MOST_PARTS}
+        if full:
+            merged = one_row_per_pair(merged.withColumn("part", F.lit(_NEW))
+                                      .unionByName(self.table.read(full)))
+        part, written = self.table.write(merged.hint("rebalance", MONTH))
+        if not commit:
+            return {"run": None, "synced_through": covered}
+        after = self.table.commit(before, part, written, full, covered.isoformat())
+        return {"run": after.number, "synced_through": covered}
 
 
 def run_from_folder(spark: SparkSession, data_dir: str, root: str,

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from spendlens.plans import (campaign, campaign_sql, ledger, ledger_sql, metrics,
                              metrics_sql)
@@ -70,9 +71,9 @@ def test_merge_loads_equal_one_full_load(spark, sf_dir, scratch):
     pq.write_table(table.slice(0, half + 500), f"{scratch}/e1/part.parquet")
     pq.write_table(table.slice(half - 500), f"{scratch}/e2/part.parquet")
     merged = f"{scratch}/merged"
-    metrics.ingest_delivery(spark, f"{scratch}/e1", merged, merge=True)
-    metrics.ingest_delivery(spark, f"{scratch}/e2", merged, merge=True)
-    again = metrics.ingest_delivery(spark, f"{scratch}/e2", merged, merge=True)
+    metrics.ingest_delivery(spark, f"{scratch}/e1", merged)
+    metrics.ingest_delivery(spark, f"{scratch}/e2", merged)
+    again = metrics.ingest_delivery(spark, f"{scratch}/e2", merged)
     full = metrics.ingest_delivery(spark, f"{sf_dir}/ad_metrics.parquet", f"{scratch}/full")
     assert Counter(map(tuple, again.collect())) == Counter(map(tuple, full.collect()))
     raw = metrics.stored_delivery(spark, merged)
@@ -80,6 +81,45 @@ def test_merge_loads_equal_one_full_load(spark, sf_dir, scratch):
     assert raw.count() == spark.read.parquet(f"{sf_dir}/ad_metrics.parquet").distinct().count()
 
 
+def test_a_load_adds_to_its_days_or_replaces_them(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+
+    from spendlens.sources import schemas
+    from tests.test_edges import frame
+
+    def export(name, *rows):
+        frame(spark, schemas.AD_METRICS, [
+            {"ad_id": ad, "date_start": dt.datetime(2025, 6, day), "spend": Decimal(day), "currency": " usd"}
+            for ad, day in rows]).write.parquet(f"{scratch}/{name}")
+        return f"{scratch}/{name}"
+
+    def ads(rows):
+        return sorted((r.ad_id, r.dt.day, r.currency) for r in rows.collect())
+
+    path = f"{scratch}/table"
+    first = [("a", 1, "USD"), ("a", 2, "USD"), ("b", 1, "USD")]
+    assert ads(metrics.ingest_delivery(spark, export("e1", ("a", 1), ("b", 1), ("a", 2), ("a", 2)), path)) == first
+    # a part of a day adds to it
+    assert ads(metrics.ingest_delivery(spark, export("e2", ("c", 1), ("a", 1)), path)) == \
+        sorted([*first, ("c", 1, "USD")])
+    # a load that stops before its commit changes nothing
+    table = metrics.delivery_table(spark, path)
+    stored = metrics.stored_delivery(spark, path)
+    table.write(metrics.without_copies(stored.limit(1).withColumn("dt", F.lit("2025-06-01")), 1))
+    assert len(ads(metrics.read_clean_delivery(spark, path))) == 4
+    got = metrics.ingest_delivery(spark, export("e3", ("d", 1)), path, replace_days=True)
+    assert ads(got) == [("a", 2, "USD"), ("d", 1, "USD")]
+    assert len(table.superseded()) == 3 and not {f.rsplit("/", 1)[0] for f in got.inputFiles()} & {
+        "file://" + f for f in table.superseded()}
+
+
+def test_delivery_rows_are_shuffled_once(spark, sf_dir):
+    rows = spark.read.parquet(f"{sf_dir}/ad_metrics.parquet").withColumn("dt", F.lit("2025-06-01"))
+    plan = metrics.without_copies(rows, 3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
 def cat_columns():
     from spendlens.sources.schemas import AD_METRICS
     return AD_METRICS.fieldNames()
@@ -108,7 +148,7 @@ def test_command_line_ingest_merge(spark, sf_dir, scratch, capsys):
 
     out = f"{scratch}/cli_delivery"
     for _ in range(2):
-        main(["ingest", "--data", f"{sf_dir}/ad_metrics.parquet", "--out", out, "--merge"])
+        main(["ingest", "--data", f"{sf_dir}/ad_metrics.parquet", "--out", out])
     counts = [int(x) for x in capsys.readouterr().out.split()]
     expected = spark.read.parquet(f"{sf_dir}/ad_metrics.parquet").distinct().count()
     assert counts == [expected, expected]

@@ -129,6 +129,34 @@ def test_late_rows_only_raise_the_stored_spend(spark, scratch):
     assert [r.spend for r in fact.read().collect()] == [Decimal("12.00")]
 
 
+def test_a_read_opens_only_current_folders_and_busy_months_are_folded(spark, scratch, monkeypatch):
+    import datetime as dt
+    from decimal import Decimal
+
+    from spendlens.sources import schemas
+
+    monkeypatch.setattr(incremental, "MOST_PARTS", 2)
+    empty = [spark.createDataFrame([], s) for s in
+             (schemas.AD_ACCOUNTS, schemas.BUSINESS_PROFILES, schemas.BUSINESS_USERS)]
+    fact = incremental.IncrementalSpendFact(spark, f"{scratch}/folded")
+    assert fact.read().collect() == [] and fact.last_commit() is None
+    rows, want = [], {}
+    for i, (month, spend) in enumerate([(1, 5), (2, 1), (1, 7), (1, 6), (1, 9), (7, 3)]):
+        rows.append((f"act_{spend % 2}", "legacy", dt.datetime(2025, month, 5), Decimal(spend),
+                     dt.datetime(2025, 2, i + 1)))
+        fact.run(spark.createDataFrame(rows, schemas.SPEND_DAILY), *empty)
+        key = f"act_{spend % 2}", month
+        want[key] = max(spend, want.get(key, 0))
+    folders = fact.table.last().folders
+    assert {m: len(parts) for m, parts in folders.items()} == {"2025-01": 2, "2025-02": 1, "2025-07": 1}
+    got = fact.read("2025-06-20")
+    del want["act_1", 7]
+    assert {(r.ad_account_id, r.dt.month): r.spend for r in got.collect()} == want
+    opened = {f.rsplit("/", 1)[0].split("/parts/")[1] for f in got.inputFiles()}
+    assert opened == {f"part={p}/month={m}" for m, parts in folders.items() if m < "2025-07" for p in parts}
+    assert len(fact.table.superseded()) == 2
+
+
 def test_combiner_keeps_each_accounts_two_newest_events():
     import random
 
