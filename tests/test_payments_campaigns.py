@@ -115,7 +115,7 @@ def test_a_load_adds_to_its_days_or_replaces_them(spark, scratch):
 
 
 def test_delivery_rows_are_shuffled_once(spark, sf_dir):
-    rows = spark.read.parquet(f"{sf_dir}/ad_metrics.parquet").withColumn("dt", F.lit("2025-06-01"))
+    rows = spark.read.parquet(f"{sf_dir}/ad_metrics.parquet").withColumn("dt", F.to_date("date_start"))
     plan = metrics.without_copies(rows, 3)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
 
