@@ -431,14 +431,21 @@ def wide_book(matrix: DataFrame, book: str, grain: str) -> DataFrame:
 
 def owner_statement(fact_usd: DataFrame) -> DataFrame:
     """Per business owner, month and book: the amount (rupees for the INR
-    book, US dollars for the other), spending accounts and spending days."""
+    book, US dollars for the other), spending accounts and spending days.
+
+    Each account's days of a month are kept as the bits of one number; the
+    accounts of an owner are then counted as rows and their days put together.
+    """
     rows = book_amount(fact_usd.filter(F.col("euid").isNotNull()))
     amount = F.when(F.col("book") == "INR", F.col("spend").cast("double")) \
         .otherwise(F.col("usd"))
-    return (rows.groupBy("euid", F.trunc("dt", "month").alias("month"), "book")
-            .agg(F.sum(amount).alias("amount"),
-                 F.count_distinct("ad_account_id").alias("accounts"),
-                 F.count_distinct("dt").alias("days")))
+    keys = ["euid", "month", "book"]
+    per_account = (rows.groupBy("euid", F.trunc("dt", "month").alias("month"), "book", "ad_account_id")
+                   .agg(F.sum(amount).alias("amount"),
+                        F.bit_or(F.expr("shiftleft(1, day(dt) - 1)")).alias("days")))
+    return per_account.groupBy(*keys).agg(
+        F.sum("amount").alias("amount"), F.count("ad_account_id").alias("accounts"),
+        F.bit_count(F.bit_or("days")).cast("bigint").alias("days"))
 
 
 def tail_mean(fact: DataFrame, days: int = 30) -> DataFrame:
@@ -450,22 +457,58 @@ def tail_mean(fact: DataFrame, days: int = 30) -> DataFrame:
 
 
 def owner_activity(fact: DataFrame) -> DataFrame:
+    """Per owner: first and last spending day, distinct days and accounts, spend.
+
+    Days are first gathered per account as a bitmap (a bit for each day since
+    1970, good for 89 years), so that no row is copied for a distinct count.
+    """
     rows = fact.filter((F.col("spend") > 0) & F.col("euid").isNotNull())
-    return rows.groupBy("euid").agg(
-        F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"),
-        F.count_distinct("dt").alias("days"),
-        F.count_distinct("ad_account_id").alias("accounts"),
-        F.sum("spend").alias("spend"))
+    per_account = rows.groupBy("euid", "ad_account_id").agg(
+        F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"), F.sum("spend").alias("spend"),
+        F.bitmap_construct_agg(F.bitmap_bit_position(F.unix_date("dt"))).alias("days"))
+    return per_account.groupBy("euid").agg(
+        F.min("first_dt").alias("first_dt"), F.max("last_dt").alias("last_dt"),
+        F.bitmap_count(F.bitmap_or_agg("days")).alias("days"),
+        F.count("ad_account_id").alias("accounts"), F.sum("spend").cast("decimal(28,2)").alias("spend"))
+
 
+SKETCH_BITS = 14  # a sketch of 2**14 registers errs by about 0.7 %
 
-def monthly_active_estimate(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct spending accounts and owners per month
-    (HyperLogLog++, relative standard deviation ``rsd``)."""
+
+def monthly_active_sketches(fact: DataFrame) -> DataFrame:
+    """Per month a HyperLogLog sketch of its spending accounts and one of its
+    owners. A sketch has at most a few KB however many it has seen, and sketches
+    of several months can be merged without counting anyone twice."""
     spending = F.col("spend") > 0
-    return (fact.groupBy(F.trunc("dt", "month").alias("month"))
-            .agg(F.approx_count_distinct(F.when(spending, F.col("ad_account_id")), rsd)
-                 .alias("accounts"),
-                 F.approx_count_distinct(F.when(spending, F.col("euid")), rsd).alias("owners")))
+    return fact.groupBy(F.trunc("dt", "month").alias("month")).agg(
+        F.hll_sketch_agg(F.when(spending, F.col("ad_account_id")), SKETCH_BITS).alias("accounts"),
+        F.hll_sketch_agg(F.when(spending, F.col("euid")), SKETCH_BITS).alias("owners"))
+
+
+def monthly_active_estimate(sketches: DataFrame) -> DataFrame:
+    """Estimated spending accounts and owners of each month."""
+    return sketches.select("month", *[F.hll_sketch_estimate(c).alias(c) for c in ("accounts", "owners")])
+
+
+def active_in_months(sketches: DataFrame, lo=None, hi=None) -> DataFrame:
+    """Estimated accounts and owners that spent in any month from lo to hi."""
+    return sketches.filter(in_range(F.col("month"), lo, hi)).agg(
+        *[F.hll_sketch_estimate(F.hll_union_agg(c)).alias(c) for c in ("accounts", "owners")])
+
+
+def trailing_active_estimate(sketches: DataFrame, spans: Sequence[int] = (3, 12)) -> DataFrame:
+    """For every month with spend and each span: estimated accounts and owners
+    that spent in the ``months`` months up to it.
+
+    A month's sketches are handed to the months that they count for, a fixed
+    number of small rows."""
+    handed = sketches.select(
+        F.explode(F.array(*[F.lit(s) for s in spans])).alias("months"), "month", "accounts", "owners") \
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.col("months") - 1)))
+    merged = (handed.groupBy("months", F.add_months("month", F.col("ahead")).alias("month"))
+              .agg(*[F.hll_sketch_estimate(F.hll_union_agg(c)).alias(c) for c in ("accounts", "owners")]))
+    return (merged.join(sketches.select("month"), "month", "left_semi")
+            .select("month", "months", "accounts", "owners"))
 
 
 def last_month_top10(fact: DataFrame, as_of=None) -> DataFrame:
@@ -602,9 +645,19 @@ def first_last_active_day(spark: SparkSession, data_dir: str, as_of=None) -> Dat
     return owner_activity(_fact(spark, data_dir, as_of)[1])
 
 
+def _stored_sketches(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
+    return sinks.stored(monthly_active_sketches(_fact(spark, data_dir, as_of)[1]), "active_sketches")
+
+
 def approx_active_accounts_monthly(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Approximate distinct spending accounts and owners per month."""
-    return monthly_active_estimate(_fact(spark, data_dir, as_of)[1])
+    return monthly_active_estimate(_stored_sketches(spark, data_dir, as_of))
+
+
+def active_accounts_trailing(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Approximate accounts and owners active in the last 3 and 12 months, as of
+    each month."""
+    return trailing_active_estimate(_stored_sketches(spark, data_dir, as_of))
 
 
 def owner_monthly_statement(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from spendlens.functions.clock import AsOf
 from spendlens.plans import campaign, creative, funds, ledger, metrics, portfolio, review, status
 from spendlens.plans.accounts import account_attributes, build_account_directory
 from spendlens.plans.spend import currencies_needing_rate, store_spend_fact, usd_fact
-from spendlens.session import work_folder
+from spendlens.session import WorkRun, work_folder
 from spendlens.sources import sinks
 from spendlens.sources.catalog import Catalog
 
@@ -47,7 +48,7 @@ def report_builders(cat: Catalog, fact: DataFrame, transitions: DataFrame,
     report = sinks.stored(campaign.campaign_spend_rows(
         delivery, campaigns, as_of, campaign.platform_campaign_ids(cat.ad_objects),
         rows_distinct=True), "campaign_spend")
-    matrix = portfolio.key_account_matrix(fact, transitions, "Month", None, as_of)
+    by_month = portfolio.key_account_matrix(fact, transitions, "Month", None, as_of)
     return {
         "usd_convert": lambda: fu.select("ad_account_id", "dt", "currency_code", "spend",
                                          "factor", "usd"),
@@ -57,8 +58,9 @@ def report_builders(cat: Catalog, fact: DataFrame, transitions: DataFrame,
         "status_flag_matrix": lambda: status.flag_counts(
             analysis.filter(F.col("euid").isNotNull()), ["euid"]),
         "spend_bucket_labels": lambda: portfolio.spend_by_bucket_all_grains(fact),
-        "euid_bucket_spend": lambda: portfolio.owner_bucket_spend(fact, "Month"),
-        "key_account_spend_matrix": lambda: matrix,
+        "euid_bucket_spend": lambda: portfolio.owner_bucket_spend(fact, "Date"),
+        "key_account_spend_matrix": lambda: portfolio.key_account_matrix(fact, transitions, "Date", None,
+                                                                         as_of),
         "time_frame_bounds": lambda: portfolio.frame_row_counts(fact, as_of),
         "top_accounts_in_time_frame": lambda: portfolio.top_accounts(
             fu, transitions, "last_30_days", 10, as_of),
@@ -73,7 +75,9 @@ def report_builders(cat: Catalog, fact: DataFrame, transitions: DataFrame,
         "period_spend_summary_other": lambda: portfolio.period_summary(fact, "other", as_of),
         "tail_mean_spend": lambda: portfolio.tail_mean(fact),
         "first_last_active_day": lambda: portfolio.owner_activity(fact),
-        "approx_active_accounts_monthly": lambda: portfolio.monthly_active_estimate(fact),
+        "active_sketches_monthly": lambda: portfolio.monthly_active_sketches(fact),
+        "approx_active_accounts_monthly": lambda: portfolio.monthly_active_estimate(
+            portfolio.monthly_active_sketches(fact)),
         "owner_monthly_statement": lambda: portfolio.owner_statement(fu),
         "rejection_reasons_monthly": lambda: review.rejection_reasons_by_month(latest),
         "yesterday_rejected_accounts": lambda: review.accounts_rejected_yesterday(latest, as_of),
@@ -104,7 +108,7 @@ def report_builders(cat: Catalog, fact: DataFrame, transitions: DataFrame,
         "latest_status_per_account": lambda: status.latest_status_per_account(cat.spark, cat.root),
         "review_latest": lambda: latest,
         "key_account_spend_pivot": lambda: portfolio.key_account_pivot(
-            matrix, as_of=as_of, first_day=fact.agg(F.min("dt")).first()[0]),
+            by_month, as_of=as_of, first_day=fact.agg(F.min("dt")).first()[0]),
         "book_spend_matrix": lambda: portfolio.book_matrix(fu, as_of=as_of),
         "account_downtime_history": lambda: status.downtimes(cat.account_status_log),
         "campaign_spend_by_bucket": lambda: campaign.campaign_buckets(
@@ -135,7 +139,8 @@ def refresh(spark: SparkSession, data_dir: str, out: str, as_of=None,
     Reports are independent once the fact and transitions are stored, so up
     to ``parallel_reports`` of them (default: 8, or fewer cores) are submitted
     as concurrent Spark jobs; small reports then share the cluster instead of
-    queueing behind each other.
+    queueing behind each other. What they keep for themselves is removed once all
+    are written.
     """
     a = AsOf.of(as_of)
     cat = Catalog(spark, data_dir)
@@ -155,15 +160,17 @@ def refresh(spark: SparkSession, data_dir: str, out: str, as_of=None,
     else:
         sinks.write_table(metrics.distinct_delivery(cat.ad_metrics), f"{out}/delivery_distinct")
         delivery = spark.read.parquet(f"{out}/delivery_distinct")
-    builders = report_builders(cat, fact, transitions, a.today, delivery)
+    workers = parallel_reports or max(1, min(8, spark.sparkContext.defaultParallelism))
+    with WorkRun(spark) as work, ThreadPoolExecutor(max_workers=workers) as pool:
+        builders = report_builders(cat, fact, transitions, a.today, delivery)
 
-    def write(name: str) -> tuple[str, str]:
-        sinks.write_table(builders[name](), f"{out}/{name}")
-        return name, f"{out}/{name}"
+        def write(name: str) -> tuple[str, str]:
+            sinks.write_table(builders[name](), f"{out}/{name}")
+            return name, f"{out}/{name}"
 
-    workers = parallel_reports or max(1, min(8, spark.sparkContext.defaultParallelism))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        written += list(pool.map(write, builders))
+        written += [job.result() for job in
+                    [pool.submit(copy_context().run, write, name) for name in builders]]
+    work.release()
     ledger.export_amounts_due(cat.ad_accounts, f"{out}/amount_due_export")
     written.append(("amount_due_export", f"{out}/amount_due_export"))
     summaries = []

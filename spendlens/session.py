@@ -9,6 +9,7 @@ threshold (larger sides fall back to a sort-merge join).
 from __future__ import annotations
 
 import uuid
+from contextvars import ContextVar, Token
 
 from pyspark.sql import SparkSession
 
@@ -68,7 +69,53 @@ def work_folder(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """A folder under the checkpoint root for job ``name``.
 
     ``fresh`` gives a new, unique folder per call (one run); otherwise the
-    same folder is returned every time so a job can resume from it.
+    same folder is returned every time so a job can resume from it. Fresh
+    folders made within a :class:`WorkRun` are listed there.
     """
     base = f"{checkpoint_root(spark)}/spendlens/{name}"
-    return f"{base}/{uuid.uuid4().hex}" if fresh else base
+    if not fresh:
+        return base
+    path, made = f"{base}/{uuid.uuid4().hex}", _made.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+_made: ContextVar[list[str] | None] = ContextVar("work folders of the run", default=None)
+
+
+class WorkRun:
+    """The work folders that jobs make within a ``with`` block.
+
+    Jobs keep results that they need more than once in such folders, and plans
+    go on reading them. When everything built in the block has been written or
+    collected, :meth:`release` removes these folders and no others::
+
+        with WorkRun(spark) as run:
+            report = portfolio.period_spend_summary(spark, tables)
+        report.write.parquet(out)
+        run.release()
+
+    Runs of several threads do not mix. A thread started within the block takes
+    part if it runs in a copy of its context.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folders: list[str] = []
+        self._token: Token | None = None
+
+    def __enter__(self) -> WorkRun:
+        self._token = _made.set(self.folders)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _made.reset(self._token)
+
+    def release(self) -> None:
+        """Remove the folders made so far; results read from them end with them."""
+        settings = self.spark._jsc.hadoopConfiguration()
+        while self.folders:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folders[-1])
+            path.getFileSystem(settings).delete(path, True)
+            self.folders.pop()
