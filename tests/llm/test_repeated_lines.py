@@ -1,4 +1,5 @@
 import random
+import re
 
 from spendlens.llm.repeated_lines import documents_without_repeated_passages, remove_repeated_passages
 from tests.llm.brute import documents
@@ -15,6 +16,10 @@ def expected(texts: dict) -> dict:
             doc, line = first.setdefault(two, (i, at))
             if doc != i or at >= line + 2:
                 gone |= {at, at + 1}
+        runs = "".join("x" if k in gone else " " for k in range(len(lines)))
+        for run in re.finditer("x+", runs):  # short runs stay
+            if sum(len(x.encode().split()) for x in lines[run.start():run.end()]) < 5:
+                gone -= set(range(*run.span()))
         ends = ["\n"] * (len(lines) - 1) + ["\n" if (texts[i] or "").endswith("\n") else ""]
         kept = "".join(x + end for k, (x, end) in enumerate(zip(lines, ends)) if k not in gone)
         out[i] = (kept, len(lines), len(gone))
@@ -48,6 +53,14 @@ def test_two_shared_lines_go_wherever_they_stand(spark):
     assert rows == {0: texts[0]} | {i: f"before {i}\nafter {i}" for i in range(1, 30)}
 
 
+def test_blank_lines_and_brackets_stay(spark):
+    texts = ["a {\n  one();\n}\n\n\nb", "c\n\n\nd", "e {\n  two();\n}\n\n\nf"]
+    passage = "\n\n" + "a passage of fifty words " * 5 + "\n}\n" + "and its second line " * 6
+    rows = {r.doc_id: r.text for r in remove_repeated_passages(
+        documents(spark, [*texts, "g" + passage, "h" + passage])).collect()}
+    assert rows == dict(enumerate([*texts, "g" + passage, "h\n"]))
+
+
 def test_common_single_lines_stay(spark):
     rows = remove_repeated_passages(documents(spark, ["same line"] * 30)).collect()
     assert len(rows) == 30 and all(r.text == "same line" for r in rows)

@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+from spendlens.llm import repeated_substrings
 from spendlens.llm.repeated_substrings import (LENGTH, documents_without_repeated_substrings,
                                                remove_repeated_substrings)
 from tests.llm.brute import documents
@@ -32,6 +33,42 @@ def test_whole_table(spark, sf_dir):
     assert {i: (got.get(i), w) for i, w in want.items() if got.get(i) != w} == {} and len(got) == len(want)
 
 
+def test_texts_that_differ_within_an_anchor_are_kept(spark):
+    # made-up strings with two changed bytes, at places where a sum of eight-byte words can balance them
+    texts = ["ieqh524yng5by1a2rogubbb8ayn1b7o259owoo3sb09glshv61", "ieqh524yng5by1a2rogubbb8ayn1b7o259oaoo3sb09glsh461"]
+    rng = random.Random(1)
+    for _ in range(300):
+        text = bytearray(rng.choices(b"abcdefghijklmnop0123456789", k=50))
+        texts.append(text.decode())
+        place, by = rng.randrange(37), rng.choice([1, -1])
+        text[place] += by
+        text[place + 12] -= by
+        texts.append(text.decode())
+    rows = remove_repeated_substrings(documents(spark, texts)).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in rows} == dict(enumerate(texts))
+
+
+def test_hot_anchors_in_small_memory_and_whole_characters(spark, monkeypatch):
+    rng = random.Random(5)
+    passage = "é" * 7 + "".join(rng.choices("abcdefgh ü", k=90))
+    texts = ["".join(rng.choices("xyz ñ", k=rng.randrange(40))) + passage + "".join(rng.choices("xyz ñ", k=40))
+             for _ in range(400)]
+    want = expected(dict(enumerate(texts)))
+    monkeypatch.setattr(repeated_substrings, "_AT_ONCE", 50)
+    batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}
+    for name, value in batches.items():
+        spark.conf.set(name, value)
+    try:
+        rows = remove_repeated_substrings(documents(spark, texts)).collect()
+        whole = remove_repeated_substrings(documents(spark, texts), as_text=True).collect()
+    finally:
+        for name in batches:
+            spark.conf.unset(name)
+    kept = {r.doc_id: bytes(r.kept) for r in rows}
+    assert {i: hashlib.sha256(k).hexdigest() for i, k in kept.items()} == {i: w[3] for i, w in want.items()}
+    assert {r.doc_id: r.text for r in whole} == {i: k.decode(errors="ignore") for i, k in kept.items()}
+
+
 def test_odd_texts(spark):
     rng = random.Random(9)
 
