@@ -34,7 +34,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.common import as_bytes, blocks, id_and_text, read_documents, record_batch, stored
+from spendlens.llm.common import (as_bytes, id_and_text, read_documents, record_batch, stored,
+                                  text_blocks)
 from spendlens.llm.components import connected_components
 from spendlens.llm.words import mix, random_values, shingle_sets
 
@@ -77,18 +78,17 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("h1", pa.int64()),
                         ("h2", pa.int64()), *((c, pa.int64()) for c in _SKETCH_NAMES)])
     for batch in batches:
-        ids, texts = batch.column(0), as_bytes(batch.column(1))
-        rows = np.zeros((len(texts), 3 + len(_SKETCH_NAMES)), dtype=np.int64)
+        rows = np.zeros((len(batch), 3 + len(_SKETCH_NAMES)), dtype=np.int64)
         at = 0
-        for start, stop in blocks(texts):
-            for own in shingle_sets(texts[start:stop], SHINGLE_WORDS):
+        for _, texts in text_blocks(batch.column(1)):
+            for own in shingle_sets(texts, SHINGLE_WORDS):
                 rows[at, 0] = len(own)
                 rows[at, 1] = own.sum(dtype=np.uint64).astype(np.int64)
                 rows[at, 2] = mix(own ^ np.uint64(0x5A)).sum(dtype=np.uint64).astype(np.int64)
                 rows[at, 3:3 + CHUNKS] = signature(own)
                 rows[at, 3 + CHUNKS:] = parities(own)
                 at += 1
-        yield record_batch([ids, *rows.T.copy()], schema)
+        yield record_batch([batch.column(0), *rows.T.copy()], schema)
 
 
 def sketches(docs: DataFrame) -> DataFrame:
@@ -142,12 +142,12 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     last, other = None, None
     for batch in batches:
         a, b = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-        own, partner = as_bytes(batch.column(2)), as_bytes(batch.column(3))
+        own, partner = batch.column(2), batch.column(3)  # copied one by one
         linked = []
         for i in range(len(a)):
             if b[i] != last:
-                last, other = b[i], shingle_sets([partner[i]], SHINGLE_WORDS)[0]
-            mine = shingle_sets([own[i]], SHINGLE_WORDS)[0]
+                last, other = b[i], shingle_sets(as_bytes(partner[i:i + 1]), SHINGLE_WORDS)[0]
+            mine = shingle_sets(as_bytes(own[i:i + 1]), SHINGLE_WORDS)[0]
             both = len(np.intersect1d(mine, other, assume_unique=True))
             if 100 * both >= SIMILARITY_PERCENT * (len(mine) + len(other) - both):
                 linked.append(i)

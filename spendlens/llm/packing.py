@@ -17,13 +17,14 @@ import zlib
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlens.llm.common import as_bytes, id_and_text, read_documents, record_batch, stored
+from spendlens.llm.common import id_and_text, read_documents, record_batch, stored, text_blocks
 from spendlens.llm.tokens import codec, default_vocabulary, read_vocabulary
 
 SEQUENCE_TOKENS = 1024
@@ -111,8 +112,8 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, end = codec(content.value), np.array([END_OF_DOCUMENT], dtype="<u4")
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1))):
+            rows, texts = [], chain.from_iterable(found for _, found in text_blocks(batch.column(1)))
+            for doc_id, text in zip(batch.column(0).to_pylist(), texts):
                 ids = np.concatenate([coder.merge(text), end])
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 rows += [(doc_id, k, i, j - i, zlib.crc32(ids[i:j].tobytes()))
