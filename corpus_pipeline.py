@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from spendlens.llm import (near_duplicates, packing, quality, repeated_lines, repeated_substrings,
                            tokens)
 from spendlens.llm.common import read_documents, stored
+from spendlens.session import WorkRun
 
 
 ROW = "_row"
@@ -37,13 +38,6 @@ def _by_number(rows: DataFrame) -> DataFrame:
     return rows.select(F.col(ROW).alias("doc_id"), "text")
 
 
-def _with_texts(rows: DataFrame, texts: DataFrame, columns: list[str]) -> DataFrame:
-    """Numbered rows with the texts of another table, and character counts to match."""
-    texts = texts.select(F.col("doc_id").alias(ROW), "text")
-    rows = rows.drop("text", "n_chars").join(texts, ROW)
-    return rows.withColumn("n_chars", F.length("text").cast("bigint")).select(*columns)
-
-
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
@@ -51,9 +45,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages of several lines that stand in an earlier document."""
+    """Cuts passages of several lines that stand in an earlier document.
+
+    A document that would lose most of its text is a copy of others, not one that
+    quotes them. It stays whole, since the next stage recognises copies by what
+    they share and would not know them by their remains.
+    """
     rows = _numbered(docs)
-    return _with_texts(rows, repeated_lines.remove_repeated_passages(_by_number(rows)), docs.columns)
+    cut = repeated_lines.remove_repeated_passages(_by_number(rows)).select(
+        F.col("doc_id").alias(ROW), F.col("text").alias("_cut"))
+    whole = F.length("_cut") * 2 < F.length("text")
+    return (rows.join(cut, ROW).withColumn("text", F.when(whole, F.col("text")).otherwise(F.col("_cut")))
+            .withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,11 +71,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def remove_repeated_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts strings of 50 bytes or more that stand in an earlier document."""
+    """Cuts strings of 50 bytes or more that stand in an earlier document, and
+    drops documents of which nothing is left."""
     rows = _numbered(docs)
-    left = repeated_substrings.remove_repeated_substrings(_by_number(rows))
-    return _with_texts(rows, left.select(
-        "doc_id", repeated_substrings.whole_characters(F.col("kept")).alias("text")), docs.columns)
+    left = (repeated_substrings.remove_repeated_substrings(_by_number(rows), as_text=True)
+            .filter("text != '' or n_bytes = 0").select(F.col("doc_id").alias(ROW), "text"))
+    return (rows.drop("text", "n_chars").join(left, ROW)
+            .withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -93,8 +98,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents table under ``sf_dir``."""
+    """All stages over the documents table under ``sf_dir``. What a stage keeps
+    for itself is removed once its result is stored."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "_"))
+        with WorkRun(spark) as work:
+            result = stage(spark, docs, sf_dir)
+        docs = stored(result, name.replace(" ", "_"))
+        work.release()
     return docs
