@@ -31,6 +31,7 @@ from spendlens.llm.words import mix, random_values, word_hashes
 
 ORDER = 3
 PRIOR = 3.0
+HASH_BITS = 56  # two of a trillion n-grams are taken for one with a chance of 1 in 70,000
 BLOCK_BYTES = 4 << 20  # of text; a longer text is a block of its own
 RANGE_TOKENS = 500_000  # for each range of hashes
 _END, _FACTOR = random_values(2, 4) | np.uint64(1)  # the end of a text counts as a word
@@ -40,29 +41,39 @@ _TEXTS = pa.schema([("doc_id", pa.int64()), ("training", pa.bool_()), ("text", p
 def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Number of tokens of each text, its end included, and for every token the
     hashes of the n-grams that end there, by order. Hashes of single words are
-    odd, those of longer n-grams even, and 0 where the text has too few words."""
+    odd, those of longer n-grams even, and 0 where the text has too few words.
+    They have ``HASH_BITS`` bits, since most of what blocks send is hashes."""
     words, lengths = word_hashes(texts)
     words = np.insert(words, np.cumsum(lengths), _END)
     lengths = lengths + 1
     place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     found = np.zeros((ORDER, len(words)), dtype=np.uint64)
-    found[0] = words | np.uint64(1)
+    gram, cut = words, np.uint64(64 - HASH_BITS)
+    found[0] = (gram >> cut) | np.uint64(1)
     for k in range(1, ORDER):
-        found[k, 1:] = mix(found[k - 1, :-1] * _FACTOR + words[1:]) & ~np.uint64(1)
-        found[k, place < k] = 0
+        gram = np.concatenate([gram[:1], mix(gram[:-1] * _FACTOR + words[1:])])
+        found[k] = np.where(place < k, 0, (gram >> cut) & ~np.uint64(1))
     return lengths, found
 
 
 def log_chances(counts: np.ndarray, found: np.ndarray, total: int, distinct: int) -> np.ndarray:
-    """Log10 probability of every token, by the longest order used, given the
-    training counts of the n-grams that end there."""
-    chance = np.empty(counts.shape)
-    chance[0] = (counts[0] + 1) / (total + distinct + 1)
+    """Log10 probability of every token on a walk from left to right, by the
+    longest order used, given the training counts of the n-grams that end there.
+
+    An n-gram that was seen has seen beginnings, so the state in which the walk
+    reaches a token is known from the counts alone, and the step from it can be
+    taken for all tokens at once: the arc of the word if there is one, or else the
+    failure arc and whatever the shorter state does.
+    """
+    step = np.empty(counts.shape)
+    step[0] = (counts[0] + 1) / (total + distinct + 1)
     for k in range(1, len(counts)):
-        before = np.concatenate([[0], counts[k - 1, :-1]])
-        # Without an occurrence this is the failure arc's weight times the shorter arc.
-        chance[k] = np.where(found[k] != 0, (counts[k] + PRIOR * chance[k - 1]) / (before + PRIOR), chance[k - 1])
-    return np.log10(chance)
+        state = np.concatenate([[0], counts[k - 1, :-1]])  # how often it was reached in training
+        arc = (counts[k] + PRIOR * step[k - 1]) / (state + PRIOR)
+        exists = found[k] != 0  # a text's first words have no longer state to leave
+        failure = np.where(exists, PRIOR / (state + PRIOR), 1.0)
+        step[k] = np.where(exists & (counts[k] > 0), arc, failure * step[k - 1])
+    return np.log10(step)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -109,7 +120,7 @@ def _read_block(data: bytes) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarr
 
 def _edges(keys: np.ndarray, bits: int) -> np.ndarray:
     """Where each of the 2^``bits`` ranges of hashes begins in sorted ``keys``."""
-    starts = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+    starts = np.arange(1 << bits, dtype=np.uint64) << np.uint64(HASH_BITS - bits)
     return np.append(np.searchsorted(keys, starts), len(keys))
 
 

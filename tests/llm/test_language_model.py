@@ -1,4 +1,5 @@
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -43,6 +44,47 @@ def test_scores_of_the_whole_table(spark, sf_dir):
     assert sum(r.score for r in new) > sum(r.base_score for r in new)
 
 
+def automaton(texts: list, total: int, distinct: int) -> tuple[dict, dict]:
+    """Arcs (state and word to log-probability and next state) and failure arcs
+    (state to weight and shorter state) of a model of the given texts."""
+    seen = Counter(tuple(t[i:i + k]) for t in texts for k in range(1, lm.ORDER + 1) for i in range(len(t) - k + 1))
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (seen[gram] + 1) / (total + distinct + 1)
+        return (seen[gram] + lm.PRIOR * chance(gram[1:])) / (seen[gram[:-1]] + lm.PRIOR)
+
+    def state(gram):
+        gram = gram[-lm.ORDER + 1:]
+        while gram and not seen[gram]:
+            gram = gram[1:]
+        return gram
+
+    arcs = {(g[:-1], g[-1]): (math.log10(chance(g)), state(g)) for g in seen}
+    failures = {g: (math.log10(lm.PRIOR / (seen[g] + lm.PRIOR)), g[1:]) for g in seen if len(g) < lm.ORDER}
+    return arcs, failures
+
+
+def test_scores_equal_a_walk_through_the_automaton(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices("abcdefgh", weights=range(1, 9), k=rng.randrange(12))) for _ in range(80)]
+    own = [words(t) + [b""] for t in texts]
+    seen = Counter(w for t in own[:50] for w in t)
+    total, distinct = sum(seen.values()), len(seen)
+    arcs, failures = automaton(own[:50], total, distinct)
+    unseen = math.log10(1 / (total + distinct + 1)), ()
+    rows = {r.doc_id: r.score for r in lm.score(documents(spark, texts), F.col("doc_id") < 50).collect()}
+    for i, text in enumerate(own):
+        score, state = 0.0, ()
+        for word in text:
+            while (state, word) not in arcs and state:
+                weight, state = failures[state]
+                score += weight
+            weight, state = arcs.get((state, word), unseen)
+            score += weight
+        assert rows[i] == pytest.approx(score, rel=1e-9)
+
+
 def test_probabilities_sum_to_one_in_every_state():
     texts = [b"a b a b c", b"a b c", b"b c a b", b"a a", b"", b"rare a b words"]
     seen = Counter(lm.grams(texts)[1].ravel().tolist())
