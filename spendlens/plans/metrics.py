@@ -35,15 +35,16 @@ def delivery_table(spark: SparkSession, table_path: str) -> VersionedTable:
     return VersionedTable(spark, table_path, AD_METRICS, DAY)
 
 
-def without_copies(rows: DataFrame, pieces: int) -> DataFrame:
+def without_copies(rows: DataFrame, pieces: int, tasks: int) -> DataFrame:
     """Distinct delivery rows, dealt out as they are to be written.
 
     Copies of a row share its day and its hash. Rows are dealt by both, so that
     copies meet in one task, a day has at most ``pieces`` files however large it
-    is, and no account gathers in one task; the rows are shuffled only once.
+    is, and no account gathers in one task; the rows are shuffled only once. The
+    number of tasks is fixed, since few rows can still be many files to write.
     """
     piece = F.pmod(F.xxhash64(*rows.columns), F.lit(pieces))
-    return rows.withColumn("_piece", piece).repartition(DAY, "_piece").distinct().drop("_piece")
+    return rows.withColumn("_piece", piece).repartition(tasks, DAY, "_piece").distinct().drop("_piece")
 
 
 def ingest_delivery(spark: SparkSession, source_path: str, table_path: str,
@@ -67,8 +68,9 @@ def ingest_delivery(spark: SparkSession, source_path: str, table_path: str,
     if not replace_days:
         stored = {d: before.folders[d] for d in days if d in before.folders}
         rows = rows.unionByName(table.read(stored).drop("part"))
-    busiest = rows.groupBy(DAY).count().agg(F.max("count")).first()[0] or 0
-    part, written = table.write(without_copies(rows, 1 + busiest // ROWS_PER_FILE))
+    busiest, total = (n or 0 for n in rows.groupBy(DAY).count().agg(F.max("count"), F.sum("count")).first())
+    tasks = max(spark.sparkContext.defaultParallelism, 2 * total // ROWS_PER_FILE)
+    part, written = table.write(without_copies(rows, 1 + busiest // ROWS_PER_FILE, tasks))
     table.commit(before, part, written, days)
     return read_clean_delivery(spark, table_path)
 

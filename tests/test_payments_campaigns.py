@@ -106,7 +106,7 @@ def test_a_load_adds_to_its_days_or_replaces_them(spark, scratch):
     # a load that stops before its commit changes nothing
     table = metrics.delivery_table(spark, path)
     stored = metrics.stored_delivery(spark, path)
-    table.write(metrics.without_copies(stored.limit(1).withColumn("dt", F.lit("2025-06-01")), 1))
+    table.write(metrics.without_copies(stored.limit(1).withColumn("dt", F.lit("2025-06-01")), 1, 1))
     assert len(ads(metrics.read_clean_delivery(spark, path))) == 4
     got = metrics.ingest_delivery(spark, export("e3", ("d", 1)), path, replace_days=True)
     assert ads(got) == [("a", 2, "USD"), ("d", 1, "USD")]
@@ -116,7 +116,7 @@ def test_a_load_adds_to_its_days_or_replaces_them(spark, scratch):
 
 def test_delivery_rows_are_shuffled_once(spark, sf_dir):
     rows = spark.read.parquet(f"{sf_dir}/ad_metrics.parquet").withColumn("dt", F.to_date("date_start"))
-    plan = metrics.without_copies(rows, 3)._jdf.queryExecution().executedPlan().toString()
+    plan = metrics.without_copies(rows, 3, 8)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
 
 
