@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.clock import AsOf
-from spendlens.plans import campaign, creative, funds, ledger, metrics, portfolio, review, status
+from spendlens.plans import (campaign, creative, delivery as delivery_costs, forecast, funds, ledger, metrics,
+                             outages, owners, portfolio, review, status)
 from spendlens.plans.accounts import account_attributes, build_account_directory
 from spendlens.plans.spend import currencies_needing_rate, store_spend_fact, usd_fact
 from spendlens.session import WorkRun, work_folder
@@ -42,7 +43,7 @@ def report_builders(cat: Catalog, fact: DataFrame, transitions: DataFrame,
     attrs = account_attributes(cat.ad_accounts, cat.business_profiles, cat.business_users)
     analysis = status.account_status_directory(directory, transitions)
     latest = sinks.stored(review.latest_reviews(cat.ad_reviews), "latest_reviews")
-    owners = review.global_owner(cat.ad_accounts, cat.business_profiles, cat.business_users)
+    profile_owners = review.global_owner(cat.ad_accounts, cat.business_profiles, cat.business_users)
     campaigns = campaign.platform_campaigns(cat.ad_objects, cat.business_profiles,
                                             cat.business_users, as_of)
     report = sinks.stored(campaign.campaign_spend_rows(
@@ -81,7 +82,7 @@ def report_builders(cat: Catalog, fact: DataFrame, transitions: DataFrame,
         "owner_monthly_statement": lambda: portfolio.owner_statement(fu),
         "rejection_reasons_monthly": lambda: review.rejection_reasons_by_month(latest),
         "yesterday_rejected_accounts": lambda: review.accounts_rejected_yesterday(latest, as_of),
-        "ad_rejection_stats": lambda: review.rejection_stats(latest, cat.ad_accounts, owners,
+        "ad_rejection_stats": lambda: review.rejection_stats(latest, cat.ad_accounts, profile_owners,
                                                             as_of),
         "domains_per_account": lambda: creative.account_domains(cat.ad_creatives),
         "objectives_per_account": lambda: creative.account_objectives(cat.ad_objects),
@@ -118,6 +119,14 @@ def report_builders(cat: Catalog, fact: DataFrame, transitions: DataFrame,
         "payment_ledger_us": lambda: ledger.payment_ledger_us(cat.spark, cat.root),
         "ad_account_daily_from_metrics": lambda: metrics.account_daily(delivery,
                                                                        rows_distinct=True),
+        "audience_performance": lambda: delivery_costs.audience_costs(delivery, fx, rows_distinct=True),
+        "disapproved_ad_spend": lambda: delivery_costs.disapproved_spend(latest, delivery, fx,
+                                                                         rows_distinct=True),
+        "owner_retention_monthly": lambda: owners.retention(fu, as_of),
+        "statement_corrections": lambda: owners.late_corrections(cat.spend_daily, attrs, fx, as_of),
+        "downtime_spend_loss": lambda: outages.downtime_losses(
+            cat.account_status_log, fact.select("ad_account_id", "dt", "spend"), attrs, fx, as_of),
+        "account_spend_forecast": lambda: forecast.weekly_forecast(fact, attrs, fx, as_of),
     }
 
 

@@ -92,9 +92,13 @@ def fact_core(spend_daily: DataFrame, as_of: _dt.date | str | None = None) -> Da
     unique per account), so reports that use no attribute read this and skip
     the dimension work entirely.
     """
+    return merge_daily_spend(complete_days(spend_daily, as_of)).select("ad_account_id", "dt", "spend")
+
+
+def complete_days(spend_daily: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
+    """The input rows that the fact is made of: valid accounts, days before ``as_of``."""
     today = AsOf.of(as_of).today
-    rows = spend_daily.filter((F.to_date("date_start") < F.lit(today)) & _valid_id())
-    return merge_daily_spend(rows).select("ad_account_id", "dt", "spend")
+    return spend_daily.filter((F.to_date("date_start") < F.lit(today)) & _valid_id())
 
 
 def spend_fact_from(cat: Catalog, as_of: _dt.date | str | None = None) -> DataFrame:
