@@ -21,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.common import as_bytes, id_and_text, read_documents, record_batch
+from spendlens.llm.common import id_and_text, read_documents, record_batch, text_blocks
 
 TRAINING_ROWS = 5_000
 ORDERS = (1, 2, 3, 4)
 FEATURE_BITS = 18
 ACCEPT_FROM = 0.3
 _PIECE = 1 << 20
+_BITMAP_BYTES = (1 << FEATURE_BITS) // 8
 
 
 def features(text: bytes) -> np.ndarray:
@@ -44,6 +45,22 @@ def features(text: bytes) -> np.ndarray:
     return np.flatnonzero(present).astype(np.int32)
 
 
+def packed(found: np.ndarray) -> bytes:
+    """Feature ids as a list of numbers, or as a bitmap where that is shorter: a
+    text takes 32 KB at most, however long it is."""
+    if 4 * len(found) < _BITMAP_BYTES:
+        return found.tobytes()
+    present = np.zeros(1 << FEATURE_BITS, dtype=bool)
+    present[found] = True
+    return np.packbits(present).tobytes()
+
+
+def unpacked(row: bytes) -> np.ndarray:
+    if len(row) < _BITMAP_BYTES:
+        return np.frombuffer(row, np.int32)
+    return np.flatnonzero(np.unpackbits(np.frombuffer(row, np.uint8)).view(bool))
+
+
 @dataclass
 class QualityModel:
     ratios: np.ndarray  # log-count ratio of each feature
@@ -62,31 +79,39 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
-def log_count_ratios(rows: list[np.ndarray], good: np.ndarray) -> np.ndarray:
+def log_count_ratios(rows: list[bytes], good: np.ndarray) -> np.ndarray:
     counts = np.ones((2, 1 << FEATURE_BITS))
     for found, label in zip(rows, good):
-        counts[int(label), found] += 1
+        counts[int(label), unpacked(found)] += 1
     shares = counts / counts.sum(axis=1, keepdims=True)
     return np.log(shares[1] / shares[0])
 
 
-def fit_hinge(rows: list[np.ndarray], good: np.ndarray, ratios: np.ndarray,
+def scaled(found: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """The features' values in a training row: their ratios, at unit length."""
+    own = ratios[found]
+    return own / (np.sqrt((own ** 2).sum()) or 1.0)
+
+
+def fit_hinge(rows: list[bytes], good: np.ndarray, ratios: np.ndarray,
               cost: float = 1.0, epochs: int = 12) -> tuple[np.ndarray, float]:
     """Weights and bias of the least hinge loss, by dual coordinate descent:
-    one training row's dual variable at a time moves to its best value."""
+    one training row's dual variable at a time moves to its best value. Rows are
+    unpacked and scaled when their turn comes, so that only one is held in full."""
     weights, bias = np.zeros(1 << FEATURE_BITS), 0.0
     sign = np.where(good, 1.0, -1.0)
-    scaled = [ratios[r] / (np.sqrt((ratios[r] ** 2).sum()) or 1.0) for r in rows]
-    squares = np.array([(x * x).sum() + 1.0 for x in scaled])
+    squares = np.array([((x := scaled(unpacked(r), ratios)) * x).sum() + 1.0 for r in rows])
     costs = cost * len(good) / (2 * np.where(good, good.sum(), (~good).sum()))
     dual, order = np.zeros(len(rows)), np.random.default_rng(7)
     for _ in range(epochs):
         for i in order.permutation(len(rows)):
-            gradient = sign[i] * ((weights[rows[i]] * scaled[i]).sum() + bias) - 1
+            found = unpacked(rows[i])
+            x = scaled(found, ratios)
+            gradient = sign[i] * ((weights[found] * x).sum() + bias) - 1
             new = min(max(dual[i] - gradient / squares[i], 0.0), costs[i])
             if new != dual[i]:
                 step = (new - dual[i]) * sign[i]
-                weights[rows[i]] += step * scaled[i]
+                weights[found] += step * x
                 bias += step
                 dual[i] = new
     return weights, bias
@@ -106,8 +131,8 @@ def calibrate(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def fit(rows: list[np.ndarray], good: list[bool]) -> QualityModel:
-    """A model of labelled texts, given by their features. Every fifth text only
+def fit(rows: list[bytes], good: list[bool]) -> QualityModel:
+    """A model of labelled texts, given by their packed features. Every fifth text only
     serves to calibrate. Without texts of both labels the score is the share of
     good ones, or 0.5."""
     label = np.array(good, dtype=bool)
@@ -120,7 +145,7 @@ def fit(rows: list[np.ndarray], good: list[bool]) -> QualityModel:
     ratios = log_count_ratios(own, label[kept])
     model = QualityModel(ratios, *fit_hinge(own, label[kept], ratios))
     if len({*label[~kept].tolist()}) == 2:
-        margins = np.array([model.margin(r) for r, k in zip(rows, kept) if not k])
+        margins = np.array([model.margin(unpacked(r)) for r, k in zip(rows, kept) if not k])
         model.slope, model.shift = calibrate(margins, label[~kept])
     return model
 
@@ -154,20 +179,20 @@ def held_out() -> Column:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("doc_id", pa.int64()), ("quality", pa.int64()), ("found", pa.list_(pa.int32()))])
+    schema = pa.schema([("doc_id", pa.int64()), ("quality", pa.int64()), ("found", pa.binary())])
     for batch in batches:
-        found = [features(t) for t in as_bytes(batch.column(2))]
+        found = [packed(features(t)) for _, texts in text_blocks(batch.column(2)) for t in texts]
         yield record_batch([*batch.columns[:2], found], schema)
 
 
 def fit_on_tables(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """A model of the labels that are not held out. Texts stay in their tasks:
-    only features are gathered, at most 2 ** ``FEATURE_BITS`` for each text."""
+    only packed features are gathered, at most 32 KB for each text."""
     texts = training_rows(docs, labels.filter(~held_out()))
     rows = (texts.select("doc_id", F.col("quality").cast("bigint"), "text")
-            .mapInArrow(_features, "doc_id long, quality long, found array<int>").toArrow()
+            .mapInArrow(_features, "doc_id long, quality long, found binary").toArrow()
             .sort_by([("doc_id", "ascending"), ("quality", "ascending")]))
-    return fit([r.values.to_numpy() for r in rows["found"]], [q == 1 for q in rows["quality"].to_pylist()])
+    return fit(rows["found"].to_pylist(), [q == 1 for q in rows["quality"].to_pylist()])
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

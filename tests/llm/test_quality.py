@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from spendlens.llm.quality import (ACCEPT_FROM, accepted, features, fit, log_count_ratios,
-                                   quality_scores, score_column)
+                                   packed, quality_scores, score_column, unpacked)
 from tests.llm.brute import documents
 
 
@@ -22,7 +22,7 @@ def test_held_out_accuracy(spark, sf_dir):
 def test_odd_texts_get_a_score(spark):
     # made-up texts: plain sentences are good, symbol noise is not
     good, bad = [b"the cat sat on the mat %d" % i for i in range(40)], [b"$$ ## %d !!" % i for i in range(40)]
-    model = fit([features(t) for t in good + bad], [True] * 40 + [False] * 40)
+    model = fit([packed(features(t)) for t in good + bad], [True] * 40 + [False] * 40)
     texts = [None, "", "the mat", "$$ !!", "the cat " * 300_000]
     rows = documents(spark, texts).withColumn("score", score_column(model, F.col("text")))
     scores = {r.doc_id: r.score for r in rows.collect()}
@@ -34,12 +34,19 @@ def test_odd_texts_get_a_score(spark):
 
 def test_labels_of_one_kind_or_none():
     assert abs(fit([], []).score(b"any") - 0.5) < 1e-9
-    assert fit([features(b"a"), features(b"b")], [True, True]).score(b"any") == 0.75
+    assert fit([packed(features(b"a")), packed(features(b"b"))], [True, True]).score(b"any") == 0.75
 
 
 def test_features_are_the_distinct_grams():
     assert features(b"").tolist() == [] and len(features(b"aaaa")) == 4
     assert features(b"ab" * 2_000_000).tolist() == features(b"ababab").tolist()
-    rows = [features(b"ab"), features(b"ac")]
+    rows = [packed(features(b"ab")), packed(features(b"ac"))]
     ratios = log_count_ratios(rows, np.array([True, False]))
     assert ratios[features(b"a")[0]] == 0 and ratios.max() > 0 > ratios.min()
+
+
+def test_packed_features_stay_small():
+    draw = np.random.default_rng(1)
+    for length in (0, 3, 2_000, 40_000, 3_000_000):
+        found = features(draw.integers(0, 256, length, dtype=np.uint8).tobytes())
+        assert len(packed(found)) <= 1 << 15 and np.array_equal(unpacked(packed(found)), found)
