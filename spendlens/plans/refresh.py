@@ -25,7 +25,7 @@ from spendlens.functions.clock import AsOf
 from spendlens.plans import (campaign, creative, delivery as delivery_costs, forecast, funds, ledger, metrics,
                              outages, owners, portfolio, review, status)
 from spendlens.plans.accounts import account_attributes, build_account_directory
-from spendlens.plans.spend import currencies_needing_rate, store_spend_fact, usd_fact
+from spendlens.plans.spend import currencies_needing_rate, read_rejected, store_spend_fact, usd_fact
 from spendlens.session import WorkRun, work_folder
 from spendlens.sources import sinks
 from spendlens.sources.catalog import Catalog
@@ -184,8 +184,10 @@ def refresh(spark: SparkSession, data_dir: str, out: str, as_of=None,
     written.append(("amount_due_export", f"{out}/amount_due_export"))
     summaries = []
     for name, path in written:
-        reader = (spark.read.option("header", True).csv(path) if name == "amount_due_export"
-                  else spark.read.parquet(path))
+        if name == "amount_due_export":
+            reader = spark.read.option("header", True).csv(path)
+        else:
+            reader = read_rejected(spark, path) if name == "rejected_spend_rows" else spark.read.parquet(path)
         summaries.append(reader.agg(F.count(F.lit(1)).alias("rows"))
                          .select(F.lit(name).alias("report"), F.lit(path).alias("path"), "rows"))
     result = summaries[0]

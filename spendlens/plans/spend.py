@@ -28,6 +28,7 @@ from spendlens.plans.accounts import GLOBAL, LEGACY, account_attributes
 from spendlens.session import work_folder
 from spendlens.sources import sinks
 from spendlens.sources.catalog import Catalog
+from spendlens.sources.schemas import SPEND_DAILY
 
 log = logging.getLogger(__name__)
 
@@ -177,6 +178,11 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*FACT_COLUMNS)
 
 
+def read_rejected(spark: SparkSession, path: str) -> DataFrame:
+    """Input rows set aside for a malformed account id; there may be none."""
+    return spark.read.schema(SPEND_DAILY).parquet(path)
+
+
 # --- jobs over a table folder ------------------------------------------------
 
 def daily_spend_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +195,7 @@ def store_spend_fact(spark: SparkSession, data_dir: str, out: str, as_of=None,
                      since: _dt.date | str | None = None) -> DataFrame:
     """Build the fact and store it under ``out``: the fact partitioned by month
     of dt (only the months built are replaced) and the rejected input rows
-    beside it. Returns the stored fact (all months).
+    of these months beside it. Returns the stored fact (all months).
 
     ``months`` limits the rebuild to those 'yyyy-MM' months; ``since``, the day
     of the last run, to the months that hold rows which arrived or are dated
@@ -210,8 +216,9 @@ def store_spend_fact(spark: SparkSession, data_dir: str, out: str, as_of=None,
     if months:
         fact = fact.filter(F.date_format("dt", "yyyy-MM").isin(list(months)))
     write_fact(fact, f"{out}/fact")
-    sinks.write_table(cat.spend_daily.filter(~_valid_id()), f"{out}/rejected")
-    rejected = spark.read.parquet(f"{out}/rejected").count()
+    sinks.write_partitioned(built.rejected.withColumn("month", F.date_format("date_start", "yyyy-MM")),
+                            f"{out}/rejected", ["month"])
+    rejected = read_rejected(spark, f"{out}/rejected").count()
     log.info("spend fact stored under %s; %d input rows rejected for a malformed account id",
              out, rejected)
     return read_fact(spark, f"{out}/fact")

@@ -107,14 +107,25 @@ def downtimes(log: DataFrame) -> DataFrame:
 
     A period begins with the first event that is not active and ends with the
     next active one; ``down_to`` and ``down_days`` are null while it lasts.
-    Only events that change the state are kept before a period is matched with
-    its end.
+
+    Events are put in order within an account's day only. One row for each of
+    these days says what was before it and when the account is next active
+    after it, so an account with a huge log is spread over as many tasks as it
+    has days.
     """
-    order = Window.partitionBy("ad_account_id").orderBy("created_at", "id")
-    turns = (log.withColumn("down", F.col("account_status") != ACTIVE_STATUS)
-             .withColumn("was_down", F.lag("down", 1, False).over(order))
+    events = log.withColumns({"day": F.to_date("created_at"), "down": F.col("account_status") != ACTIVE_STATUS})
+    account = Window.partitionBy("ad_account_id").orderBy("day")
+    days = (events.groupBy("ad_account_id", "day")
+            .agg(F.max(F.struct("created_at", "id", "down"))["down"].alias("last_down"),
+                 F.min(F.when(~F.col("down"), F.col("created_at"))).alias("first_up"))
+            .select("ad_account_id", "day", F.lag("last_down", 1, False).over(account).alias("came_down"),
+                    F.first("first_up", ignorenulls=True).over(
+                        account.rowsBetween(1, Window.unboundedFollowing)).alias("later_up")))
+    order = Window.partitionBy("ad_account_id", "day").orderBy("created_at", "id")
+    turns = (events.join(days, ["ad_account_id", "day"])
+             .withColumn("was_down", F.coalesce(F.lag("down").over(order), "came_down"))
              .filter(F.col("down") != F.col("was_down"))
-             .withColumn("ended_at", F.lead("created_at").over(order)))
+             .withColumn("ended_at", F.coalesce(F.lead("created_at").over(order), "later_up")))
     length = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("ended_at"))
     return turns.filter("down").select(
         F.col("id").alias("event_id"), "ad_account_id",

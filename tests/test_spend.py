@@ -36,7 +36,32 @@ def test_rebuild_replaces_only_the_months_rebuilt(spark, sf_dir, scratch):
         if r.m != "2025-05":
             assert after[r.m] == r["count"]
     assert after["2025-05"] < dict((r.m, r["count"]) for r in before)["2025-05"]
-    assert spark.read.parquet(f"{out}/rejected").count() == 0
+    assert spend.read_rejected(spark, f"{out}/rejected").count() == 0
+
+
+def test_malformed_rows_are_kept_by_month(spark, sf_dir, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    source, out = f"{scratch}/tables", f"{scratch}/fact"
+    for name in ("ad_accounts", "business_profiles", "business_users"):
+        spark.read.parquet(f"{sf_dir}/{name}.parquet").write.parquet(f"{source}/{name}.parquet")
+    rows = spark.read.parquet(f"{sf_dir}/spend_daily.parquet").limit(2)
+
+    def deliver(*days):
+        for day in days:
+            (rows.withColumn("ad_account_id", F.lit("made-up")).withColumn("date_start", F.lit(day))
+             .withColumn("synced_at", F.lit(day)).write.mode("append").parquet(f"{source}/spend_daily.parquet"))
+
+    rows.write.parquet(f"{source}/spend_daily.parquet")
+    deliver(dt.datetime(2025, 3, 4), dt.datetime(2025, 5, 6))
+    spend.store_spend_fact(spark, source, out, "2025-06-20")
+    assert spend.read_rejected(spark, f"{out}/rejected").count() == 4
+    deliver(dt.datetime(2025, 5, 9))
+    for _ in range(2):  # running again changes nothing
+        spend.store_spend_fact(spark, source, out, "2025-06-20", since="2025-05-08")
+        assert spend.read_rejected(spark, f"{out}/rejected").count() == 6
 
 
 def test_command_line_fact_job(spark, sf_dir, scratch, capsys):
