@@ -5,7 +5,9 @@ apart by their occurrence number. A random hash deals them into ``SKETCHES``
 independent samples. The ``CHOSEN`` smallest of each sample are put back in the
 order in which they stand in the text, and the ordered tuple is hashed. Two
 texts agree in a sample only if they share these k-mers in the same order, so
-moved text lowers the likeness as well as changed text does.
+moved text lowers the likeness as well as changed text does. In short texts a
+sample may get fewer k-mers; it is then filled up with the next sample's, so that
+order counts there too.
 
 Everything here is a Spark SQL expression on one row. Hash and position share
 one 64-bit number, so that samples are drawn by sorting plain numbers.
@@ -86,19 +88,22 @@ def fingerprint(text: Column) -> Column:
     def smallest(k: Column) -> Column:
         return F.filter(k, lambda x, i: (i < CHOSEN) | (_sketch(F.get(k, i - CHOSEN)) != _sketch(x)))
 
+    def ring(k: Column) -> Column:
+        return F.concat(k, F.slice(k, 1, CHOSEN - 1))
+
     def tuples(k: Column) -> Column:
         def one(x: Column, i: Column) -> Column:
-            group = F.filter(F.slice(k, i + 1, F.lit(CHOSEN)), lambda y: _sketch(y) == _sketch(x))
-            ordered = F.sort_array(F.transform(group, lambda y: F.struct(
+            ordered = F.sort_array(F.transform(F.slice(k, i + 1, F.lit(CHOSEN)), lambda y: F.struct(
                 y.bitwiseAND(F.lit(_PLACE)).alias("place"), _high(y).alias("hash"))))
             joined = F.xxhash64(F.transform(ordered, lambda y: y["hash"]))
-            return F.when((i == 0) | (_sketch(F.get(k, i - 1)) != _sketch(x)),
+            begins = (i == 0) | (_sketch(F.get(k, i - 1)) != _sketch(x))
+            return F.when(begins & (i <= F.size(k) - CHOSEN),
                           F.shiftleft(_sketch(x), 32).bitwiseOR(F.shiftrightunsigned(joined, 32)))
 
         return F.filter(F.transform(k, one), lambda x: x.isNotNull())
 
     # Numbers sort as signed ones; the samples still stand together.
-    chosen = _let(_let(F.sort_array(_numbered(_kmers(text))), smallest), tuples)
+    chosen = _let(_let(_let(F.sort_array(_numbered(_kmers(text))), smallest), ring), tuples)
     return F.when(F.btrim(text, F.lit(" \t\n\x0b\f\r")) == "", F.array().cast("array<bigint>")).otherwise(chosen)
 
 
@@ -138,18 +143,20 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
 
     Columns: ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
     ``edited_fingerprint``, ``near_edited`` (text and edited text) and
-    ``near_next`` (text and next document). A null text is read as empty. Rows
-    that share a doc_id are each edited with every text that follows it.
+    ``near_next`` (text and next document). A null text is read as empty. Every
+    row gives one row. Rows that share a doc_id are followed by the same document;
+    where several texts share the next doc_id, that with the smallest hash counts.
     """
     texts = id_and_text(docs)
     half = F.floor(F.length("text") / 2).cast("int")
-    after = stored(following(texts.select("doc_id", half.alias("half"))), "next_ids")
+    after = stored(following(texts.groupBy("doc_id").agg(F.max(half).alias("half"))), "next_ids")
     prints = texts.select("doc_id", "text", fingerprint(F.col("text")).alias("own"))
     heads = prints.join(after.withColumnsRenamed({"doc_id": "id", "next_id": "doc_id"}), "doc_id")
-    heads = heads.select(F.col("id").alias("doc_id"), F.expr("left(text, half)").alias("head"),
-                         F.col("own").alias("next"))
-    both = prints.join(heads, "doc_id").withColumn(
-        "edited", F.concat(F.expr("left(text, length(text) - floor(length(text) / 2))"), "head"))
+    following_text = F.struct(F.expr("left(text, half)").alias("head"), F.col("own").alias("next"))
+    heads = (heads.select(F.col("id").alias("doc_id"), F.xxhash64("text").alias("key"), following_text.alias("after"))
+             .groupBy("doc_id").agg(F.min_by("after", "key").alias("after")).select("doc_id", "after.*"))
+    both = prints.join(heads, "doc_id").withColumn("half", half).withColumn(
+        "edited", F.concat(F.expr("left(text, length(text) - half)"), F.expr("left(head, half)")))
     both = both.withColumn("changed", fingerprint(F.col("edited")))
     return both.select(
         "doc_id", F.length("text").cast("bigint").alias("n_chars"),

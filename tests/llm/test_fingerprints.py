@@ -57,3 +57,23 @@ def test_following_ids(spark):
     rows = following(spark.createDataFrame([(i,) for i in ids], "doc_id long")).collect()
     order = sorted(ids)
     assert {r.doc_id: r.next_id for r in rows} == dict(zip(order, [*order[1:], order[0]]))
+
+
+def test_order_counts_in_short_texts(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(" ".join(f"{w}x{n}" for w in words), " ".join(f"{w}x{n}" for w in words[30:] + words[:30]))
+            for n in range(50)]
+    near = spark.createDataFrame(rows, "a string, b string").select(
+        likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))).alias("near"))
+    assert 0.25 < near.agg(F.avg("near")).first()[0] < 0.5
+
+
+def test_repeated_ids_give_a_row_each(spark):
+    rows = [(1, "one two three four five six")] * 4 + [(2, "a b c d e f g")] * 3 + [(2, "other text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = edited_fingerprints(docs).collect()
+    assert sorted(r.doc_id for r in got) == [1] * 4 + [2] * 4
+    assert len({r.edited_sha256 for r in got if r.doc_id == 1}) == 1
+    edited = {r.edited_sha256 for r in got if r.doc_id == 2}
+    assert edited == {hashlib.sha256((t[:len(t) - len(t) // 2] + rows[0][1][:len(t) // 2]).encode()).hexdigest()
+                      for t in ("a b c d e f g", "other text")}
