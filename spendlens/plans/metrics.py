@@ -27,7 +27,7 @@ def distinct_delivery(ad_metrics: DataFrame) -> DataFrame:
 
 
 DAY = "dt"
-ROWS_PER_FILE = 5_000_000
+ROWS_PER_FILE = 1_000_000
 
 
 def delivery_table(spark: SparkSession, table_path: str) -> VersionedTable:
@@ -38,13 +38,14 @@ def delivery_table(spark: SparkSession, table_path: str) -> VersionedTable:
 def without_copies(rows: DataFrame, pieces: int, tasks: int) -> DataFrame:
     """Distinct delivery rows, dealt out as they are to be written.
 
-    Copies of a row share its day and its hash. Rows are dealt by both, so that
-    copies meet in one task, a day has at most ``pieces`` files however large it
-    is, and no account gathers in one task; the rows are shuffled only once. The
-    number of tasks is fixed, since few rows can still be many files to write.
+    Copies of a row share its day and its hash. Rows are dealt by ranges of both,
+    so that copies meet in one task, no account gathers in one, and all tasks hold
+    about as many rows, however many there are; the rows are shuffled only once.
+    A day is cut into ``pieces`` that stay whole. The number of tasks is fixed,
+    since few rows can still be many files to write.
     """
     piece = F.pmod(F.xxhash64(*rows.columns), F.lit(pieces))
-    return rows.withColumn("_piece", piece).repartition(tasks, DAY, "_piece").distinct().drop("_piece")
+    return rows.withColumn("_piece", piece).repartitionByRange(tasks, DAY, "_piece").distinct().drop("_piece")
 
 
 def ingest_delivery(spark: SparkSession, source_path: str, table_path: str,

@@ -120,6 +120,14 @@ def test_delivery_rows_are_shuffled_once(spark, sf_dir):
     assert plan.count("Exchange ") == 1
 
 
+def test_delivery_is_dealt_evenly_to_its_writers(spark):
+    rows = spark.range(6400).selectExpr(
+        "cast(id as string) ad_id", "cast(date_add(date'2025-01-01', cast(id % 64 as int)) as string) dt")
+    written = metrics.without_copies(rows.unionAll(rows), 1, 8)
+    sizes = [r["count"] for r in written.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6400 and max(sizes) <= 1.5 * 6400 / 8
+
+
 def cat_columns():
     from spendlens.sources.schemas import AD_METRICS
     return AD_METRICS.fieldNames()
