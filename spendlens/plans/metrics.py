@@ -1,9 +1,9 @@
 """Ad-level delivery: clean daily ingest and account roll-ups.
 
 Delivery exports are re-sent, so exact copies of a row occur; they are
-removed with a shuffle on all columns (copies meet in one task while
-distinct rows spread evenly, even when one account holds a large share of
-the rows). Roll-ups after that use map-side partial aggregation.
+removed where the rows of an ad meet (which spreads rows evenly, even when one
+account holds a large share of them). Sums per ad follow in the same task, and
+only these are shuffled again.
 """
 
 from __future__ import annotations
@@ -21,9 +21,15 @@ INGEST_COLUMNS = ("ad_id", "adset_id", "campaign_id", "ad_account_id", "account_
                   "currency", "dt", "age", "gender", "spend", "impressions")
 
 
-def distinct_delivery(ad_metrics: DataFrame) -> DataFrame:
-    """Delivery rows with exact copies removed, all columns as stored."""
-    return ad_metrics.distinct()
+def distinct_delivery(ad_metrics: DataFrame, *keys: str) -> DataFrame:
+    """Delivery rows with exact copies removed, all columns as stored.
+
+    Rows are dealt out by ``keys`` (default: the ad and its time) before copies
+    are looked for: few rows have any, so looking before the shuffle would hold
+    and spill nearly all rows for nothing. Sums by these and further columns
+    need no other shuffle.
+    """
+    return ad_metrics.repartition(*(keys or ("ad_id", "date_start"))).distinct()
 
 
 DAY = "dt"
@@ -96,10 +102,10 @@ def account_daily(ad_metrics: DataFrame, rows_distinct: bool = False) -> DataFra
     per-ad rows (no distinct aggregate). ``rows_distinct`` says copies were
     already removed (a stored distinct delivery table), skipping that shuffle.
     """
-    unique_rows = ad_metrics if rows_distinct else ad_metrics.distinct()
-    rows = (unique_rows
-            .select("ad_account_id", normalise_code(F.col("currency")).alias("currency"),
-                    F.to_date("date_start").alias("dt"), "ad_id", "spend", "impressions"))
+    dated = ad_metrics.withColumn(DAY, F.to_date("date_start"))
+    unique_rows = dated if rows_distinct else distinct_delivery(dated, "ad_id", DAY)
+    rows = unique_rows.select("ad_account_id", normalise_code(F.col("currency")).alias("currency"),
+                              DAY, "ad_id", "spend", "impressions")
     per_ad = rows.groupBy("ad_account_id", "currency", "dt", "ad_id").agg(
         F.sum("spend").alias("spend"), F.sum("impressions").alias("impressions"))
     return per_ad.groupBy("ad_account_id", "currency", "dt").agg(

@@ -160,3 +160,30 @@ def test_command_line_ingest_merge(spark, sf_dir, scratch, capsys):
     counts = [int(x) for x in capsys.readouterr().out.split()]
     expected = spark.read.parquet(f"{sf_dir}/ad_metrics.parquet").distinct().count()
     assert counts == [expected, expected]
+
+
+def delivery_frame(spark):
+    """Two ads of one account over two days and audiences, every row twice."""
+    import datetime as dt
+    from decimal import Decimal
+
+    from spendlens.sources import schemas
+    from tests.test_edges import frame
+
+    return frame(spark, schemas.AD_METRICS, [
+        {"ad_id": ad, "ad_account_id": "act_1", "date_start": dt.datetime(2025, 6, day), "age": age,
+         "gender": "female", "currency": "usd", "spend": Decimal(day), "impressions": 10}
+        for ad in "ab" for day in (1, 2) for age in ("18-24", "25-34") for _ in range(2)])
+
+
+def below_first_shuffle(df):
+    """The part of the plan that runs before delivery rows are first shuffled."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count("Exchange hashpartitioning"), plan.rsplit("Exchange hashpartitioning", 1)[1]
+
+
+def test_daily_sums_follow_where_copies_are_removed(spark):
+    daily = metrics.account_daily(delivery_frame(spark))
+    shuffles, before = below_first_shuffle(daily)
+    assert shuffles == 2 and "Aggregate" not in before
+    assert sorted((r.dt.day, r.spend, r.impressions, r.ads) for r in daily.collect()) == [(1, 4, 40, 2), (2, 8, 40, 2)]
