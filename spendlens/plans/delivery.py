@@ -1,8 +1,8 @@
 """What ad delivery costs: per audience, and for ads that were rejected.
 
-Delivery is the largest input, and exports repeat rows. Copies are removed by
-a shuffle on all columns, so that no account or ad gathers in one task, and
-everything after it works on sums per ad.
+Delivery is the largest input, and exports repeat rows. Copies are removed where
+the rows of one ad and day, or one ad and audience, meet, so that no account
+gathers in one task, and sums per ad follow there without another shuffle.
 """
 
 from __future__ import annotations
@@ -20,12 +20,13 @@ from spendlens.sources import sinks
 from spendlens.sources.catalog import Catalog
 
 
-def delivery_usd(ad_metrics: DataFrame, fx_rates: DataFrame, rows_distinct: bool = False) -> DataFrame:
-    """Delivery rows without copies, with their day ``dt`` and dollars ``usd``.
-    ``rows_distinct`` says copies were already removed."""
-    unique_rows = ad_metrics if rows_distinct else distinct_delivery(ad_metrics)
-    rows = unique_rows.withColumns({"dt": F.to_date("date_start"), "code": normalise_code(F.col("currency"))})
-    return with_usd(rows, fx_rates, "code")
+def delivery_usd(ad_metrics: DataFrame, fx_rates: DataFrame, keys: tuple[str, ...],
+                 rows_distinct: bool = False) -> DataFrame:
+    """Delivery rows without copies, with their day ``dt`` and dollars ``usd``,
+    dealt out by ``keys``. ``rows_distinct`` says copies were already removed."""
+    dated = ad_metrics.withColumn("dt", F.to_date("date_start"))
+    unique_rows = dated if rows_distinct else distinct_delivery(dated, *keys)
+    return with_usd(unique_rows.withColumn("code", normalise_code(F.col("currency"))), fx_rates, "code")
 
 
 def audience_costs(ad_metrics: DataFrame, fx_rates: DataFrame, lo=None, hi=None,
@@ -37,7 +38,8 @@ def audience_costs(ad_metrics: DataFrame, fx_rates: DataFrame, lo=None, hi=None,
     are summed per ad first, which makes the count of ads a plain one.
     """
     group = ["ad_account_id", "age", "gender"]
-    rows = delivery_usd(ad_metrics.filter(in_range(F.to_date("date_start"), lo, hi)), fx_rates, rows_distinct)
+    rows = delivery_usd(ad_metrics.filter(in_range(F.to_date("date_start"), lo, hi)), fx_rates,
+                        ("ad_id", "age", "gender"), rows_distinct)
     per_ad = rows.groupBy(*group, "ad_id").agg(F.sum("usd").alias("usd"),
                                                F.sum("impressions").alias("impressions"))
     groups = per_ad.groupBy(*group).agg(
@@ -60,7 +62,8 @@ def disapproved_spend(latest: DataFrame, ad_metrics: DataFrame, fx_rates: DataFr
     """
     ads = latest.filter(F.col("ad_status") == DISAPPROVED).select(
         "ad_id", "ad_account_id", "error_type", "status_change_date")
-    rows = delivery_usd(ad_metrics.join(ads.select("ad_id"), "ad_id", "left_semi"), fx_rates, rows_distinct)
+    rows = delivery_usd(ad_metrics.join(ads.select("ad_id"), "ad_id", "left_semi"), fx_rates,
+                        ("ad_id", "dt"), rows_distinct)
     days = rows.groupBy("ad_id", "dt").agg(F.sum("usd").alias("usd"), F.max("spend").alias("most"))
     usd = F.col("usd")
     return ads.join(days, "ad_id", "left").groupBy(*ads.columns).agg(

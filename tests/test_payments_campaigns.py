@@ -187,3 +187,14 @@ def test_daily_sums_follow_where_copies_are_removed(spark):
     shuffles, before = below_first_shuffle(daily)
     assert shuffles == 2 and "Aggregate" not in before
     assert sorted((r.dt.day, r.spend, r.impressions, r.ads) for r in daily.collect()) == [(1, 4, 40, 2), (2, 8, 40, 2)]
+
+
+def test_audience_sums_follow_where_copies_are_removed(spark):
+    from spendlens.plans import delivery
+
+    rates = spark.createDataFrame([("USD", 1.0)], "currency string, units_per_usd double")
+    costs = delivery.audience_costs(delivery_frame(spark), rates)
+    shuffles, before = below_first_shuffle(costs)
+    assert shuffles == 3 and "Aggregate" not in before
+    assert sorted((r.age, r.usd_spend, r.impressions, r.ads, r.share_pct) for r in costs.collect()) == [
+        ("18-24", 6, 40, 2, 50), ("25-34", 6, 40, 2, 50)]
