@@ -120,9 +120,9 @@ def monthly_ads(ad_metrics: DataFrame) -> DataFrame:
     Accounts run few ads a month, where an estimate is off by more than it
     saves; summing per ad first makes the exact count a plain one.
     """
-    rows = ad_metrics.filter(F.col("spend") > 0).distinct()
-    month = F.trunc(F.to_date("date_start"), "month").alias("month")
-    per_ad = rows.groupBy("ad_account_id", month, "ad_id").agg(F.sum("spend").alias("spend"))
+    spent = ad_metrics.filter(F.col("spend") > 0).withColumn("month", F.trunc(F.to_date("date_start"), "month"))
+    rows = distinct_delivery(spent, "ad_id", "month")
+    per_ad = rows.groupBy("ad_account_id", "month", "ad_id").agg(F.sum("spend").alias("spend"))
     return per_ad.groupBy("ad_account_id", "month").agg(
         F.count("ad_id").alias("ads"), F.sum("spend").cast("decimal(28,2)").alias("spend"))
 

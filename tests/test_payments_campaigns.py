@@ -198,3 +198,10 @@ def test_audience_sums_follow_where_copies_are_removed(spark):
     assert shuffles == 3 and "Aggregate" not in before
     assert sorted((r.age, r.usd_spend, r.impressions, r.ads, r.share_pct) for r in costs.collect()) == [
         ("18-24", 6, 40, 2, 50), ("25-34", 6, 40, 2, 50)]
+
+
+def test_monthly_ads_follow_where_copies_are_removed(spark):
+    monthly = metrics.monthly_ads(delivery_frame(spark))
+    shuffles, before = below_first_shuffle(monthly)
+    assert shuffles == 2 and "Aggregate" not in before
+    assert [(r.month.month, r.ads, r.spend) for r in monthly.collect()] == [(6, 2, 12)]
