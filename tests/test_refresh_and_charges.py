@@ -50,6 +50,20 @@ def test_refresh_tables_equal_standalone_reports(spark, sf_dir, scratch):
     assert due.count() == summary["amount_due_export"] > 0
 
 
+def test_stored_delivery_keeps_the_rows_of_an_ad_together(spark, scratch):
+    rows = spark.range(400).selectExpr("cast(id % 20 as string) ad_id", "timestamp_seconds(id) date_start")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        stored = refresh.store_delivery(rows.unionAll(rows), f"{scratch}/delivery")
+    finally:
+        spark.conf.set(key, before)
+    files = stored.withColumn("file", F.input_file_name()).groupBy("ad_id").agg(
+        F.count_distinct("file").alias("files"), F.count("*").alias("rows"))
+    assert len(stored.inputFiles()) > 1 and {(r.files, r.rows) for r in files.collect()} == {(1, 20)}
+
+
 def _exports(spark):
     t0 = 1_735_689_600  # 2025-01-01 00:00:00 UTC
     charge_rows = [
